@@ -1,0 +1,18 @@
+"""Broadcast a join side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a computed statistics table may have and still be broadcast.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark `df` for broadcast when it has at most `max_rows` rows; otherwise leave it to a
+    shuffle join.  Only call this on small aggregate results (group statistics, fitted values):
+    the check counts at most max_rows + 1 rows.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
