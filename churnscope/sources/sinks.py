@@ -16,6 +16,14 @@ from pyspark.sql import types as T
 
 from churnscope.session import path_exists
 
+# CSV with a header, UTF-8, and text kept byte for byte (Spark trims spaces by default).
+CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,7 +62,7 @@ def write_table(df: DataFrame, location: str, partition_by=(), fmt: str = "parqu
     if partition_by:
         w = w.partitionBy(*partition_by)
     if fmt == "csv":
-        w = w.option("header", True).option("encoding", "UTF-8")
+        w = w.options(**CSV_OPTIONS)
     w.save(path)
     return path
 
@@ -68,7 +76,7 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
     if schema is not None:
         r = r.schema(schema)
     if fmt == "csv":
-        r = r.option("header", True).option("encoding", "UTF-8")
+        r = r.options(**CSV_OPTIONS)
     return r.load(path)
 
 
