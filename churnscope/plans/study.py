@@ -27,10 +27,14 @@ DESCRIPTORS = ("province", "city", "gender", "education", "marital_status", "loy
 class Study:
     """Lazily built tables of one churn study over the raw tables of `folder`."""
 
-    def __init__(self, spark: SparkSession, folder: str, cfg: StudyConfig = StudyConfig(), fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, folder: str, cfg: StudyConfig = StudyConfig(), fmt: str = "parquet",
+                 rollup: DataFrame | None = None):
+        """`rollup`, when given, replaces the member activity rollup computed from the raw
+        activity table, e.g. with a snapshot kept current by a stream."""
         self.spark = spark
         self.cfg = cfg
         self.tables = Tables(spark, folder, fmt)
+        self._given_rollup = rollup
         checkpoint_dir(spark)
 
     # inputs -----------------------------------------------------------------------------
@@ -54,6 +58,8 @@ class Study:
     # activity ---------------------------------------------------------------------------
     @cached_property
     def rollup(self) -> DataFrame:
+        if self._given_rollup is not None:
+            return self._given_rollup
         return features.member_activity_rollup(self.valid, self.cfg)
 
     @cached_property
@@ -75,18 +81,26 @@ class Study:
         return cleaning.member_encodings(self.members, self.cfg)
 
     @cached_property
-    def member_dimension(self) -> DataFrame:
-        """Clean members with repaired salary, codes, tenure and both churn labels."""
+    def member_static(self) -> DataFrame:
+        """Clean members with repaired salary, codes and tenure: everything that does not depend
+        on activity, checkpointed once."""
         m = self.members
         enc = cleaning.member_encodings(m, self.cfg).drop("enroll_date")
         sal = self.salary.select("member_id", "salary")
-        lab = self.labels
-        return (
-            m.drop("salary")
-            .join(sal, "member_id", "left")
-            .join(enc, "member_id", "left")
-            .join(lab, "member_id", "left")
-        )
+        joined = m.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
+        return joined.checkpoint(eager=True)
+
+    @cached_property
+    def member_dimension(self) -> DataFrame:
+        """Clean members with repaired salary, codes, tenure and both churn labels."""
+        return self.member_static.join(self.labels, "member_id", "left")
+
+    def with_rollup(self, rollup: DataFrame) -> "Study":
+        """The same study over another activity rollup, reusing the member-side tables."""
+        other = Study(self.spark, self.tables.folder, self.cfg, self.tables.fmt, rollup=rollup)
+        for name in ("raw_members", "members", "salary", "encodings", "member_static"):
+            other.__dict__[name] = getattr(self, name)
+        return other
 
     @cached_property
     def base(self) -> DataFrame:
