@@ -32,9 +32,14 @@ def zero_if_null(c) -> Column:
 
 
 def round_half_even(c, digits: int = 2) -> Column:
-    """Round on the scaled floating value: rint(x × 10^d) / 10^d, so 0.125 gives 0.12."""
+    """Round half to even on the scaled value: rint(x × 10^d) / 10^d, so 0.125 gives 0.12.
+
+    The scaled value is first snapped to 9 decimals, which removes the last-bit noise of
+    floating sums and means, so a mean that is exactly on a tie (279/600 = 0.465) rounds the
+    same whatever order its terms were added in.
+    """
     scale = float(10 ** digits)
-    return F.rint(_col(c) * scale) / scale
+    return F.rint(F.round(_col(c) * scale, 9)) / scale
 
 
 def format_int(c) -> Column:
