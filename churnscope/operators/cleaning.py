@@ -117,3 +117,32 @@ def one_hot_wide(df: DataFrame, categories: dict[str, list[str]], wanted) -> Dat
         else:
             out = out.withColumn(name, F.lit(0))
     return out
+
+
+def encode_card_tier(df: DataFrame, col: str = "loyalty_card", out: str = "card_tier") -> DataFrame:
+    """Star 1, Nova 2, Aurora 3 on an exact match, else NULL."""
+    return df.withColumn(out, code_of(col, CARD_TIERS))
+
+
+def encode_education(df: DataFrame, col: str = "education", out: str = "edu_level") -> DataFrame:
+    """High School or Below 1 up to Doctor 5 on an exact match, else NULL."""
+    return df.withColumn(out, code_of(col, EDUCATION_LEVELS))
+
+
+def flag_promo(df: DataFrame, value: str = "2018 Promotion", out: str = "is_promo") -> DataFrame:
+    """1 on an exact match of the enrolment type, else 0 (NULL gives 0)."""
+    return df.withColumn(out, F.col("enrollment_type").eqNullSafe(F.lit(value)).cast("int"))
+
+
+def add_enroll_date(df: DataFrame, out: str = "enroll_date") -> DataFrame:
+    return df.withColumn(out, enroll_date())
+
+
+def add_tenure_months(df: DataFrame, cfg: StudyConfig = StudyConfig(), date_col: str = "enroll_date") -> DataFrame:
+    return df.withColumn("tenure_months", tenure_months(F.col(date_col), cfg))
+
+
+def activity_date(df: DataFrame, out: str = "activity_date") -> DataFrame:
+    """First day of each activity row's month (rows with an invalid month get NULL)."""
+    ok = F.col("month").between(1, 12) & F.col("year").isNotNull()
+    return df.withColumn(out, F.when(ok, F.make_date(F.col("year"), F.col("month"), F.lit(1))))

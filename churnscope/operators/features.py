@@ -78,6 +78,11 @@ def member_activity_features(valid: DataFrame, cfg: StudyConfig = StudyConfig())
     return finish_features(rows.groupBy("member_id").agg(*feature_aggregates(cfg)), cfg)
 
 
+def month_slice(activity: DataFrame, months) -> DataFrame:
+    """Rows of the given calendar months (pushed down to the scan)."""
+    return activity.where(F.col("month").isin(*months))
+
+
 def label_window(cfg: StudyConfig = StudyConfig()) -> Column:
     return (F.col("year") == cfg.label_year) & F.col("month").between(1, cfg.label_last_month)
 

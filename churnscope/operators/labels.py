@@ -76,3 +76,26 @@ def enrollment_cohort_churn(labels: DataFrame, members: DataFrame) -> DataFrame:
         F.avg(F.col("churn_formal").cast("double")).alias("formal_rate"),
         F.avg(F.col("churn_behavioral").cast("double")).alias("behavioral_rate"),
     )
+
+
+def churn_by_group(labels: DataFrame, members: DataFrame, by: str) -> DataFrame:
+    """Members, formal and behavioural churn rates and mean CLV per non-NULL value of a member
+    column, grouped exactly as stored."""
+    joined = labels.join(members.select("member_id", by, "clv"), "member_id").where(F.col(by).isNotNull())
+    return joined.groupBy(by).agg(
+        F.count(F.lit(1)).alias("members"),
+        F.avg(F.col("churn_formal").cast("double")).alias("formal_rate"),
+        F.avg(F.col("churn_behavioral").cast("double")).alias("behavioral_rate"),
+        F.avg("clv").alias("avg_clv"),
+    )
+
+
+def tenure_band_churn(labels: DataFrame, encodings: DataFrame) -> DataFrame:
+    """Churn rates by whole years of tenure at the as-of date (NULL tenure is left out)."""
+    years = F.floor(F.col("tenure_months") / 12).cast("int")
+    joined = labels.join(encodings.select("member_id", years.alias("tenure_years")), "member_id")
+    return joined.where(F.col("tenure_years").isNotNull()).groupBy("tenure_years").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.avg(F.col("churn_formal").cast("double")).alias("formal_rate"),
+        F.avg(F.col("churn_behavioral").cast("double")).alias("behavioral_rate"),
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.operators.ordering import exact_percentiles, rank_within
+from churnscope.operators.ordering import exact_percentiles
 
 
 def table_shape(name: str, df: DataFrame) -> DataFrame:
@@ -47,7 +47,10 @@ def describe_column(df: DataFrame, col: str = "salary") -> DataFrame:
 
 
 def preview(df: DataFrame, cols, n: int = 5, key: str = "member_id") -> DataFrame:
-    """The n rows with the smallest key, with a 1-based position (a top-n, not a full sort)."""
+    """The n rows with the smallest key, with a 1-based position.
+
+    A top-n (no full sort); the position window then runs over at most n rows.
+    """
     top = df.select(*cols).orderBy(key).limit(n)
-    ranked = rank_within(top, [], [key], rank_col="_rank", buckets=1)
-    return ranked.select((F.col("_rank") + 1).cast("int").alias("position"), *cols)
+    pos = F.row_number().over(Window.orderBy(key)).cast("int")
+    return top.select(pos.alias("position"), *cols)

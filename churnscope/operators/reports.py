@@ -110,15 +110,23 @@ def province_risk(seg: DataFrame, k: int = 10, cfg: StudyConfig = StudyConfig())
 
 
 def province_risk_formatted(report: DataFrame) -> DataFrame:
-    return report.select(
-        "position", "province",
-        format_int("members").alias("members_text"),
-        format_dollars(F.rint("avg_clv")).alias("avg_clv_text"),
+    shown = format_report(report, {"members": "int", "avg_clv": "dollars", "high_risk_share": "percent"})
+    return shown.select(
+        "position", "province", F.col("members").alias("members_text"), F.col("avg_clv").alias("avg_clv_text"),
         "avg_churn_prob",
-        format_percent("high_risk_share").alias("high_risk_share_text"),
+        F.col("high_risk_share").alias("high_risk_share_text"),
     )
 
 
+def format_report(df: DataFrame, formats: dict) -> DataFrame:
+    """Replace columns by display text: 'percent' (share × 100, one decimal, '%'), 'int'
+    (truncated, thousands separators), 'dollars' (whole dollars, separators); 'N/A' for NULL."""
+    makers = {"percent": format_percent, "int": format_int, "dollars": lambda c: format_dollars(F.rint(c))}
+    return df.select(*[
+        makers[formats[c]](F.col(c)).alias(c) if c in formats else F.col(c) for c in df.columns
+    ])
+
+
 def card_options(seg: DataFrame) -> DataFrame:
     return seg.where(F.col("loyalty_card").isNotNull()).select("loyalty_card").distinct()
 
@@ -287,3 +295,16 @@ def missing_report(df: DataFrame) -> DataFrame:
         F.struct(F.lit(n).alias("column_name"), F.col(f"`{n}`").alias("null_count")) for n in df.columns
     ])).alias("e")).select("e.column_name", "e.null_count")
     return stacked.where(F.col("null_count") > 0)
+
+
+def points_balance_by_card(seg: DataFrame) -> DataFrame:
+    """Points earned minus points redeemed in the observation year per loyalty card (as stored):
+    the programme's new outstanding points per tier."""
+    balance = F.col("points_accumulated") - F.col("points_redeemed")
+    return seg.where(F.col("loyalty_card").isNotNull()).groupBy("loyalty_card").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("points_accumulated").alias("points_earned"),
+        F.sum("points_redeemed").alias("points_redeemed"),
+        F.sum(balance).alias("points_balance"),
+        F.avg(balance).alias("avg_balance"),
+    )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope.config import RISK_BUCKETS, VALUE_TIERS, StudyConfig
 from churnscope.operators.ordering import exact_percentiles
+from churnscope.operators.sizing import broadcast_if_small
 
 
 def heuristic_churn_score(features: DataFrame) -> DataFrame:
@@ -133,10 +134,10 @@ def quadrant_actions(quadrants: DataFrame) -> DataFrame:
 def attach_playbook(seg: DataFrame, playbook: DataFrame) -> DataFrame:
     """Add the playbook fields of each row's segment (exact match; NULL when none).
 
-    The playbook has one row per segment, a fixed handful, so it is broadcast.
+    The playbook has one row per segment; its size is checked before it is broadcast.
     """
     book = playbook.select("segment", "audience", "timing", "action", "rationale", "metric")
-    return seg.join(F.broadcast(book), "segment", "left")
+    return seg.join(broadcast_if_small(book), "segment", "left")
 
 
 def campaign_audiences(seg: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:

@@ -47,3 +47,15 @@ def trigger_quarter_drop(spark: SparkSession, folder: str, year: int = 2017) ->
 
 def trigger_third_flight(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     return features.trigger_nth_flight(Study(spark, folder).valid, n)
+
+
+def province_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rates, members and mean CLV per province over the clean members."""
+    study = Study(spark, folder)
+    return labels.churn_by_group(study.labels, study.members, "province")
+
+
+def tenure_band_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn rates per whole year of tenure."""
+    study = Study(spark, folder)
+    return labels.tenure_band_churn(study.labels, study.encodings)

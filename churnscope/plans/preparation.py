@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.operators import approx, cleaning, profiling, reports
+from churnscope.operators.sizing import broadcast_if_small
 from churnscope.plans.study import Study
 from churnscope.session import work_path
 from churnscope.sources import ingest, sinks
@@ -41,15 +42,15 @@ def activity_ingest(spark: SparkSession, folder: str, out: str | None = None) ->
 def attach_calendar(valid: DataFrame, calendar: DataFrame) -> DataFrame:
     """Calendar attributes of each activity row's month-start date.
 
-    The calendar holds one row per date over a fixed span, a bounded dimension, so it is
-    broadcast and the activity rows are never shuffled.
+    The calendar holds one row per date over a fixed span; once its size is checked it is
+    broadcast, so the activity rows are never shuffled.
     """
     rows = valid.select(
         "member_id", "year", "month", "flights",
         F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("activity_date"),
     )
     cal = calendar.select(F.col("date").alias("activity_date"), "start_of_quarter", "start_of_year")
-    return rows.join(F.broadcast(cal), "activity_date", "left").select(
+    return rows.join(broadcast_if_small(cal), "activity_date", "left").select(
         "member_id", "year", "month", "flights", "activity_date", "start_of_quarter", "start_of_year"
     )
 

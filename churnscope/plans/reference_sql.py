@@ -336,14 +336,14 @@ FROM (VALUES (1, 'Champions'), (2, 'Promising'), (3, 'At-Risk VIPs'), (4, 'About
 LEFT JOIN (SELECT segment, avg(clv) AS avg_clv, avg(churn_prob) AS avg_churn_prob FROM segment_table GROUP BY segment) a
 ON o.segment = a.segment"""
 SEGMENT_PROFILE = """
-SELECT segment, count(*) AS members, round_even(avg(clv), 2) AS avg_clv, round_even(avg(total_flights), 2) AS avg_flights,
-       round_even(avg(redemption_rate), 2) AS avg_redemption_rate, round_even(avg(churn_prob), 2) AS avg_churn_prob,
-       round_even(avg(CASE WHEN card_tier >= 2 THEN 1.0 ELSE 0.0 END), 2) AS upper_card_share
+SELECT segment, count(*) AS members, (round_even(round((avg(clv)) * 100, 9), 0) / 100) AS avg_clv, (round_even(round((avg(total_flights)) * 100, 9), 0) / 100) AS avg_flights,
+       (round_even(round((avg(redemption_rate)) * 100, 9), 0) / 100) AS avg_redemption_rate, (round_even(round((avg(churn_prob)) * 100, 9), 0) / 100) AS avg_churn_prob,
+       (round_even(round((avg(CASE WHEN card_tier >= 2 THEN 1.0 ELSE 0.0 END)) * 100, 9), 0) / 100) AS upper_card_share
 FROM segment_table GROUP BY segment"""
 PROVINCE_RISK_TOP10 = """
 SELECT CAST(row_number() OVER (ORDER BY share DESC, province) AS INTEGER) AS position, province, members,
-       round_even(avg_clv, 2) AS avg_clv, round_even(avg_churn_prob, 2) AS avg_churn_prob,
-       round_even(share, 2) AS high_risk_share
+       (round_even(round((avg_clv) * 100, 9), 0) / 100) AS avg_clv, (round_even(round((avg_churn_prob) * 100, 9), 0) / 100) AS avg_churn_prob,
+       (round_even(round((share) * 100, 9), 0) / 100) AS high_risk_share
 FROM (SELECT province, count(*) AS members, avg(clv) AS avg_clv, avg(churn_prob) AS avg_churn_prob,
              avg(CASE WHEN churn_prob > 0.6 THEN 1.0 ELSE 0.0 END) AS share
       FROM segment_table WHERE province IS NOT NULL GROUP BY province)
@@ -355,7 +355,7 @@ FROM at_risk"""
 AT_RISK_SUMMARY = "SELECT count(*) AS members, coalesce(sum(clv), 0.0) AS clv_at_risk, avg(churn_prob) AS avg_churn_prob FROM at_risk"
 AT_RISK_LIST = """
 SELECT row_number() OVER (ORDER BY churn_prob DESC, member_id) AS position, member_id, segment,
-       round_even(churn_prob, 3) AS churn_prob, clv, total_flights, active_months, redemption_rate, loyalty_card, province
+       (round_even(round((churn_prob) * 1000, 9), 0) / 1000) AS churn_prob, clv, total_flights, active_months, redemption_rate, loyalty_card, province
 FROM at_risk"""
 SEGMENT_KPIS = """
 SELECT 'Champions' AS segment, count(*) AS members, avg(clv) AS avg_clv, avg(churn_prob) AS avg_churn_prob,
@@ -407,6 +407,23 @@ UNION ALL SELECT 'member_features', (SELECT count(*) FROM member_features), 15
 UNION ALL SELECT 'segment_table', (SELECT count(*) FROM segment_table), 27"""
 
 
+PROVINCE_CHURN_RATES = """
+SELECT m.province, count(*) AS members, avg(l.churn_formal) AS formal_rate, avg(l.churn_behavioral) AS behavioral_rate,
+       avg(m.clv) AS avg_clv
+FROM churn_labels l JOIN clean_members m ON l.member_id = m.member_id
+WHERE m.province IS NOT NULL GROUP BY m.province"""
+TENURE_BAND_CHURN = """
+SELECT CAST(floor(e.tenure_months / 12) AS INTEGER) AS tenure_years, count(*) AS members,
+       avg(l.churn_formal) AS formal_rate, avg(l.churn_behavioral) AS behavioral_rate
+FROM churn_labels l JOIN member_encodings e ON l.member_id = e.member_id
+WHERE e.tenure_months IS NOT NULL GROUP BY 1"""
+POINTS_BALANCE_BY_CARD = """
+SELECT loyalty_card, count(*) AS members, sum(points_accumulated) AS points_earned,
+       sum(points_redeemed) AS points_redeemed, sum(points_accumulated - points_redeemed) AS points_balance,
+       avg(points_accumulated - points_redeemed) AS avg_balance
+FROM segment_table WHERE loyalty_card IS NOT NULL GROUP BY loyalty_card"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
     plain = {
@@ -465,6 +482,9 @@ def reference_queries() -> dict[str, str]:
         "segment_by_province": SEGMENT_BY_PROVINCE,
         "value_risk_crosstab": VALUE_RISK_CROSSTAB,
         "segment_members": SEGMENT_MEMBERS,
+        "province_churn_rates": PROVINCE_CHURN_RATES,
+        "tenure_band_churn": TENURE_BAND_CHURN,
+        "points_balance_by_card": POINTS_BALANCE_BY_CARD,
         "member_features_stream": MEMBER_ACTIVITY_FEATURES,
         "monthly_activity_stream": MONTHLY_ACTIVITY_TREND,
         "churn_labels_stream": CHURN_LABELS,

@@ -22,11 +22,12 @@ SEGMENT_SCHEMA = (
 )
 
 
-def write_segments(seg: DataFrame, location: str) -> DataFrame:
-    """Write the segment table as a new committed version, sorted by member_id so a point
-    lookup skips row groups, and return it read back."""
-    sinks.write_table(seg.select(*SEGMENT_TABLE_COLUMNS).sortWithinPartitions("member_id"), location)
-    return sinks.read_table(seg.sparkSession, location).select(*SEGMENT_TABLE_COLUMNS)
+def write_segments(seg: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
+    """Write the segment table as a new committed version (Parquet, or CSV with a header),
+    sorted by member_id within files so a point lookup skips row groups; return it read back."""
+    sinks.write_table(seg.select(*SEGMENT_TABLE_COLUMNS).sortWithinPartitions("member_id"), location, fmt=fmt)
+    schema = T._parse_datatype_string(SEGMENT_SCHEMA)
+    return sinks.read_table(seg.sparkSession, location, schema, fmt=fmt).select(*SEGMENT_TABLE_COLUMNS)
 
 
 def segment_table_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -35,16 +36,24 @@ def segment_table_build(spark: SparkSession, folder: str, out: str | None = None
     return write_segments(study.heuristic_segments, out or work_path(spark, "segments"))
 
 
-def load_or_build_segments(spark: SparkSession, folder: str, location: str) -> DataFrame:
+def load_or_build_segments(spark: SparkSession, folder: str, location: str,
+                           model_location: str | None = None) -> DataFrame:
     """The newest complete segment table at `location`, or build, write and return one.
 
-    A stopped run leaves only an uncommitted version, which is never read, so a rerun builds
-    the same rows again.
+    The build scores with the saved churn model at `model_location` when one is there, else
+    with the heuristic; both paths give the same 27 columns.  A stopped run leaves only an
+    uncommitted version, which is never read, so a rerun builds the same rows again.
     """
-    saved = sinks.read_table(spark, location)
+    saved = sinks.read_table(spark, location, T._parse_datatype_string(SEGMENT_SCHEMA))
     if saved is not None:
         return saved.select(*SEGMENT_TABLE_COLUMNS)
-    return segment_table_build(spark, folder, out=location)
+    study = Study(spark, folder)
+    if model_location and sinks.latest_version(spark, model_location):
+        from churnscope.operators.model import ChurnModel
+
+        scores = ChurnModel.load(model_location).score_base(study.base)
+        return write_segments(study.segment_table(scores), location)
+    return write_segments(study.heuristic_segments, location)
 
 
 def segment_table_load_or_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
@@ -137,14 +146,20 @@ def at_risk_list(spark: SparkSession, folder: str) -> DataFrame:
     return reports.at_risk_list(reports.at_risk_filter(_seg(spark, folder)))
 
 
+AT_RISK_SCHEMA = ("member_id bigint, segment string, churn_prob double, clv double, total_flights bigint, "
+                  "active_months bigint, redemption_rate double, loyalty_card string, province string")
+
+
+def export_at_risk(filtered: DataFrame, location: str) -> DataFrame:
+    """Write the nine at-risk list columns, unsorted and unformatted, as UTF-8 CSV with a header;
+    return the file read back."""
+    sinks.write_csv(reports.at_risk_columns(filtered), location)
+    return sinks.read_table(filtered.sparkSession, location, T._parse_datatype_string(AT_RISK_SCHEMA), fmt="csv")
+
+
 def at_risk_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the default at-risk list as UTF-8 CSV with a header and return it read back."""
-    rows = reports.at_risk_columns(reports.at_risk_filter(_seg(spark, folder)))
-    location = out or work_path(spark, "at_risk")
-    sinks.write_csv(rows, location)
-    schema = ("member_id bigint, segment string, churn_prob double, clv double, total_flights bigint, "
-              "active_months bigint, redemption_rate double, loyalty_card string, province string")
-    return sinks.read_table(spark, location, T._parse_datatype_string(schema), fmt="csv")
+    """Export the default at-risk list."""
+    return export_at_risk(reports.at_risk_filter(_seg(spark, folder)), out or work_path(spark, "at_risk"))
 
 
 def segment_kpis(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
@@ -192,3 +207,7 @@ def member_profile_lookup(spark: SparkSession, folder: str, member_id: int | Non
     seg = study.heuristic_segments
     key = F.lit(member_id) if member_id is not None else seg.select(F.min("member_id")).scalar()
     return member_profile(seg, study.tables.playbook(), key)
+
+
+def points_balance_by_card(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.points_balance_by_card(_seg(spark, folder))

@@ -83,12 +83,11 @@ class Study:
     @cached_property
     def member_static(self) -> DataFrame:
         """Clean members with repaired salary, codes and tenure: everything that does not depend
-        on activity, checkpointed once."""
+        on activity.  Its inputs are checkpointed and its medians fitted, so reuse is cheap."""
         m = self.members
         enc = cleaning.member_encodings(m, self.cfg).drop("enroll_date")
         sal = self.salary.select("member_id", "salary")
-        joined = m.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
-        return joined.checkpoint(eager=True)
+        return m.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
 
     @cached_property
     def member_dimension(self) -> DataFrame:
@@ -122,4 +121,5 @@ class Study:
 
     @cached_property
     def heuristic_segments(self) -> DataFrame:
-        return self.segment_table().checkpoint(eager=True)
+        """The segment table scored by the heuristic: a projection over the checkpointed base."""
+        return self.segment_table()
