@@ -20,6 +20,10 @@ from churnscope.session import checkpoint_dir
 _ROW = "_ord_row"
 _CHUNK = "_ord_chunk"
 
+# Largest group that may be sorted or windowed inside one task; larger groups take the
+# distributed path.  A million narrow rows is a few tens of megabytes.
+MAX_IN_TASK_VALUES = 1_000_000
+
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -58,6 +62,15 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def _order_cols(order: Sequence) -> list:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
+
+
+def _largest_group(df: DataFrame, by: list) -> int:
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    return sizes.agg(F.max("_n")).collect()[0][0] or 0
+
+
 def rank_within(
     df: DataFrame,
     by: Sequence[str],
@@ -65,14 +78,23 @@ def rank_within(
     rank_col: str = "rank",
     size_col: str | None = None,
     buckets: int | None = None,
+    max_in_task: int = MAX_IN_TASK_VALUES,
 ) -> DataFrame:
     """Add the 0-based position of each row within its group by the given order.
 
     Rows that tie on every order column get distinct consecutive positions in a fixed but
     unspecified order; add a unique key to `order` to make positions fully determined.
-    `size_col`, when given, also adds the group's row count.
+    `size_col`, when given, also adds the group's row count.  Groups are counted first; when
+    none has more than `max_in_task` rows a window ranks each group inside one task, otherwise
+    the distributed chunk ranking is used.
     """
     by = list(by)
+    if max_in_task and _largest_group(df, by) <= max_in_task:
+        w = Window.partitionBy(*by).orderBy(*_order_cols(order))
+        out = df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("long"))
+        if size_col:
+            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*by)))
+        return out
     rows = _sorted_chunks(df, by, order, buckets).withColumn(_CHUNK, _chunk_id())
     chunks = rows.groupBy(*by, _CHUNK).agg(
         F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first")
@@ -84,7 +106,24 @@ def rank_within(
     chunks = chunks.drop("_n")
     ranked = _null_safe_join(rows, chunks, [*by, _CHUNK])
     ranked = ranked.withColumn(rank_col, F.col("_start") + F.col(_ROW) - F.col("_first"))
-    return ranked.drop(_ROW, _CHUNK, "_start", "_first")
+    return ranked.select(*df.columns, rank_col, *([size_col] if size_col else []))
+
+
+def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
+    return lo + (hi - lo) * (pos - F.floor(pos))
+
+
+def _percentiles_in_task(vals: DataFrame, by: list, probs: Sequence[float]) -> DataFrame:
+    """Sort each group's values inside one task; only for groups of checked, bounded size."""
+    agg = vals.groupBy(*by).agg(F.sort_array(F.collect_list("_v")).alias("_a")).where(F.size("_a") > 0)
+    n = F.size("_a").cast("long")
+    cols = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (n - 1)
+        lo = F.element_at("_a", (F.floor(pos) + 1).cast("int"))
+        hi = F.element_at("_a", (F.ceil(pos) + 1).cast("int"))
+        cols.append(_interpolate(lo, hi, pos).alias(f"p{i}"))
+    return agg.select(*by, n.alias("n"), *cols)
 
 
 def exact_percentiles(
@@ -93,18 +132,28 @@ def exact_percentiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buckets: int | None = None,
+    max_in_task: int = MAX_IN_TASK_VALUES,
 ) -> DataFrame:
     """Exact percentiles by linear interpolation at position p × (n − 1), per group.
 
     Returns one row per group that has values, with `n` and one column `p<k>` per requested
-    probability (k is its index in `probs`).  NULL and NaN values are skipped.  Only the rows at
-    the needed ranks are ever brought together, so no task holds a whole group.
+    probability (k is its index in `probs`).  NULL and NaN values are skipped.
+
+    Group sizes are counted first.  When no group has more than `max_in_task` values, each
+    group is sorted inside one task; otherwise the distributed path ranks the values without
+    ever bringing a whole group together, and only the rows at the needed ranks meet.  Both
+    paths interpolate the same way, so they return identical numbers.
     """
     by = list(by)
     vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    ranked = rank_within(vals, by, ["_v"], rank_col="_rank", size_col="_size", buckets=buckets)
+    if max_in_task:
+        sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+        largest = sizes.agg(F.max("_n")).collect()[0][0]
+        if largest is None or largest <= max_in_task:
+            return _percentiles_in_task(vals, by, probs)
+    ranked = rank_within(vals, by, ["_v"], rank_col="_rank", size_col="_size", buckets=buckets, max_in_task=0)
     pos = [(i, float(p)) for i, p in enumerate(probs)]
     wanted = F.array(*[
         F.struct(F.lit(i).alias("_p"), (F.lit(p) * (F.col("_size") - 1)).alias("_pos")) for i, p in pos
@@ -118,8 +167,7 @@ def exact_percentiles(
     agg = hits.groupBy(*by, "_size", "_p", "_pos").agg(
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )
-    frac = F.col("_pos") - F.floor("_pos")
-    agg = agg.withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * frac)
+    agg = agg.withColumn("_q", _interpolate(F.col("_lo"), F.col("_hi"), F.col("_pos")))
     wide = agg.groupBy(*by, F.col("_size").alias("n")).pivot("_p", [i for i, _ in pos]).agg(F.first("_q"))
     for i, _ in pos:
         wide = wide.withColumnRenamed(str(i), f"p{i}")
@@ -127,13 +175,22 @@ def exact_percentiles(
 
 
 def running_totals(
-    df: DataFrame, order: Sequence, sums: Sequence[str], buckets: int | None = None
+    df: DataFrame, order: Sequence, sums: Sequence[str], buckets: int | None = None,
+    max_in_task: int = MAX_IN_TASK_VALUES,
 ) -> DataFrame:
     """Add inclusive running sums `cum_<col>` of `sums` along a global order.
 
-    Each chunk's own running sums come from a window over that chunk only; a small exclusive
-    running sum over chunk totals supplies the offsets.
+    Up to `max_in_task` rows (counted first) one window runs them in order inside one task.
+    Beyond that each chunk's own running sums come from a window over that chunk only, and a
+    small exclusive running sum over chunk totals supplies the offsets.
     """
+    if max_in_task and df.count() <= max_in_task:
+        w = Window.orderBy(*_order_cols(order))
+        upto = w.rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(
+            *df.columns, *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sums],
+            F.row_number().over(w).cast("long").alias("_order_key"),
+        )
     rows = _sorted_chunks(df, [], order, buckets).withColumn(_CHUNK, _chunk_id())
     totals = rows.groupBy(_CHUNK).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)

@@ -39,7 +39,7 @@ def test_median_matches_numpy(spark, values):
 
 def test_ranks_are_a_permutation_per_group(spark):
     df = spark.createDataFrame([(i % 3, i % 7) for i in range(500)], "g int, v int")
-    r = rank_within(df, ["g"], ["v"], "rk", size_col="n")
+    r = rank_within(df, ["g"], ["v"], "rk", size_col="n", max_in_task=50)
     stats = r.groupBy("g").agg(F.min("rk"), F.max("rk"), F.countDistinct("rk"), F.first("n"), F.count("*")).collect()
     for _, lo, hi, distinct, n, count in stats:
         assert lo == 0 and hi == count - 1 and distinct == count == n
@@ -47,12 +47,32 @@ def test_ranks_are_a_permutation_per_group(spark):
 
 def test_ranks_follow_the_order(spark):
     df = spark.createDataFrame([(i, (i * 37) % 101) for i in range(101)], "id int, v int")
-    r = rank_within(df, [], [F.desc("v")], "rk").orderBy("rk").collect()
+    r = rank_within(df, [], [F.desc("v")], "rk", max_in_task=0).orderBy("rk").collect()
     assert [x["v"] for x in r] == sorted((x["v"] for x in r), reverse=True)
 
 
 def test_running_totals(spark):
     df = spark.range(1, 301).withColumn("one", F.lit(1))
-    out = {r["id"]: (r["cum_id"], r["cum_one"]) for r in running_totals(df, [F.desc("id")], ["id", "one"], buckets=5).collect()}
-    for i in range(1, 301):
-        assert out[i] == (sum(range(i, 301)), 301 - i)
+    for limit in (0, 10_000):
+        rows = running_totals(df, [F.desc("id")], ["id", "one"], buckets=5, max_in_task=limit).collect()
+        out = {r["id"]: (r["cum_id"], r["cum_one"]) for r in rows}
+        for i in range(1, 301):
+            assert out[i] == (sum(range(i, 301)), 301 - i)
+
+
+def test_rank_paths_agree(spark):
+    df = spark.createDataFrame([(i % 4, (i * 7919) % 1000, i) for i in range(3000)], "g int, v int, id int")
+    a = rank_within(df, ["g"], ["v", "id"], "rk", size_col="n", max_in_task=0).collect()
+    b = rank_within(df, ["g"], ["v", "id"], "rk", size_col="n").collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_in_task_and_distributed_paths_agree(spark):
+    rng = np.random.default_rng(11)
+    g = rng.choice(["x", "y", "z"], 2000).tolist()
+    v = (rng.random(2000) * 1000).round(2).tolist()
+    df = _frame(spark, g, v)
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    small = sorted(map(tuple, exact_percentiles(df, "v", probs, by=["g"]).collect()))
+    big = sorted(map(tuple, exact_percentiles(df, "v", probs, by=["g"], max_in_task=10).collect()))
+    assert small == big
