@@ -112,19 +112,25 @@ def features_from_rollup(rollup: DataFrame, cfg: StudyConfig = StudyConfig()) ->
 def monthly_activity_trend(valid: DataFrame) -> DataFrame:
     """Programme-wide totals per activity month.
 
-    flying_members counts each member once per month however many rows it has: rows are first
-    combined per member and month (map-side), so the month-level step only sums.
+    The sums need only one partial row per month and task; flying_members counts each member
+    once per month however many rows it has, from a narrow distinct of (month, member) over the
+    rows with flights, combined map-side, so a member with many rows costs one row per task.
     """
-    per_member = valid.groupBy("year", "month", "member_id").agg(
+    sums = valid.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.max(F.when(F.col("flights") > 0, F.lit(1)).otherwise(F.lit(0))).alias("flew"),
         _sum0(F.col("flights"), 0).cast("long").alias("flights"),
         _sum0(F.col("distance"), 0.0).alias("distance"),
         _sum0(F.col("points_accumulated"), 0.0).alias("points_accumulated"),
         _sum0(F.col("points_redeemed"), 0.0).alias("points_redeemed"),
         _sum0(F.col("dollar_redeemed"), 0.0).alias("dollar_redeemed"),
     )
-    return monthly_from_member_months(per_member)
+    flying = (valid.where(F.col("flights") > 0).select("year", "month", "member_id").distinct()
+              .groupBy("year", "month").agg(F.count(F.lit(1)).alias("flying_members")))
+    out = sums.join(flying, ["year", "month"], "left")
+    return out.select(
+        "year", "month", "rows", F.coalesce(F.col("flying_members"), F.lit(0)).cast("long").alias("flying_members"),
+        "flights", "distance", "points_accumulated", "points_redeemed", "dollar_redeemed",
+    )
 
 
 def monthly_from_member_months(per_member: DataFrame) -> DataFrame:
