@@ -144,9 +144,10 @@ def training_run(spark: SparkSession, folder: str, out: str | None = None, cfg:
     every member, segment, and write the model, the metrics and the segment table."""
     out = out or work_path(spark, "training")
     f = fit(spark, folder, cfg)
+    f.study.write_quarantines(out)
     calendar = f.study.tables.calendar()
-    dup_dates = calendar.groupBy("date").count().where(F.col("count") > 1)
-    sinks.write_table(dup_dates, f"{out}/calendar_quarantine")
+    repeated = calendar.groupBy("date").count().where((F.col("count") > 1) | F.col("date").isNull())
+    sinks.write_table(calendar.join(repeated.select("date"), "date", "left_semi"), f"{out}/quarantine_calendar")
     f.churn_model.save(f"{out}/model")
     scores = model_scores(f)
     test = scores.where(F.col("part") == "test")

@@ -31,9 +31,12 @@ def write_segments(seg: DataFrame, location: str, fmt: str = "parquet") -> DataF
 
 
 def segment_table_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Build the heuristic-scored segment table from the raw inputs and write it."""
+    """Build the heuristic-scored segment table from the raw inputs, write it and the quarantined
+    input rows, and return the table read back."""
     study = Study(spark, folder)
-    return write_segments(study.heuristic_segments, out or work_path(spark, "segments"))
+    out = out or work_path(spark, "segments")
+    study.write_quarantines(f"{out}/_rejected")
+    return write_segments(study.heuristic_segments, out)
 
 
 def load_or_build_segments(spark: SparkSession, folder: str, location: str,

@@ -55,6 +55,13 @@ class Study:
     def valid(self) -> DataFrame:
         return ingest.valid_activity(self.raw_activity)
 
+    def write_quarantines(self, out: str) -> None:
+        """Write the member rows of conflicting ids and the malformed activity rows under `out`."""
+        from churnscope.sources import sinks
+
+        sinks.write_table(ingest.split_members(self.raw_members).quarantine, f"{out}/quarantine_members")
+        sinks.write_table(ingest.split_activity(self.raw_activity).quarantine, f"{out}/quarantine_activity")
+
     # activity ---------------------------------------------------------------------------
     @cached_property
     def rollup(self) -> DataFrame:
