@@ -1,11 +1,13 @@
 """Ordered work without a single-task window: ranks, exact percentiles and running totals.
 
 A window ordered over a whole table, or over one huge group, runs in one task.  These operators
-instead range-partition the rows on (group, order), so Spark balances even a group holding a
-third of all rows across many tasks, and write the sorted rows to the shared checkpoint folder so
-that every later step sees the same partition boundaries.  Each partition ("chunk") then needs only
-its row count and first row id; an exclusive running sum over the small chunk table gives every
-chunk its starting offset, and a row's position is that offset plus its place inside the chunk.
+count the groups first.  Groups of checked, bounded size are ranked or sorted inside one task.
+Larger ones are range-partitioned on (group, order), so Spark balances even a group holding a
+third of all rows across many tasks, and the sorted rows are written to the shared checkpoint
+folder so that every later step sees the same partition boundaries.  Each partition ("chunk")
+then needs only its row count and first row id; an exclusive running sum over the small chunk
+table gives every chunk its starting offset, and a row's position is that offset plus its place
+inside the chunk.
 """
 
 from __future__ import annotations
@@ -155,15 +157,22 @@ def exact_percentiles(
             return _percentiles_in_task(vals, by, probs)
     ranked = rank_within(vals, by, ["_v"], rank_col="_rank", size_col="_size", buckets=buckets, max_in_task=0)
     pos = [(i, float(p)) for i, p in enumerate(probs)]
+
+    def at_rank(position: Column) -> Column:
+        return (F.col("_rank") == F.floor(position)) | (F.col("_rank") == F.ceil(position))
+
+    # keep only the rows whose rank is the floor or ceiling of some wanted position (a handful
+    # per group), and only then pair them with the positions they serve
+    needed = None
+    for _, p in pos:
+        hit = at_rank(F.lit(p) * (F.col("_size") - 1))
+        needed = hit if needed is None else needed | hit
     wanted = F.array(*[
         F.struct(F.lit(i).alias("_p"), (F.lit(p) * (F.col("_size") - 1)).alias("_pos")) for i, p in pos
     ])
-    # keep only the rows whose rank is the floor or ceiling of some wanted position
-    hits = ranked.withColumn("_w", F.explode(wanted)).select(
+    hits = ranked.where(needed).withColumn("_w", F.explode(wanted)).select(
         *by, "_size", "_v", "_rank", F.col("_w._p").alias("_p"), F.col("_w._pos").alias("_pos")
-    ).where(
-        (F.col("_rank") == F.floor("_pos")) | (F.col("_rank") == F.ceil("_pos"))
-    )
+    ).where(at_rank(F.col("_pos")))
     agg = hits.groupBy(*by, "_size", "_p", "_pos").agg(
         F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
     )

@@ -17,19 +17,21 @@ def test_percentiles_with_a_hot_group(spark):
     g = np.where(rng.random(3000) < 0.5, "hot", rng.choice(["a", "b", "c"], 3000)).tolist()
     v = rng.integers(0, 50, 3000).astype(float).tolist()
     df = _frame(spark, g, v)
-    got = {r["g"]: (r["n"], r["p0"], r["p1"], r["p2"]) for r in exact_percentiles(df, "v", [0.1, 0.5, 0.9], by=["g"]).collect()}
-    for key in set(g):
-        vals = np.array([x for k, x in zip(g, v) if k == key])
-        want = np.quantile(vals, [0.1, 0.5, 0.9])
-        assert got[key][0] == len(vals)
-        assert np.allclose(got[key][1:], want)
+    for limit in (0, 10_000):
+        rows = exact_percentiles(df, "v", [0.1, 0.5, 0.9], by=["g"], buckets=6, max_in_task=limit).collect()
+        got = {r["g"]: (r["n"], r["p0"], r["p1"], r["p2"]) for r in rows}
+        for key in set(g):
+            vals = np.array([x for k, x in zip(g, v) if k == key])
+            want = np.quantile(vals, [0.1, 0.5, 0.9])
+            assert got[key][0] == len(vals)
+            assert np.allclose(got[key][1:], want)
 
 
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.floats(-1e6, 1e6, allow_nan=False)), min_size=0, max_size=60))
 def test_median_matches_numpy(spark, values):
     df = spark.createDataFrame([(x,) for x in values], "v double")
-    rows = exact_percentiles(df, "v", [0.5], buckets=4).collect()
+    rows = exact_percentiles(df, "v", [0.5], buckets=4, max_in_task=0).collect()
     present = [x for x in values if x is not None]
     if not present:
         assert rows == []
