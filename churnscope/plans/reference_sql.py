@@ -407,6 +407,23 @@ UNION ALL SELECT 'member_features', (SELECT count(*) FROM member_features), 15
 UNION ALL SELECT 'segment_table', (SELECT count(*) FROM segment_table), 27"""
 
 
+CHURN_DENSITY_BY_SEGMENT = """
+, stats AS (
+  SELECT segment, count(*) AS n, stddev_samp(churn_prob) AS s, min(churn_prob) AS lo, max(churn_prob) AS hi
+  FROM segment_table WHERE churn_prob IS NOT NULL GROUP BY segment HAVING count(*) > 5),
+kept AS (SELECT *, s * pow(CAST(n AS DOUBLE), -0.2) AS h, hi - lo AS r FROM stats WHERE s > 0),
+grid AS (SELECT k.segment, k.n, k.h, CAST(g.point AS INTEGER) AS point, (k.lo - k.r / 2) + g.point * (k.r * 2) / 999.0 AS x
+         FROM kept k CROSS JOIN range(1000) g(point))
+SELECT g.segment, g.point, g.x,
+       sum(exp(-((g.x - t.churn_prob) / g.h) * ((g.x - t.churn_prob) / g.h) / 2)) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM grid g JOIN segment_table t ON t.segment = g.segment AND t.churn_prob IS NOT NULL
+GROUP BY g.segment, g.point, g.x, g.n, g.h"""
+PROVINCE_RISK_FORMATTED = """
+, top AS (""" + PROVINCE_RISK_TOP10 + """)
+SELECT position, province, coalesce(format('{:,}', members), 'N/A') AS members_text,
+       coalesce('$' || format('{:,.0f}', round_even(avg_clv, 0)), 'N/A') AS avg_clv_text, avg_churn_prob,
+       coalesce(format('{:.1f}', high_risk_share * 100) || '%', 'N/A') AS high_risk_share_text
+FROM top"""
 PROVINCE_CHURN_RATES = """
 SELECT m.province, count(*) AS members, avg(l.churn_formal) AS formal_rate, avg(l.churn_behavioral) AS behavioral_rate,
        avg(m.clv) AS avg_clv
@@ -493,4 +510,6 @@ def reference_queries() -> dict[str, str]:
     out = {name: _with(body if body.lstrip().startswith(",") else "\n" + body) for name, body in plain.items()}
     out["classification_report"] = _with(CLASSIFICATION_REPORT)
     out["consistency_histogram"] = _with(CONSISTENCY_HISTOGRAM)
+    out["churn_density_by_segment"] = _with(CHURN_DENSITY_BY_SEGMENT)
+    out["province_risk_formatted"] = _with(PROVINCE_RISK_FORMATTED)
     return out
