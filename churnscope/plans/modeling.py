@@ -30,6 +30,7 @@ class Fitted:
 
 
 def prepared(spark: SparkSession, folder: str, cfg: StudyConfig = StudyConfig()):
+    """The study, its fitted fill values and categories, and the checkpointed model matrix."""
     study = Study(spark, folder, cfg)
     prep = model.fit_prep(study.base, cfg.features)
     matrix = model.model_matrix(study.base, prep, cfg.features).checkpoint(eager=True)
@@ -46,19 +47,23 @@ def fit(spark: SparkSession, folder: str, cfg: StudyConfig = StudyConfig()) -> F
 
 
 def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The filled model inputs and label of every labelled feature member."""
     return prepared(spark, folder)[2]
 
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, feature count and churn rate of the model matrix."""
     return evaluation.label_balance(model_matrix(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """The seeded, class-stratified 80/20 train and test split of the model matrix."""
     cfg = StudyConfig()
     return evaluation.stratified_split(model_matrix(spark, folder), cfg.test_share, cfg.seed)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weights of the training part."""
     split = stratified_split(spark, folder)
     return evaluation.class_weights(split.where(F.col("part") == "train"))
 
@@ -71,22 +76,27 @@ def heuristic_scored(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def threshold_predictions(spark: SparkSession, folder: str, t: float = 0.4) -> DataFrame:
+    """Heuristic churn predictions at the threshold for every matrix member."""
     return evaluation.threshold_predictions(heuristic_scored(spark, folder), t)
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Members by actual and predicted churn class."""
     return evaluation.confusion_matrix(threshold_predictions(spark, folder))
 
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision, recall, F1 and support per class, accuracy and averages."""
     return evaluation.classification_report(threshold_predictions(spark, folder))
 
 
 def roc_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC curve of the heuristic score against the label."""
     return evaluation.roc_curve(heuristic_scored(spark, folder))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Area under the ROC curve of the heuristic score."""
     return evaluation.roc_auc(heuristic_scored(spark, folder))
 
 
@@ -110,20 +120,24 @@ def model_scores(f: Fitted) -> DataFrame:
 
 
 def churn_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Forest churn probability of every feature member, with its split part and label."""
     return model_scores(fit(spark, folder))
 
 
 def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC, precision, recall and accuracy of the forest on the held-out part."""
     f = fit(spark, folder)
     test = model_scores(f).where(F.col("part") == "test")
     return evaluation.holdout_metrics(test, StudyConfig().prediction_threshold)
 
 
 def feature_importance_top15(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
+    """The k model inputs with the largest impurity importance."""
     return model.feature_importance(fit(spark, folder).churn_model.pipeline, k)
 
 
 def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-fold stratified cross-validated AUC of the forest."""
     return model.cross_validated_auc(model_matrix(spark, folder))
 
 
@@ -166,6 +180,7 @@ def scoring_run(spark: SparkSession, folder: str, model_location: str, out: str)
 
 
 def churn_training_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole study with the forest: fit, evaluate, save, score, segment and write."""
     return training_run(spark, folder)
 
 

@@ -56,11 +56,13 @@ def attach_calendar(valid: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def calendar_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar attributes of every valid activity row."""
     study = Study(spark, folder)
     return attach_calendar(study.valid, study.tables.calendar())
 
 
 def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of the raw inputs and the main intermediate tables."""
     study = Study(spark, folder)
     return profiling.table_shapes({
         "loyalty_members": study.raw_members,
@@ -74,10 +76,12 @@ def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored and repaired salary of every clean member."""
     return Study(spark, folder).salary
 
 
 def salary_invalid_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Negative and missing salaries before and after repair."""
     study = Study(spark, folder)
     before = profiling.invalid_counts(study.members, "before")
     after = profiling.invalid_counts(study.salary, "after")
@@ -85,10 +89,12 @@ def salary_invalid_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def salary_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the repaired salary."""
     return profiling.describe_column(Study(spark, folder).salary, "salary")
 
 
 def member_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Card tier, education level, promotion flag, enrolment date and tenure of every clean member."""
     return Study(spark, folder).encodings
 
 
@@ -125,30 +131,36 @@ def member_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def member_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The first n clean members by id."""
     cols = ["member_id", "province", "city", "loyalty_card", "clv", "salary", "enrollment_year", "enrollment_month"]
     return profiling.preview(Study(spark, folder).members, cols, n)
 
 
 def missing_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the segment table that hold NULLs, with their counts."""
     return reports.missing_report(Study(spark, folder).heuristic_segments)
 
 
 def province_salary_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median salary per province, for member tables too large for exact medians."""
     study = Study(spark, folder)
     step1 = cleaning.null_negative(study.members.select("member_id", "province", "salary"))
     return approx.group_median_approx(step1, "salary", "province")
 
 
 def salary_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of the repaired salary."""
     return approx.quartiles_approx(Study(spark, folder).salary, "salary")
 
 
 def clv_tiers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Value tiers from approximate CLV quartile edges."""
     study = Study(spark, folder)
     return approx.value_tiers_approx(study.base.select("member_id", "clv"))
 
 
 def monthly_flying_members_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct flying members per month."""
     return approx.monthly_flying_members_approx(Study(spark, folder).valid)
 
 

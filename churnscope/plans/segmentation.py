@@ -60,20 +60,24 @@ def load_or_build_segments(spark: SparkSession, folder: str, location: str,
 
 
 def segment_table_load_or_build(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """Build the segment table at a location when absent, then serve the saved table from it."""
     location = location or work_path(spark, "segments")
     load_or_build_segments(spark, folder, location)
     return load_or_build_segments(spark, folder, location)
 
 
 def _seg(spark: SparkSession, folder: str) -> DataFrame:
+    """The heuristic-scored segment table, the input of the report jobs."""
     return Study(spark, folder).heuristic_segments
 
 
 def value_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Value tier of every feature member from exact CLV quartile edges."""
     return Study(spark, folder).heuristic_segments.select("member_id", "clv", "value_tier")
 
 
 def member_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability, value tier, engagement flag, risk bucket and segment of every feature member."""
     seg = _seg(spark, folder)
     return seg.select(
         "member_id", "churn_prob", "value_tier", segments.engaged(StudyConfig()).alias("engaged"),
@@ -82,6 +86,7 @@ def member_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def playbook_attach(spark: SparkSession, folder: str) -> DataFrame:
+    """Every segment-table member with the playbook entry (who, when, what, why, metric) of its segment."""
     study = Study(spark, folder)
     seg = study.heuristic_segments.select("member_id", "segment")
     out = segments.attach_playbook(seg, study.tables.playbook())
@@ -89,63 +94,78 @@ def playbook_attach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quadrant_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The four-quadrant scheme (value crossed with risk) for every segment-table member."""
     return segments.quadrant_segments(_seg(spark, folder))
 
 
 def quadrant_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The recommended action of each member's quadrant."""
     return segments.quadrant_actions(segments.quadrant_segments(_seg(spark, folder)))
 
 
 def priority_members_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k high-value, at-risk members with the highest churn probability."""
     seg = _seg(spark, folder)
     return reports.priority_members(seg, segments.quadrant_segments(seg), k)
 
 
 def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per member and retention campaign whose rule the member meets."""
     return segments.campaign_audiences(_seg(spark, folder))
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: members, behavioural churners, high-risk members, mean CLV, at-risk VIPs."""
     return reports.overview_kpis(_seg(spark, folder))
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Members per segment, largest first."""
     return reports.segment_counts(_seg(spark, folder))
 
 
 def segment_avg_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean CLV per segment, smallest first."""
     return reports.segment_avg_clv(_seg(spark, folder))
 
 
 def segment_means_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean CLV and churn probability of the five segments in display order, empty ones included."""
     return reports.segment_means_ordered(_seg(spark, folder))
 
 
 def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, mean CLV, flights, redemption rate, churn probability and upper-card share per segment."""
     return reports.segment_profile(_seg(spark, folder))
 
 
 def churn_density_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian kernel density of churn probability on a 1,000-point grid per segment."""
     return reports.churn_density(_seg(spark, folder))
 
 
 def province_risk_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k provinces with the largest share of high-risk members."""
     return reports.province_risk(_seg(spark, folder), k)
 
 
 def province_risk_formatted(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The province risk report as display text."""
     return reports.province_risk_formatted(reports.province_risk(_seg(spark, folder), k))
 
 
 def card_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct loyalty card names of the segment table, for filter lists."""
     return reports.card_options(_seg(spark, folder))
 
 
 def at_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, CLV at risk and mean churn probability of the default at-risk selection."""
     return reports.at_risk_summary(reports.at_risk_filter(_seg(spark, folder)))
 
 
 def at_risk_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The default at-risk selection ranked by churn probability for display."""
     return reports.at_risk_list(reports.at_risk_filter(_seg(spark, folder)))
 
 
@@ -166,34 +186,42 @@ def at_risk_export(spark: SparkSession, folder: str, out: str | None = None) ->
 
 
 def segment_kpis(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
+    """Size, mean CLV, churn probability and flights of one segment."""
     return reports.segment_kpis(_seg(spark, folder), name)
 
 
 def consistency_histogram(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
+    """Thirteen equal-width bins of flight consistency over one segment's own range."""
     return reports.consistency_histogram(_seg(spark, folder), name)
 
 
 def card_breakdown(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
+    """Members per loyalty card within one segment, largest first."""
     return reports.card_breakdown(_seg(spark, folder), name)
 
 
 def card_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, behavioural churn rate, mean churn probability and mean CLV per card."""
     return reports.card_churn_rates(_seg(spark, folder))
 
 
 def sample_member_per_segment(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """One repeatable random member per segment for a seed."""
     return reports.sample_member(_seg(spark, folder), seed)
 
 
 def segment_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """Members per province and segment with the segment's share of the province."""
     return reports.segment_by_province(_seg(spark, folder))
 
 
 def value_risk_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Members, total CLV and mean churn probability by value tier and risk bucket."""
     return reports.value_risk_crosstab(_seg(spark, folder))
 
 
 def segment_members(spark: SparkSession, folder: str, name: str = "At-Risk VIPs") -> DataFrame:
+    """The segment-table rows of one segment."""
     return reports.segment_members(_seg(spark, folder), name)
 
 
@@ -213,4 +241,5 @@ def member_profile_lookup(spark: SparkSession, folder: str, member_id: int | Non
 
 
 def points_balance_by_card(spark: SparkSession, folder: str) -> DataFrame:
+    """Points earned, redeemed and left outstanding per loyalty card."""
     return reports.points_balance_by_card(_seg(spark, folder))
