@@ -23,10 +23,15 @@ _ROW = "_ord_row"
 _CHUNK = "_ord_chunk"
 
 # Largest group that may be sorted or windowed inside one task; larger groups take the
-# distributed path.  A million narrow rows is a few tens of megabytes.
+# distributed path.  A million narrow rows is a few tens of megabytes.  Read at call time, so
+# a deployment may lower it (0 always takes the distributed path).
 MAX_IN_TASK_VALUES = 1_000_000
 
 
+def _limit(max_in_task: int | None) -> int:
+    return MAX_IN_TASK_VALUES if max_in_task is None else max_in_task
+
+
 def _buckets(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets
@@ -80,7 +85,7 @@ def rank_within(
     rank_col: str = "rank",
     size_col: str | None = None,
     buckets: int | None = None,
-    max_in_task: int = MAX_IN_TASK_VALUES,
+    max_in_task: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row within its group by the given order.
 
@@ -91,6 +96,7 @@ def rank_within(
     the distributed chunk ranking is used.
     """
     by = list(by)
+    max_in_task = _limit(max_in_task)
     if max_in_task and _largest_group(df, by) <= max_in_task:
         w = Window.partitionBy(*by).orderBy(*_order_cols(order))
         out = df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("long"))
@@ -134,7 +140,7 @@ def exact_percentiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     buckets: int | None = None,
-    max_in_task: int = MAX_IN_TASK_VALUES,
+    max_in_task: int | None = None,
 ) -> DataFrame:
     """Exact percentiles by linear interpolation at position p × (n − 1), per group.
 
@@ -150,6 +156,7 @@ def exact_percentiles(
     vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
+    max_in_task = _limit(max_in_task)
     if max_in_task:
         sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
         largest = sizes.agg(F.max("_n")).collect()[0][0]
@@ -185,7 +192,7 @@ def exact_percentiles(
 
 def running_totals(
     df: DataFrame, order: Sequence, sums: Sequence[str], buckets: int | None = None,
-    max_in_task: int = MAX_IN_TASK_VALUES,
+    max_in_task: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums `cum_<col>` of `sums` along a global order.
 
@@ -193,6 +200,7 @@ def running_totals(
     Beyond that each chunk's own running sums come from a window over that chunk only, and a
     small exclusive running sum over chunk totals supplies the offsets.
     """
+    max_in_task = _limit(max_in_task)
     if max_in_task and df.count() <= max_in_task:
         w = Window.orderBy(*_order_cols(order))
         upto = w.rowsBetween(Window.unboundedPreceding, 0)

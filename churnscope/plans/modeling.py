@@ -46,6 +46,14 @@ def fit(spark: SparkSession, folder: str, cfg: StudyConfig = StudyConfig()) -> F
     return Fitted(study, matrix, split, model.ChurnModel(pipeline, prep, cfg.features))
 
 
+def labelled(study: Study) -> DataFrame:
+    """member_id and label of the model matrix's rows: the feature members that carry a
+    behavioural label.  Jobs that only need who is in the matrix skip filling the inputs."""
+    return study.base.where(F.col("churn_behavioral").isNotNull()).select(
+        "member_id", F.col("churn_behavioral").cast("int").alias("label")
+    )
+
+
 def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The filled model inputs and label of every labelled feature member."""
     return prepared(spark, folder)[2]
@@ -53,13 +61,13 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Size, feature count and churn rate of the model matrix."""
-    return evaluation.label_balance(model_matrix(spark, folder))
+    return evaluation.label_balance(labelled(Study(spark, folder)), len(StudyConfig().features))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     """The seeded, class-stratified 80/20 train and test split of the model matrix."""
     cfg = StudyConfig()
-    return evaluation.stratified_split(model_matrix(spark, folder), cfg.test_share, cfg.seed)
+    return evaluation.stratified_split(labelled(Study(spark, folder)), cfg.test_share, cfg.seed)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +77,14 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def heuristic_scored(spark: SparkSession, folder: str) -> DataFrame:
-    """The model matrix's members and labels with the heuristic churn score."""
-    study, prep, matrix = prepared(spark, folder)
-    scores = segments.heuristic_churn_score(study.features)
-    return matrix.select("member_id", "label").join(scores, "member_id", "left")
+    """The model matrix's members and labels with the heuristic churn score, all read from the
+    checkpointed member-level base table."""
+    study = Study(spark, folder)
+    rows = study.base.where(F.col("churn_behavioral").isNotNull())
+    return rows.select(
+        "member_id", F.col("churn_behavioral").cast("int").alias("label"),
+        segments.heuristic_prob().alias("churn_prob"),
+    )
 
 
 def threshold_predictions(spark: SparkSession, folder: str, t: float = 0.4) -> DataFrame:
