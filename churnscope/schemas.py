@@ -46,3 +46,11 @@ PLAYBOOK = T.StructType([
     T.StructField("rationale", T.StringType()),
     T.StructField("metric", T.StringType()),
 ])
+
+# Export headers that do not reduce to the column name by lower-casing and replacing spaces
+# with underscores ("Marital Status" -> marital_status needs no entry).
+EXPORT_HEADERS = {
+    "Loyalty Number": "member_id",
+    "Total Flights": "flights",
+    "Dollar Cost Points Redeemed": "dollar_redeemed",
+}

@@ -14,9 +14,19 @@ from pyspark.sql import types as T
 from churnscope import schemas
 
 
+def normalise(header: str) -> str:
+    """The column name an export header stands for: known headers, else snake case."""
+    known = schemas.EXPORT_HEADERS.get(header.strip())
+    return known or "_".join(header.strip().lower().split())
+
+
 def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns by name, cast to the declared types, in declared order."""
-    present = {c.lower(): c for c in df.columns}
+    """Select the schema's columns by name, cast to the declared types, in declared order.
+
+    Columns match by name whether the file uses the column names or the export's headers;
+    extra columns are ignored and missing ones come back as NULL.
+    """
+    present = {normalise(c): c for c in df.columns}
     cols = []
     for field in schema.fields:
         src = present.get(field.name.lower())
@@ -29,7 +39,9 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+        raw = (spark.read.option("header", True).option("encoding", "UTF-8")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
     else:
         raw = spark.read.format(fmt).load(path)
     return bind(raw, schema)
