@@ -54,14 +54,14 @@ def feature_aggregates(cfg: StudyConfig, within: Column | None = None) -> list[C
     ]
 
 
-def finish_features(agg: DataFrame, cfg: StudyConfig) -> DataFrame:
-    """Derived ratios and the fixed column order of the feature table."""
+def finish_features(agg: DataFrame, cfg: StudyConfig, keep=()) -> DataFrame:
+    """Derived ratios and the fixed column order of the feature table (plus any `keep` columns)."""
     out = agg.withColumn(
         "redemption_rate", safe_ratio("points_redeemed", "points_accumulated")
     ).withColumn(
         "flight_consistency", F.col("active_months") / F.lit(float(cfg.periods_per_year))
     )
-    return out.select(*FEATURE_COLUMNS)
+    return out.select(*FEATURE_COLUMNS, *keep)
 
 
 def feature_rows(valid: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
@@ -105,8 +105,8 @@ def member_activity_rollup(valid: DataFrame, cfg: StudyConfig = StudyConfig()) -
     return agg
 
 
-def features_from_rollup(rollup: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    return finish_features(rollup.where(F.col("feature_rows") > 0), cfg)
+def features_from_rollup(rollup: DataFrame, cfg: StudyConfig = StudyConfig(), keep=()) -> DataFrame:
+    return finish_features(rollup.where(F.col("feature_rows") > 0), cfg, keep)
 
 
 def monthly_activity_trend(valid: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope.operators import features, labels, segments
 from churnscope.plans.study import Study
@@ -32,7 +33,7 @@ def churn_definition_comparison(spark: SparkSession, folder: str) -> DataFrame:
 def churn_definition_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Behavioural against formal churn over the feature members that are clean members."""
     study = Study(spark, folder)
-    pop = study.labels.join(study.features.select("member_id"), "member_id", "left_semi")
+    pop = study.base.where(F.col("churn_behavioral").isNotNull()).select("member_id", "churn_formal", "churn_behavioral")
     return labels.validate_churn_definition(pop)
 
 

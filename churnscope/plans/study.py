@@ -96,11 +96,6 @@ class Study:
         sal = self.salary.select("member_id", "salary")
         return m.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
 
-    @cached_property
-    def member_dimension(self) -> DataFrame:
-        """Clean members with repaired salary, codes, tenure and both churn labels."""
-        return self.member_static.join(self.labels, "member_id", "left")
-
     def with_rollup(self, rollup: DataFrame) -> "Study":
         """The same study over another activity rollup, reusing the member-side tables."""
         other = Study(self.spark, self.tables.folder, self.cfg, self.tables.fmt, rollup=rollup)
@@ -110,9 +105,26 @@ class Study:
 
     @cached_property
     def base(self) -> DataFrame:
-        """Feature population with member attributes; ids absent from the members keep NULLs."""
-        joined = self.features.join(self.member_dimension, "member_id", "left")
-        return joined.checkpoint(eager=True)
+        """`base_plan`, checkpointed: the member-level table every segment and model job reads."""
+        return self.base_plan.checkpoint(eager=True)
+
+    @cached_property
+    def base_plan(self) -> DataFrame:
+        """Feature population with member attributes and both churn labels; ids absent from the
+        members keep NULLs.
+
+        Features and outcome-window flights come from the same rollup row, so the activity table
+        is scanned and shuffled once; the labels of feature members follow from that row.
+        """
+        rows = features.features_from_rollup(self.rollup, self.cfg, keep=("label_flights",))
+        known = self.member_static.withColumn("_known", F.lit(True))
+        joined = rows.join(known, "member_id", "left")
+        joined = joined.withColumn(
+            "churn_formal", F.when(F.col("_known"), F.col("cancellation_year").isNotNull().cast("int"))
+        ).withColumn(
+            "churn_behavioral", F.when(F.col("_known"), (F.col("label_flights") == 0).cast("int"))
+        )
+        return joined.drop("_known", "label_flights")
 
     # segments ---------------------------------------------------------------------------
     def segment_table(self, scores: DataFrame | None = None) -> DataFrame:

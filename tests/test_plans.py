@@ -30,3 +30,9 @@ def test_rollup_is_one_scan_and_one_shuffle(study):
     plan = _plan(study.rollup)
     assert plan.count("Exchange") == 1
     assert plan.count("FileScan") == 1
+
+
+def test_base_table_scans_activity_once(study):
+    plan = _plan(study.base_plan)
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "flights" in line]
+    assert len(scans) == 1
