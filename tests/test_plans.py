@@ -11,7 +11,9 @@ def study(spark, sf0001):
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan; after adaptive execution only its final plan, not the initial one."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
 
 
 def test_feature_rollup_prunes_and_pushes_down(study):
@@ -35,4 +37,4 @@ def test_rollup_is_one_scan_and_one_shuffle(study):
 def test_base_table_scans_activity_once(study):
     plan = _plan(study.base_plan)
     scans = [line for line in plan.split("\n") if "FileScan" in line and "flights" in line]
-    assert len(scans) == 1
+    assert len(scans) == 1, "\n".join(scans)
