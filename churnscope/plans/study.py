@@ -75,8 +75,12 @@ class Study:
 
     @cached_property
     def labels(self) -> DataFrame:
-        flights = self.rollup.select("member_id", "label_flights")
-        return labels.churn_labels_from(self.members, flights)
+        """Both churn labels of every clean member.  Without a given rollup only the outcome
+        window's rows are read."""
+        if self._given_rollup is not None:
+            flights = self.rollup.select("member_id", "label_flights")
+            return labels.churn_labels_from(self.members, flights)
+        return labels.churn_labels(self.members, self.valid, self.cfg)
 
     # members ----------------------------------------------------------------------------
     @cached_property
