@@ -70,3 +70,45 @@ def test_density_skips_small_and_constant_segments(spark):
     x = dens[500]["x"]
     brute = sum(math.exp(-((x - v) / h) ** 2 / 2) for v in values) / (n * h * math.sqrt(2 * math.pi))
     assert math.isclose(dens[500]["density"], brute, rel_tol=1e-12)
+
+
+def _expected_segment(tier, p, consistency, redemption):
+    """The segment rules written out in plain Python."""
+    engaged = (consistency is not None and consistency > 0.5) or (redemption is not None and redemption > 0.1)
+    if p is not None and 0 < p <= 0.3:
+        bucket = "Low Risk"
+    elif p is not None and 0.3 < p <= 0.6:
+        bucket = "Medium Risk"
+    elif p is not None and 0.6 < p <= 1:
+        bucket = "High Risk"
+    else:
+        bucket = None
+    high_value = tier in ("Mid-High Value", "High Value")
+    high_risk = bucket == "High Risk"
+    if high_value and high_risk:
+        seg = "At-Risk VIPs"
+    elif high_value and engaged:
+        seg = "Champions"
+    elif high_risk:
+        seg = "About to Lapse"
+    elif engaged:
+        seg = "Promising"
+    else:
+        seg = "Hibernating"
+    return int(engaged), bucket, seg
+
+
+def test_every_decision_table_case(spark):
+    import itertools
+
+    tiers = ["Low Value", "Mid-Low Value", "Mid-High Value", "High Value", None]
+    probs = [0.0, 0.2, 0.3, 0.45, 0.6, 0.61, 1.0, None]
+    consistencies = [0.4, 0.5, 0.6, None]
+    redemptions = [0.05, 0.1, 0.2, None]
+    combos = list(itertools.product(tiers, probs, consistencies, redemptions))
+    rows = [(i, *c) for i, c in enumerate(combos)]
+    df = spark.createDataFrame(rows, "member_id bigint, value_tier string, churn_prob double, "
+                                     "flight_consistency double, redemption_rate double")
+    got = {r["member_id"]: (r["engaged"], r["risk_bucket"], r["segment"]) for r in segments.segment_members(df).collect()}
+    for i, c in enumerate(combos):
+        assert got[i] == _expected_segment(*c), c
