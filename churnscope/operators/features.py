@@ -177,3 +177,45 @@ def trigger_nth_flight(valid: DataFrame, n: int = 3) -> DataFrame:
         "member_id", "year", F.col("m.month").alias("month"),
         F.col("m.flights_to_date").cast("long").alias("flights_to_date"),
     )
+
+
+def lapse_month_distribution(valid: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
+    """When members last flew, up to the end of the outcome window.
+
+    For every member with a flight between the start of the observation year and the end of the
+    outcome window, the month of its last such flight; one row per (year, month) with the
+    members whose last flight fell then and their share of all such members.  Members whose last
+    flight is before the outcome window are the behavioural churners, so the rows before it show
+    when churners stopped flying.  Each member is reduced map-side to its latest month first.
+    """
+    idx = F.col("year") * 12 + F.col("month") - 1
+    start = cfg.feature_year * 12
+    end = cfg.label_year * 12 + cfg.label_last_month - 1
+    flown = valid.where((F.col("flights") > 0) & (idx >= start) & (idx <= end))
+    last = flown.groupBy("member_id").agg(F.max(idx).alias("_last"))
+    per_month = last.groupBy("_last").agg(F.count(F.lit(1)).alias("members"))
+    total = F.sum("members").over(Window.partitionBy())
+    return per_month.select(
+        (F.floor(F.col("_last") / 12)).cast("int").alias("year"),
+        (F.col("_last") % 12 + 1).cast("int").alias("month"),
+        "members",
+        (F.col("members") / total).alias("share"),
+    )
+
+
+def redemption_after_drop(valid: DataFrame, year: int = 2017, cfg: StudyConfig = StudyConfig()) -> DataFrame:
+    """Of the members whose fourth-quarter flights fell by more than half from the third quarter,
+    how many redeemed points in the first quarter of the next year (one row)."""
+    dropped = trigger_quarter_drop(valid, year, cfg).select("member_id")
+    next_q = valid.where((F.col("year") == year + 1) & F.col("month").between(1, 3)).groupBy("member_id").agg(
+        F.max(F.when(F.col("points_redeemed") > 0, F.lit(1)).otherwise(F.lit(0))).alias("_redeemed")
+    )
+    joined = dropped.join(next_q, "member_id", "left")
+    agg = joined.agg(
+        F.count(F.lit(1)).alias("dropped_members"),
+        F.count_if(F.col("_redeemed") == 1).alias("redeemed_next_quarter"),
+    )
+    return agg.select(
+        "dropped_members", "redeemed_next_quarter",
+        F.when(F.col("dropped_members") > 0, F.col("redeemed_next_quarter") / F.col("dropped_members")).alias("share"),
+    )

@@ -68,3 +68,13 @@ def tenure_band_churn(spark: SparkSession, folder: str) -> DataFrame:
     """Churn rates per whole year of tenure."""
     study = Study(spark, folder)
     return labels.tenure_band_churn(study.labels, study.encodings)
+
+
+def lapse_month_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Members by the month of their last flight up to the end of the outcome window."""
+    return features.lapse_month_distribution(Study(spark, folder).valid)
+
+
+def redemption_after_drop(spark: SparkSession, folder: str, year: int = 2017) -> DataFrame:
+    """Share of members with a quarter-on-quarter flight drop who redeemed points the next quarter."""
+    return features.redemption_after_drop(Study(spark, folder).valid, year)

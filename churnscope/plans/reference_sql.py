@@ -424,6 +424,24 @@ SELECT position, province, coalesce(format('{:,}', members), 'N/A') AS members_t
        coalesce('$' || format('{:,.0f}', round_even(avg_clv, 0)), 'N/A') AS avg_clv_text, avg_churn_prob,
        coalesce(format('{:.1f}', high_risk_share * 100) || '%', 'N/A') AS high_risk_share_text
 FROM top"""
+LAPSE_MONTH_DISTRIBUTION = """
+, last_flight AS (
+  SELECT member_id, max(year * 12 + month - 1) AS idx FROM valid_activity
+  WHERE flights > 0 AND year * 12 + month - 1 BETWEEN 2017 * 12 AND 2018 * 12 + 5 GROUP BY member_id)
+SELECT CAST(floor(idx / 12) AS INTEGER) AS year, CAST(idx % 12 + 1 AS INTEGER) AS month, count(*) AS members,
+       count(*) / sum(count(*)) OVER () AS share
+FROM last_flight GROUP BY idx"""
+REDEMPTION_AFTER_DROP = """
+, dropped AS (
+  SELECT member_id FROM valid_activity WHERE year = 2017 GROUP BY member_id
+  HAVING coalesce(sum(flights) FILTER (WHERE month IN (7, 8, 9)), 0) > 0
+     AND 2 * coalesce(sum(flights) FILTER (WHERE month IN (10, 11, 12)), 0)
+         < coalesce(sum(flights) FILTER (WHERE month IN (7, 8, 9)), 0)),
+redeemed AS (
+  SELECT DISTINCT member_id FROM valid_activity WHERE year = 2018 AND month BETWEEN 1 AND 3 AND points_redeemed > 0)
+SELECT count(*) AS dropped_members, count(r.member_id) AS redeemed_next_quarter,
+       CASE WHEN count(*) > 0 THEN count(r.member_id) / count(*) END AS share
+FROM dropped d LEFT JOIN redeemed r ON d.member_id = r.member_id"""
 PROVINCE_CHURN_RATES = """
 SELECT m.province, count(*) AS members, avg(l.churn_formal) AS formal_rate, avg(l.churn_behavioral) AS behavioral_rate,
        avg(m.clv) AS avg_clv
@@ -502,6 +520,8 @@ def reference_queries() -> dict[str, str]:
         "province_churn_rates": PROVINCE_CHURN_RATES,
         "tenure_band_churn": TENURE_BAND_CHURN,
         "points_balance_by_card": POINTS_BALANCE_BY_CARD,
+        "lapse_month_distribution": LAPSE_MONTH_DISTRIBUTION,
+        "redemption_after_drop": REDEMPTION_AFTER_DROP,
         "member_features_stream": MEMBER_ACTIVITY_FEATURES,
         "monthly_activity_stream": MONTHLY_ACTIVITY_TREND,
         "churn_labels_stream": CHURN_LABELS,
