@@ -82,15 +82,22 @@ def member_encodings(members: DataFrame, cfg: StudyConfig = StudyConfig()) -> Da
     )
 
 
-def fit_categories(df: DataFrame, cols=("gender", "marital_status")) -> dict[str, list[str]]:
+# Most categories a one-hot column may have; more means the column is not categorical.
+MAX_CATEGORIES = 1_000
+
+
+def fit_categories(df: DataFrame, cols=("gender", "marital_status"), max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
     """Kept categories per column: the distinct non-NULL values sorted by code point, first dropped.
 
-    Categories of a one-hot feature are a small fitted parameter, so they are collected.
+    Categories of a one-hot feature are a small fitted parameter, so they are collected, after
+    checking that there are at most `max_categories` of them.
     """
     out = {}
     for c in cols:
-        values = sorted(r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct().collect())
-        out[c] = values[1:]
+        rows = df.where(F.col(c).isNotNull()).select(c).distinct().limit(max_categories + 1).collect()
+        if len(rows) > max_categories:
+            raise ValueError(f"{c} has more than {max_categories} distinct values; it is not a category")
+        out[c] = sorted(r[0] for r in rows)[1:]
     return out
 
 

@@ -59,7 +59,10 @@ class Study:
         """Write the member rows of conflicting ids and the malformed activity rows under `out`."""
         from churnscope.sources import sinks
 
-        sinks.write_table(ingest.split_members(self.raw_members).quarantine, f"{out}/quarantine_members")
+        # every raw id either survives into the clean table or had conflicting rows, so the
+        # quarantine is the raw rows whose id is missing from the checkpointed clean table
+        rejected = self.raw_members.join(self.members.select("member_id"), "member_id", "left_anti")
+        sinks.write_table(rejected, f"{out}/quarantine_members")
         sinks.write_table(ingest.split_activity(self.raw_activity).quarantine, f"{out}/quarantine_activity")
 
     # activity ---------------------------------------------------------------------------

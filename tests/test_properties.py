@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnscope import schemas
 from churnscope.operators import evaluation, features, labels, reports
 from churnscope.plans.study import Study
-from churnscope.sources import ingest
+from churnscope.sources import ingest, sinks
 from churnscope.sources.tables import bind
 
 
@@ -104,3 +104,16 @@ def test_activity_split_is_a_partition_of_the_input(spark, odd_dir):
     split = ingest.split_activity(study.raw_activity)
     assert split.valid.count() + split.quarantine.count() == study.raw_activity.count()
     assert split.quarantine.where(F.col("month").between(1, 12) & F.col("member_id").isNotNull()).count() == 0
+
+
+def test_member_quarantine_is_the_ids_missing_from_the_clean_table(spark, odd_dir, tmp_path):
+    study = Study(spark, odd_dir)
+    expected = ingest.split_members(study.raw_members).quarantine
+    study.write_quarantines(str(tmp_path))
+    written = sinks.read_table(spark, str(tmp_path / "quarantine_members"))
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    got = sorted(map(tuple, written.select(*expected.columns).collect()), key=key)
+    assert got == sorted(map(tuple, expected.collect()), key=key)
+    assert expected.count() > 0
