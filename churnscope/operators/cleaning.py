@@ -24,8 +24,12 @@ def group_medians(df: DataFrame, col: str, by: str) -> DataFrame:
 
 
 def impute_group_median(df: DataFrame, col: str = "salary", by: str = "province") -> DataFrame:
-    """Fill NULL `col` with the exact median of its `by` group; rows with a NULL group keep NULL."""
-    med = broadcast_if_small(group_medians(df, col, by))
+    """Fill NULL `col` with the exact median of its `by` group; rows with a NULL group keep NULL.
+
+    The medians (one row per group) are checkpointed once, so the size check, the join and any
+    later statistic over the filled column reuse them instead of recomputing them.
+    """
+    med = broadcast_if_small(group_medians(df, col, by).checkpoint(eager=True))
     out = df.join(med, by, "left")
     return out.withColumn(col, F.coalesce(F.col(col), F.col(f"_{col}_median"))).drop(f"_{col}_median")
 
