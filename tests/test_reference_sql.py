@@ -14,6 +14,8 @@ ODD_SUBSET = [
     "member_timeline", "model_matrix", "member_activity_features", "churn_labels",
     "monthly_activity_trend", "trigger_third_flight", "segment_table_build", "province_risk_top10",
     "segment_profile", "roc_curve", "at_risk_export", "missing_value_report", "consistency_histogram",
+    "campaign_audiences", "value_risk_crosstab", "segment_by_province", "card_churn_rates",
+    "lapse_month_distribution", "redemption_after_drop", "churn_density_by_segment", "table_shapes",
 ]
 
 
