@@ -73,8 +73,8 @@ def confusion_matrix(pred: DataFrame) -> DataFrame:
     names = F.create_map(*[x for k, v in CLASS_NAMES.items() for x in (F.lit(k), F.lit(v))])
     out = F.broadcast(grid).join(counts, ["label", "prediction"], "left")
     return out.select(
-        F.element_at(names, F.col("label")).alias("actual"),
-        F.element_at(names, F.col("prediction")).alias("predicted"),
+        F.try_element_at(names, F.col("label")).alias("actual"),
+        F.try_element_at(names, F.col("prediction")).alias("predicted"),
         F.coalesce(F.col("members"), F.lit(0)).cast("long").alias("members"),
     )
 

@@ -128,7 +128,7 @@ def quadrant_actions(quadrants: DataFrame) -> DataFrame:
     for k, v in QUADRANT_ACTIONS.items():
         pairs += [F.lit(k), F.lit(v)]
     lookup = F.create_map(*pairs)
-    return quadrants.select("member_id", "quadrant", F.element_at(lookup, F.col("quadrant")).alias("action"))
+    return quadrants.select("member_id", "quadrant", F.try_element_at(lookup, F.col("quadrant")).alias("action"))
 
 
 def attach_playbook(seg: DataFrame, playbook: DataFrame) -> DataFrame:
