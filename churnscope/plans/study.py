@@ -13,16 +13,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnscope import schemas
 from churnscope.config import SEGMENT_TABLE_COLUMNS, StudyConfig
 from churnscope.operators import cleaning, features, labels, segments
 from churnscope.session import checkpoint_dir
-from churnscope.sources import ingest
+from churnscope.sources import ingest, sinks
 from churnscope.sources.tables import Tables
 
-MEMBER_COLUMNS = [f.name for f in schemas.MEMBERS.fields]
-DESCRIPTORS = ("province", "city", "gender", "education", "marital_status", "loyalty_card", "enrollment_type")
-
 
 class Study:
     """Lazily built tables of one churn study over the raw tables of `folder`."""
@@ -57,8 +53,6 @@ class Study:
 
     def write_quarantines(self, out: str) -> None:
         """Write the member rows of conflicting ids and the malformed activity rows under `out`."""
-        from churnscope.sources import sinks
-
         # every raw id either survives into the clean table or had conflicting rows, so the
         # quarantine is the raw rows whose id is missing from the checkpointed clean table
         rejected = self.raw_members.join(self.members.select("member_id"), "member_id", "left_anti")
@@ -98,10 +92,9 @@ class Study:
     def member_static(self) -> DataFrame:
         """Clean members with repaired salary, codes and tenure: everything that does not depend
         on activity.  Its inputs are checkpointed and its medians fitted, so reuse is cheap."""
-        m = self.members
-        enc = cleaning.member_encodings(m, self.cfg).drop("enroll_date")
+        enc = self.encodings.drop("enroll_date")
         sal = self.salary.select("member_id", "salary")
-        return m.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
+        return self.members.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
 
     def with_rollup(self, rollup: DataFrame) -> "Study":
         """The same study over another activity rollup, reusing the member-side tables."""
