@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from churnscope.config import AT_RISK_COLUMNS, SEGMENT_ORDER, StudyConfig
 from churnscope.functions import format_dollars, format_int, format_percent, round_half_even
 from churnscope.operators.ordering import rank_within
+from churnscope.operators.segments import QUADRANTS, quadrant
 
 
 def _position(*order: Column) -> Column:
@@ -269,9 +270,13 @@ def sample_member(seg: DataFrame, seed: int = 42) -> DataFrame:
     return seg.groupBy("segment").agg(F.min(key).alias("k")).select("segment", F.col("k.id").alias("member_id"))
 
 
-def priority_members(seg: DataFrame, quadrants: DataFrame, k: int = 10) -> DataFrame:
-    """Top-k high-value, at-risk members by churn_prob, then CLV (NULL last), then id."""
-    cand = seg.join(quadrants.where(F.col("quadrant") == "High Value - At Risk").select("member_id"), "member_id", "left_semi")
+def priority_members(seg: DataFrame, k: int = 10) -> DataFrame:
+    """Top-k high-value, at-risk members by churn_prob, then CLV (NULL last), then id.
+
+    The quadrant is computed on the rows themselves (no join) and the top-k is a bounded
+    take-ordered, not a full sort.
+    """
+    cand = seg.where(quadrant() == QUADRANTS[(True, True)])
     order = [F.desc("churn_prob"), F.desc_nulls_last("clv"), F.asc("member_id")]
     top = cand.orderBy(*order).limit(k)
     return top.select(

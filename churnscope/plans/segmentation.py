@@ -105,8 +105,7 @@ def quadrant_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def priority_members_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k high-value, at-risk members with the highest churn probability."""
-    seg = _seg(spark, folder)
-    return reports.priority_members(seg, segments.quadrant_segments(seg), k)
+    return reports.priority_members(_seg(spark, folder), k)
 
 
 def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
