@@ -155,8 +155,7 @@ def salary_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def clv_tiers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Value tiers from approximate CLV quartile edges."""
-    study = Study(spark, folder)
-    return approx.value_tiers_approx(study.base.select("member_id", "clv"))
+    return approx.value_tiers_approx(Study(spark, folder).clv_population)
 
 
 def monthly_flying_members_approx(spark: SparkSession, folder: str) -> DataFrame:

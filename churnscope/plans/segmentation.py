@@ -73,7 +73,8 @@ def _seg(spark: SparkSession, folder: str) -> DataFrame:
 
 def value_tiers(spark: SparkSession, folder: str) -> DataFrame:
     """Value tier of every feature member from exact CLV quartile edges."""
-    return Study(spark, folder).heuristic_segments.select("member_id", "clv", "value_tier")
+    pop = Study(spark, folder).clv_population
+    return segments.value_tiers(pop).select("member_id", "clv", "value_tier")
 
 
 def member_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,6 +103,13 @@ class Study:
             other.__dict__[name] = getattr(self, name)
         return other
 
+    @cached_property
+    def clv_population(self) -> DataFrame:
+        """member_id and clv of every feature member (NULL clv for ids absent from the members);
+        all that value tiers need, without the salary repair or the base table."""
+        ids = self.features.select("member_id")
+        return ids.join(self.members.select("member_id", "clv"), "member_id", "left")
+
     @cached_property
     def base(self) -> DataFrame:
         """`base_plan`, checkpointed: the member-level table every segment and model job reads."""
