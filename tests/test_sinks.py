@@ -36,3 +36,18 @@ def test_load_or_build_reuses_a_complete_table(spark, sf0001, tmp_path):
     again = segmentation.load_or_build_segments(spark, sf0001, loc)
     assert again.count() == n and again.schema == built.schema
     assert len(sinks.committed_versions(spark, loc)) == 1
+
+
+def test_activity_ingest_writes_year_partitions_and_quarantine(spark, odd_dir, tmp_path):
+    from churnscope.plans import preparation
+
+    out = str(tmp_path / "activity")
+    valid = preparation.activity_ingest(spark, odd_dir, out=out)
+    version = sinks.latest_version(spark, f"{out}/valid")
+    folders = sorted(p for p in os.listdir(version.replace("file:", "")) if p.startswith("year="))
+    assert folders == ["year=2017", "year=2018"]
+    bad = sinks.read_table(spark, f"{out}/quarantine")
+    raw = spark.read.parquet(f"{odd_dir}/flight_activity.parquet")
+    assert valid.count() + bad.count() == raw.count() and bad.count() > 0
+    plan = valid.where("year = 2017")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
