@@ -64,9 +64,13 @@ def valid_rows(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(schemas.ACTIVITY).parquet(f"{out}/valid").select(*ACTIVITY_COLUMNS)
 
 
-def valid_stream(spark: SparkSession, out: str, files_per_batch: int = 1) -> DataFrame:
-    return (spark.readStream.schema(schemas.ACTIVITY).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{out}/valid").select(*ACTIVITY_COLUMNS))
+def valid_stream(spark: SparkSession, out: str, files_per_batch: int | None = None) -> DataFrame:
+    """The committed valid rows as a stream.  The rollups fed by it are order-insensitive, so by
+    default each trigger takes every newly committed file; load order is kept at ingest."""
+    reader = spark.readStream.schema(schemas.ACTIVITY)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{out}/valid").select(*ACTIVITY_COLUMNS)
 
 
 def _snapshots(agg: DataFrame, name: str, out: str, write_batch) -> None:
@@ -112,12 +116,40 @@ def maintain_member_features(spark: SparkSession, out: str, cfg: StudyConfig = S
 
 
 def maintain_monthly_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Keep `out`/monthly_totals current; a late row updates its own month."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(features.monthly_from_member_months(batch), f"{out}/monthly_totals")
+    """Keep programme-wide monthly totals current; a late row updates its own month.
 
-    _snapshots(member_month_stream(valid_stream(spark, out)), "monthly_totals", out, write)
-    return sinks.read_table(spark, f"{out}/monthly_totals")
+    Two streams share the valid rows: the month sums (a few dozen rows of state, a small
+    snapshot per batch), and the flying member-months, de-duplicated by Spark's streaming state
+    and appended once each to a file sink.  The totals join the newest sums snapshot with the
+    count of flying member-months per month, so no batch writes per-member data twice.
+    """
+    stream = valid_stream(spark, out)
+    sums = stream.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("flights"), F.lit(0)).cast("long").alias("flights"),
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance"),
+        F.coalesce(F.sum("points_accumulated"), F.lit(0.0)).alias("points_accumulated"),
+        F.coalesce(F.sum("points_redeemed"), F.lit(0.0)).alias("points_redeemed"),
+        F.coalesce(F.sum("dollar_redeemed"), F.lit(0.0)).alias("dollar_redeemed"),
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_table(batch, f"{out}/monthly_sums")
+
+    _snapshots(sums, "monthly_sums", out, write)
+    flying = (stream.where(F.col("flights") > 0).select("year", "month", "member_id")
+              .dropDuplicates(["year", "month", "member_id"]))
+    q = (flying.writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", f"{out}/_checkpoints/flying_member_months")
+         .trigger(availableNow=True).start(f"{out}/flying_member_months"))
+    _run(q)
+    counts = (spark.read.schema("year int, month int, member_id bigint").parquet(f"{out}/flying_member_months")
+              .groupBy("year", "month").agg(F.count(F.lit(1)).alias("flying_members")))
+    totals = sinks.read_table(spark, f"{out}/monthly_sums").join(counts, ["year", "month"], "left")
+    return totals.select(
+        "year", "month", "rows", F.coalesce(F.col("flying_members"), F.lit(0)).cast("long").alias("flying_members"),
+        "flights", "distance", "points_accumulated", "points_redeemed", "dollar_redeemed",
+    )
 
 
 def maintain_churn_labels(spark: SparkSession, out: str, members: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
