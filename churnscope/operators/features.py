@@ -133,19 +133,6 @@ def monthly_activity_trend(valid: DataFrame) -> DataFrame:
     )
 
 
-def monthly_from_member_months(per_member: DataFrame) -> DataFrame:
-    """Month totals from per member-month partial sums (also used by the streaming rollup)."""
-    return per_member.groupBy("year", "month").agg(
-        F.sum("rows").cast("long").alias("rows"),
-        F.sum("flew").cast("long").alias("flying_members"),
-        F.sum("flights").cast("long").alias("flights"),
-        F.sum("distance").alias("distance"),
-        F.sum("points_accumulated").alias("points_accumulated"),
-        F.sum("points_redeemed").alias("points_redeemed"),
-        F.sum("dollar_redeemed").alias("dollar_redeemed"),
-    )
-
-
 def trigger_quarter_drop(valid: DataFrame, year: int = 2017, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Members whose fourth-quarter flights fell by more than half from the third quarter."""
     rows = valid.where(F.col("year") == year)

@@ -93,19 +93,6 @@ def member_rollup_stream(stream: DataFrame, cfg: StudyConfig = StudyConfig()) ->
     )
 
 
-def member_month_stream(stream: DataFrame) -> DataFrame:
-    """Per member and month partial sums, from which month totals follow exactly."""
-    return stream.groupBy("year", "month", "member_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max(F.when(F.col("flights") > 0, F.lit(1)).otherwise(F.lit(0))).alias("flew"),
-        F.coalesce(F.sum("flights"), F.lit(0)).cast("long").alias("flights"),
-        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance"),
-        F.coalesce(F.sum("points_accumulated"), F.lit(0.0)).alias("points_accumulated"),
-        F.coalesce(F.sum("points_redeemed"), F.lit(0.0)).alias("points_redeemed"),
-        F.coalesce(F.sum("dollar_redeemed"), F.lit(0.0)).alias("dollar_redeemed"),
-    )
-
-
 def maintain_member_features(spark: SparkSession, out: str, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Keep `out`/member_features current from the valid stream; return the newest snapshot."""
     def write(batch: DataFrame, batch_id: int) -> None:
