@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnscope.llm import bpe, language, mixing, pii, simhash
+from churnscope.llm import bpe, language, mixing, pii, quality_rules, simhash, substring
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +42,13 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and quality verdict of every document, with cutoffs learned from the labelled ones."""
+    return quality_rules.judge(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier one holds."""
+    return substring.remove_repeats(_table(spark, folder, "documents"))

@@ -62,7 +62,7 @@ def near_fingerprints(marks: DataFrame) -> DataFrame:
         F.expr("shiftright(fingerprint, IF(bit < 32, 32, 0)) & 4294967295L & ~shiftleft(1L, bit % 32)").alias("rest"),
     )
     shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = variants.join(shared, ["bit", "rest"], "left_semi").select("fingerprint").distinct()
+    candidates = variants.join(shared, ["bit", "rest"], "left_semi").select("fingerprint").distinct().checkpoint()
     changes = F.array(F.lit(0).cast("long"), *(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64)))
     meetings = candidates.select("fingerprint", F.explode(changes).alias("change")).select(
         "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("value")
