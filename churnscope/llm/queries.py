@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnscope.llm import bpe, language, mixing, pii, quality_rules, simhash, substring
+from churnscope.llm import bpe, byte_repeats, embeddings, language, mixing, perplexity, pii, quality_rules, simhash, substring
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 13-word passages that an earlier one holds."""
     return substring.remove_repeats(_table(spark, folder, "documents"))
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 100-byte strings that occur earlier in the corpus."""
+    return byte_repeats.remove_repeats(_table(spark, folder, "documents"))
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding."""
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
+    return perplexity.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
