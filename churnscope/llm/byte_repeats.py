@@ -44,6 +44,12 @@ def _anchor_hashes(text: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(29))
 
 
+def _spread(hashes: np.ndarray) -> np.ndarray:
+    """Anchors have the smallest hashes around; this deals them evenly over the whole hash space."""
+    mixed = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
 def _read(docs: pa.Table, length: int) -> Block:
     """Cut a block's texts into passages.
 
@@ -73,7 +79,7 @@ def _read(docs: pa.Table, length: int) -> Block:
         used = place[edges] >= 0
         starts.append(edges[used] + at)
         counts.append(np.diff(edges, append=len(place))[used])
-        anchors.append(hashes[place[edges[used]]])
+        anchors.append(_spread(hashes[place[edges[used]]]))
     joined = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
     return Block(data, ends, joined(starts, np.int64), joined(counts, np.int64), joined(anchors, np.uint64))
 
