@@ -136,7 +136,9 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) ->
     """
     checkpoint_dir(docs.sparkSession)
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    scored = perplexities(docs, kneser_ney(count_grams(docs.join(trusted, "doc_id", "left_semi"))), "lang").checkpoint()
+    # The trusted ids grow with the corpus, so they are never broadcast.
+    texts = docs.join(trusted.hint("merge"), "doc_id", "left_semi")
+    scored = perplexities(docs, kneser_ney(count_grams(texts)), "lang").checkpoint()
     known = scored.join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     overall = known.agg(limit).first()["limit"]
