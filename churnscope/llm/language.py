@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 BINS = 1 << 15
 #: Labelled documents per language that the n-gram tables are fitted on.
-DOCS_PER_LANGUAGE = 2_000
+DOCS_PER_LANGUAGE = 1_000
 UNKNOWN = "und"
 
 _LETTER = regex.compile(r"\p{L}")

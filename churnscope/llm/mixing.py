@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from churnscope.session import work_path
 
 LEVELS = ("domain", "lang", "source")
-SLICES = 1 << 16
+SLICES = 1 << 12
 #: Documents of this many words or more form the domain `long`, the others `short`.
 LONG_WORDS = 200
 
