@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnscope.config import CARD_TIERS, EDUCATION_LEVELS, StudyConfig
+from churnscope.config import CARD_TIERS, EDUCATION_LEVELS, MODEL_DUMMIES, StudyConfig
 from churnscope.functions import code_of
 from churnscope.operators.ordering import exact_percentiles
-from churnscope.operators.sizing import broadcast_if_small
 
 
 def null_negative(df: DataFrame, col: str = "salary") -> DataFrame:
@@ -26,10 +25,10 @@ def group_medians(df: DataFrame, col: str, by: str) -> DataFrame:
 def impute_group_median(df: DataFrame, col: str = "salary", by: str = "province") -> DataFrame:
     """Fill NULL `col` with the exact median of its `by` group; rows with a NULL group keep NULL.
 
-    The medians (one row per group) are checkpointed once, so the size check, the join and any
-    later statistic over the filled column reuse them instead of recomputing them.
+    The medians (one row per group) are checkpointed once, so the join and any later
+    statistic over the filled column reuse them instead of recomputing them.
     """
-    med = broadcast_if_small(group_medians(df, col, by).checkpoint(eager=True))
+    med = group_medians(df, col, by).checkpoint(eager=True)
     out = df.join(med, by, "left")
     return out.withColumn(col, F.coalesce(F.col(col), F.col(f"_{col}_median"))).drop(f"_{col}_median")
 
@@ -86,37 +85,38 @@ def member_encodings(members: DataFrame, cfg: StudyConfig = StudyConfig()) -> Da
     )
 
 
-# Most categories a one-hot column may have; more means the column is not categorical.
-MAX_CATEGORIES = 1_000
+def fit_categories(df: DataFrame, wanted=MODEL_DUMMIES) -> dict[str, list[str]]:
+    """Which of the wanted dummy columns (source, category, name) a one-hot encoding of `df` has.
 
-
-def fit_categories(df: DataFrame, cols=("gender", "marital_status"), max_categories: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Kept categories per column: the distinct non-NULL values sorted by code point, first dropped.
-
-    Categories of a one-hot feature are a small fitted parameter, so they are collected, after
-    checking that there are at most `max_categories` of them.
+    A category counts if it occurs and is not the first of its column by code point, which is
+    dropped.  One aggregate finds that, however many distinct values the columns hold.
     """
-    out = {}
-    for c in cols:
-        rows = df.where(F.col(c).isNotNull()).select(c).distinct().limit(max_categories + 1).collect()
-        if len(rows) > max_categories:
-            raise ValueError(f"{c} has more than {max_categories} distinct values; it is not a category")
-        out[c] = sorted(r[0] for r in rows)[1:]
+    found = df.agg(
+        *[F.min(src).alias(f"first_{i}") for i, (src, _, _) in enumerate(wanted)],
+        *[F.coalesce(F.max(F.col(src) == cat), F.lit(False)).alias(f"has_{i}") for i, (src, cat, _) in enumerate(wanted)],
+    ).first()
+    out: dict[str, list[str]] = {src: [] for src, _, _ in wanted}
+    for i, (src, cat, _) in enumerate(wanted):
+        if found[f"has_{i}"] and found[f"first_{i}"] != cat:
+            out[src].append(cat)
     return out
 
 
-def one_hot_long(df: DataFrame, categories: dict[str, list[str]]) -> DataFrame:
-    """One row per member, feature and kept category with a 0/1 flag (NULL gives 0)."""
-    entries = [
-        F.struct(F.lit(c).alias("feature"), F.lit(v).alias("category"),
-                 F.col(c).eqNullSafe(F.lit(v)).cast("int").alias("flag"))
-        for c, vals in categories.items() for v in vals
-    ]
-    if not entries:
-        schema = "member_id bigint, feature string, category string, flag int"
-        return df.sparkSession.createDataFrame([], schema)
-    exploded = df.select("member_id", F.explode(F.array(*entries)).alias("e"))
-    return exploded.select("member_id", "e.feature", "e.category", "e.flag")
+def one_hot_long(df: DataFrame, cols=("gender", "marital_status")) -> DataFrame:
+    """One row per member, feature and category with a 0/1 flag (NULL gives 0).
+
+    The categories of a column are its distinct non-NULL values, as stored, without the first by
+    code point.
+    """
+    values = df.select("member_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in cols
+    ])).alias("e")).select("member_id", "e.feature", "e.value")
+    known = values.where(F.col("value").isNotNull()).select("feature", F.col("value").alias("category")).distinct()
+    first = known.groupBy("feature").agg(F.min("category").alias("first"))
+    kept = known.join(first, "feature").where(F.col("category") != F.col("first")).drop("first")
+    return values.join(kept, "feature").select(
+        "member_id", "feature", "category", F.col("value").eqNullSafe(F.col("category")).cast("int").alias("flag")
+    )
 
 
 def one_hot_wide(df: DataFrame, categories: dict[str, list[str]], wanted) -> DataFrame:
@@ -128,32 +128,3 @@ def one_hot_wide(df: DataFrame, categories: dict[str, list[str]], wanted) -> Dat
         else:
             out = out.withColumn(name, F.lit(0))
     return out
-
-
-def encode_card_tier(df: DataFrame, col: str = "loyalty_card", out: str = "card_tier") -> DataFrame:
-    """Star 1, Nova 2, Aurora 3 on an exact match, else NULL."""
-    return df.withColumn(out, code_of(col, CARD_TIERS))
-
-
-def encode_education(df: DataFrame, col: str = "education", out: str = "edu_level") -> DataFrame:
-    """High School or Below 1 up to Doctor 5 on an exact match, else NULL."""
-    return df.withColumn(out, code_of(col, EDUCATION_LEVELS))
-
-
-def flag_promo(df: DataFrame, value: str = "2018 Promotion", out: str = "is_promo") -> DataFrame:
-    """1 on an exact match of the enrolment type, else 0 (NULL gives 0)."""
-    return df.withColumn(out, F.col("enrollment_type").eqNullSafe(F.lit(value)).cast("int"))
-
-
-def add_enroll_date(df: DataFrame, out: str = "enroll_date") -> DataFrame:
-    return df.withColumn(out, enroll_date())
-
-
-def add_tenure_months(df: DataFrame, cfg: StudyConfig = StudyConfig(), date_col: str = "enroll_date") -> DataFrame:
-    return df.withColumn("tenure_months", tenure_months(F.col(date_col), cfg))
-
-
-def activity_date(df: DataFrame, out: str = "activity_date") -> DataFrame:
-    """First day of each activity row's month (rows with an invalid month get NULL)."""
-    ok = F.col("month").between(1, 12) & F.col("year").isNotNull()
-    return df.withColumn(out, F.when(ok, F.make_date(F.col("year"), F.col("month"), F.lit(1))))

@@ -78,11 +78,6 @@ def member_activity_features(valid: DataFrame, cfg: StudyConfig = StudyConfig())
     return finish_features(rows.groupBy("member_id").agg(*feature_aggregates(cfg)), cfg)
 
 
-def month_slice(activity: DataFrame, months) -> DataFrame:
-    """Rows of the given calendar months (pushed down to the scan)."""
-    return activity.where(F.col("month").isin(*months))
-
-
 def label_window(cfg: StudyConfig = StudyConfig()) -> Column:
     return (F.col("year") == cfg.label_year) & F.col("month").between(1, cfg.label_last_month)
 
@@ -190,19 +185,31 @@ def lapse_month_distribution(valid: DataFrame, cfg: StudyConfig = StudyConfig())
     )
 
 
-def redemption_after_drop(valid: DataFrame, year: int = 2017, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Of the members whose fourth-quarter flights fell by more than half from the third quarter,
-    how many redeemed points in the first quarter of the next year (one row)."""
-    dropped = trigger_quarter_drop(valid, year, cfg).select("member_id")
-    next_q = valid.where((F.col("year") == year + 1) & F.col("month").between(1, 3)).groupBy("member_id").agg(
-        F.max(F.when(F.col("points_redeemed") > 0, F.lit(1)).otherwise(F.lit(0))).alias("_redeemed")
-    )
-    joined = dropped.join(next_q, "member_id", "left")
-    agg = joined.agg(
-        F.count(F.lit(1)).alias("dropped_members"),
-        F.count_if(F.col("_redeemed") == 1).alias("redeemed_next_quarter"),
+def redemption_after_drop(valid: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
+    """Whether members redeem points after their flights fall, for each pair of quarters.
+
+    One row per quarter in which members flew less than half as often as in the quarter before:
+    how many they are, and how many of them redeemed points in the quarter after.  Quarters
+    whose next quarter lies beyond the activity period have no answer yet and are left out.
+    """
+    number = F.col("year") * 4 + F.floor((F.col("month") - 1) / 3)
+    quarters = valid.groupBy("member_id", number.cast("int").alias("q")).agg(
+        _sum0(F.col("flights"), 0).alias("flights"),
+        F.max(F.when(F.col("points_redeemed") > 0, 1).otherwise(0)).alias("redeemed"),
     )
+    # each quarter is told to its neighbours, so that a quarter without rows counts as zero
+    told = quarters.select("member_id", F.explode(F.array(*[
+        F.struct((F.col("q") + ahead).alias("q"), *[
+            F.when(F.lit(ahead == k), F.col(c)).alias(name)
+            for k, c, name in ((1, "flights", "before"), (0, "flights", "now"), (-1, "redeemed", "next"))
+        ]) for ahead in (1, 0, -1)
+    ])).alias("e")).select("member_id", "e.*")
+    seen = told.groupBy("member_id", "q").agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("before", "now", "next")])
+    first, last = cfg.feature_year * 4, cfg.label_year * 4 + 3
+    dropped = seen.where(F.col("q").between(first + 1, last - 1) & (F.col("before") > 0) & (F.col("now") * 2 < F.col("before")))
+    agg = dropped.groupBy("q").agg(F.count(F.lit(1)).alias("dropped_members"), F.sum("next").alias("redeemed_next_quarter"))
     return agg.select(
-        "dropped_members", "redeemed_next_quarter",
-        F.when(F.col("dropped_members") > 0, F.col("redeemed_next_quarter") / F.col("dropped_members")).alias("share"),
+        F.floor(F.col("q") / 4).cast("int").alias("year"), (F.col("q") % 4 + 1).cast("int").alias("quarter"),
+        "dropped_members", F.col("redeemed_next_quarter").cast("long").alias("redeemed_next_quarter"),
+        (F.col("redeemed_next_quarter") / F.col("dropped_members")).alias("share"),
     )

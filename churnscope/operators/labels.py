@@ -90,9 +90,9 @@ def churn_by_group(labels: DataFrame, members: DataFrame, by: str) -> DataFrame:
     )
 
 
-def tenure_band_churn(labels: DataFrame, encodings: DataFrame) -> DataFrame:
+def tenure_band_churn(labels: DataFrame, encodings: DataFrame, as_of: str = StudyConfig.as_of) -> DataFrame:
     """Churn rates by whole years of tenure at the as-of date (NULL tenure is left out)."""
-    years = F.floor(F.col("tenure_months") / 12).cast("int")
+    years = F.floor(F.months_between(F.to_date(F.lit(as_of)), "enroll_date") / 12).cast("int")
     joined = labels.join(encodings.select("member_id", years.alias("tenure_years")), "member_id")
     return joined.where(F.col("tenure_years").isNotNull()).groupBy("tenure_years").agg(
         F.count(F.lit(1)).alias("members"),

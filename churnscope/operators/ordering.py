@@ -1,13 +1,14 @@
 """Ordered work without a single-task window: ranks, exact percentiles and running totals.
 
-A window ordered over a whole table, or over one huge group, runs in one task.  These operators
-count the groups first.  Groups of checked, bounded size are ranked or sorted inside one task.
-Larger ones are range-partitioned on (group, order), so Spark balances even a group holding a
-third of all rows across many tasks, and the sorted rows are written to the shared checkpoint
-folder so that every later step sees the same partition boundaries.  Each partition ("chunk")
-then needs only its row count and first row id; an exclusive running sum over the small chunk
-table gives every chunk its starting offset, and a row's position is that offset plus its place
-inside the chunk.
+A window ordered over a whole table, or over one huge group, runs in one task.  Ranks and running
+totals instead range-partition the rows on (group, order), so Spark balances even a group holding
+a third of all rows across many tasks, and write the sorted rows to the shared checkpoint folder
+so that every later step sees the same partition boundaries.  Each partition ("chunk") then needs
+only its row count and first row id; an exclusive running sum over the small chunk table gives
+every chunk its starting offset, and a row's position is that offset plus its place inside the
+chunk.  Their order should tell rows apart, as equal rows can't be split between partitions.
+
+Percentiles never sort the rows: see `exact_percentiles`.
 """
 
 from __future__ import annotations
@@ -22,14 +23,8 @@ from churnscope.session import checkpoint_dir
 _ROW = "_ord_row"
 _CHUNK = "_ord_chunk"
 
-# Largest group that may be sorted or windowed inside one task; larger groups take the
-# distributed path.  A million narrow rows is a few tens of megabytes.  Read at call time, so
-# a deployment may lower it (0 always takes the distributed path).
-MAX_IN_TASK_VALUES = 1_000_000
-
-
-def _limit(max_in_task: int | None) -> int:
-    return MAX_IN_TASK_VALUES if max_in_task is None else max_in_task
+# Accuracy of the sketch that brackets a percentile: it misses the rank by at most one row in so many.
+SKETCH_ACCURACY = 10_000
 
 
 def _buckets(df: DataFrame, buckets: int | None) -> int:
@@ -69,15 +64,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> D
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def _order_cols(order: Sequence) -> list:
-    return [F.col(o) if isinstance(o, str) else o for o in order]
-
-
-def _largest_group(df: DataFrame, by: list) -> int:
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    return sizes.agg(F.max("_n")).collect()[0][0] or 0
-
-
 def rank_within(
     df: DataFrame,
     by: Sequence[str],
@@ -85,24 +71,14 @@ def rank_within(
     rank_col: str = "rank",
     size_col: str | None = None,
     buckets: int | None = None,
-    max_in_task: int | None = None,
 ) -> DataFrame:
     """Add the 0-based position of each row within its group by the given order.
 
     Rows that tie on every order column get distinct consecutive positions in a fixed but
     unspecified order; add a unique key to `order` to make positions fully determined.
-    `size_col`, when given, also adds the group's row count.  Groups are counted first; when
-    none has more than `max_in_task` rows a window ranks each group inside one task, otherwise
-    the distributed chunk ranking is used.
+    `size_col`, when given, also adds the group's row count.
     """
     by = list(by)
-    max_in_task = _limit(max_in_task)
-    if max_in_task and _largest_group(df, by) <= max_in_task:
-        w = Window.partitionBy(*by).orderBy(*_order_cols(order))
-        out = df.withColumn(rank_col, (F.row_number().over(w) - 1).cast("long"))
-        if size_col:
-            out = out.withColumn(size_col, F.count(F.lit(1)).over(Window.partitionBy(*by)))
-        return out
     rows = _sorted_chunks(df, by, order, buckets).withColumn(_CHUNK, _chunk_id())
     chunks = rows.groupBy(*by, _CHUNK).agg(
         F.count(F.lit(1)).alias("_n"), F.min(_ROW).alias("_first")
@@ -117,97 +93,65 @@ def rank_within(
     return ranked.select(*df.columns, rank_col, *([size_col] if size_col else []))
 
 
-def _interpolate(lo: Column, hi: Column, pos: Column) -> Column:
-    return lo + (hi - lo) * (pos - F.floor(pos))
-
-
-def _percentiles_in_task(vals: DataFrame, by: list, probs: Sequence[float]) -> DataFrame:
-    """Sort each group's values inside one task; only for groups of checked, bounded size."""
-    agg = vals.groupBy(*by).agg(F.sort_array(F.collect_list("_v")).alias("_a")).where(F.size("_a") > 0)
-    n = F.size("_a").cast("long")
-    cols = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (n - 1)
-        lo = F.element_at("_a", (F.floor(pos) + 1).cast("int"))
-        hi = F.element_at("_a", (F.ceil(pos) + 1).cast("int"))
-        cols.append(_interpolate(lo, hi, pos).alias(f"p{i}"))
-    return agg.select(*by, n.alias("n"), *cols)
-
-
-def exact_percentiles(
-    df: DataFrame,
-    value: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    buckets: int | None = None,
-    max_in_task: int | None = None,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact percentiles by linear interpolation at position p × (n − 1), per group.
 
     Returns one row per group that has values, with `n` and one column `p<k>` per requested
     probability (k is its index in `probs`).  NULL and NaN values are skipped.
 
-    Group sizes are counted first.  When no group has more than `max_in_task` values, each
-    group is sorted inside one task; otherwise the distributed path ranks the values without
-    ever bringing a whole group together, and only the rows at the needed ranks meet.  Both
-    paths interpolate the same way, so they return identical numbers.
+    A mergeable sketch first brackets each percentile between two values.  Rows are then reduced,
+    before any shuffle, to counts of the distinct values inside the bracket and one count of all
+    smaller ones, so a value that most rows share is one row, and only about one value in a few
+    thousand is ever sorted.
     """
-    by = list(by)
-    vals = df.select(*[F.col(c) for c in by], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
+    by, probs = list(by), [float(p) for p in probs]
+    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    margin = 2 / SKETCH_ACCURACY
+    around = [min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)]
+    groups = vals.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.percentile_approx("_v", around, SKETCH_ACCURACY).alias("_around"),
+    )
+    # a group no larger than the sketch's accuracy is bracketed whole
+    whole = F.col("n") <= SKETCH_ACCURACY
+    parts = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.when(F.col("_v") >= F.when(whole, F.col("_min")).otherwise(F.col("_around")[2 * i]), F.col("_v")).alias("v"),
+            (F.col("_v") <= F.when(whole, F.col("_max")).otherwise(F.col("_around")[2 * i + 1])).alias("used"),
+        )
+        for i in range(len(probs))
+    ]
+    placed = _null_safe_join(vals, groups, by) if by else vals.join(F.broadcast(groups))  # one row
+    counts = (
+        placed.select(*by, "n", F.explode(F.array(*parts)).alias("e")).where("e.used")
+        .groupBy(*by, "n", F.col("e.i").alias("_i"), F.col("e.v").alias("_v")).agg(F.count(F.lit(1)).alias("_rows"))
     )
-    max_in_task = _limit(max_in_task)
-    if max_in_task:
-        sizes = vals.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-        largest = sizes.agg(F.max("_n")).collect()[0][0]
-        if largest is None or largest <= max_in_task:
-            return _percentiles_in_task(vals, by, probs)
-    ranked = rank_within(vals, by, ["_v"], rank_col="_rank", size_col="_size", buckets=buckets, max_in_task=0)
-    pos = [(i, float(p)) for i, p in enumerate(probs)]
-
-    def at_rank(position: Column) -> Column:
-        return (F.col("_rank") == F.floor(position)) | (F.col("_rank") == F.ceil(position))
-
-    # keep only the rows whose rank is the floor or ceiling of some wanted position (a handful
-    # per group), and only then pair them with the positions they serve
-    needed = None
-    for _, p in pos:
-        hit = at_rank(F.lit(p) * (F.col("_size") - 1))
-        needed = hit if needed is None else needed | hit
-    wanted = F.array(*[
-        F.struct(F.lit(i).alias("_p"), (F.lit(p) * (F.col("_size") - 1)).alias("_pos")) for i, p in pos
-    ])
-    hits = ranked.where(needed).withColumn("_w", F.explode(wanted)).select(
-        *by, "_size", "_v", "_rank", F.col("_w._p").alias("_p"), F.col("_w._pos").alias("_pos")
-    ).where(at_rank(F.col("_pos")))
-    agg = hits.groupBy(*by, "_size", "_p", "_pos").agg(
-        F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    upto = Window.partitionBy(*by, "_i").orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_end", F.sum("_rows").over(upto))
+
+    def at(i: int, rank: Column) -> Column:
+        here = (F.col("_i") == i) & (rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_rows"))
+        return F.max(F.when(here, F.col("_v")))
+
+    found = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("n") - 1)
+        found += [at(i, F.floor(pos)).alias(f"_lo{i}"), at(i, F.ceil(pos)).alias(f"_hi{i}")]
+    part = [F.lit(p) * (F.col("n") - 1) - F.floor(F.lit(p) * (F.col("n") - 1)) for p in probs]
+    return counts.groupBy(*by, "n").agg(*found).select(
+        *by, "n", *((F.col(f"_lo{i}") + (F.col(f"_hi{i}") - F.col(f"_lo{i}")) * part[i]).alias(f"p{i}") for i in range(len(probs)))
     )
-    agg = agg.withColumn("_q", _interpolate(F.col("_lo"), F.col("_hi"), F.col("_pos")))
-    wide = agg.groupBy(*by, F.col("_size").alias("n")).pivot("_p", [i for i, _ in pos]).agg(F.first("_q"))
-    for i, _ in pos:
-        wide = wide.withColumnRenamed(str(i), f"p{i}")
-    return wide
 
 
 def running_totals(
-    df: DataFrame, order: Sequence, sums: Sequence[str], buckets: int | None = None,
-    max_in_task: int | None = None,
+    df: DataFrame, order: Sequence, sums: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
     """Add inclusive running sums `cum_<col>` of `sums` along a global order.
 
-    Up to `max_in_task` rows (counted first) one window runs them in order inside one task.
-    Beyond that each chunk's own running sums come from a window over that chunk only, and a
+    Each chunk's own running sums come from a window over that chunk only, and a
     small exclusive running sum over chunk totals supplies the offsets.
     """
-    max_in_task = _limit(max_in_task)
-    if max_in_task and df.count() <= max_in_task:
-        w = Window.orderBy(*_order_cols(order))
-        upto = w.rowsBetween(Window.unboundedPreceding, 0)
-        return df.select(
-            *df.columns, *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sums],
-            F.row_number().over(w).cast("long").alias("_order_key"),
-        )
     rows = _sorted_chunks(df, [], order, buckets).withColumn(_CHUNK, _chunk_id())
     totals = rows.groupBy(_CHUNK).agg(*[F.sum(c).alias(f"_t_{c}") for c in sums])
     before = Window.orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)

@@ -209,7 +209,10 @@ def consistency_histogram(seg: DataFrame, name: str = "Champions", bins: int = 1
         (F.col("lo") + (F.col("bin") + 1) * F.col("w")).alias("upper"),
     )
     lo, w = rng.select("lo").scalar(), rng.select("w").scalar()
-    idx = F.least(F.floor((c - lo) / w), F.lit(bins - 1)).cast("int")
+    near = F.floor((c - lo) / w)
+    # the quotient may round across an edge, so the bin's own edges decide
+    near = F.when(c < lo + near * w, near - 1).when(c >= lo + (near + 1) * w, near + 1).otherwise(near)
+    idx = F.greatest(F.lit(0), F.least(near, F.lit(bins - 1))).cast("int")
     counts = rows.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("members"))
     return spine.join(counts, "bin", "left").select(
         "bin", "lower", "upper", F.coalesce(F.col("members"), F.lit(0)).cast("long").alias("members")
@@ -284,10 +287,6 @@ def priority_members(seg: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def member_lookup(seg: DataFrame, member_id: int) -> DataFrame:
-    return seg.where(F.col("member_id") == F.lit(member_id)).limit(1)
-
-
 def missing_report(df: DataFrame) -> DataFrame:
     """Columns holding NULLs (NaN counts as NULL) with their NULL counts, in one pass."""
     checks = []

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from churnscope.config import RISK_BUCKETS, VALUE_TIERS, StudyConfig
 from churnscope.operators.ordering import exact_percentiles
-from churnscope.operators.sizing import broadcast_if_small
 
 
 def heuristic_churn_score(features: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def attach_playbook(seg: DataFrame, playbook: DataFrame) -> DataFrame:
     The playbook has one row per segment; its size is checked before it is broadcast.
     """
     book = playbook.select("segment", "audience", "timing", "action", "rationale", "metric")
-    return seg.join(broadcast_if_small(book), "segment", "left")
+    return seg.join(book, "segment", "left")
 
 
 def campaign_audiences(seg: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:

@@ -75,6 +75,6 @@ def lapse_month_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return features.lapse_month_distribution(Study(spark, folder).valid)
 
 
-def redemption_after_drop(spark: SparkSession, folder: str, year: int = 2017) -> DataFrame:
-    """Share of members with a quarter-on-quarter flight drop who redeemed points the next quarter."""
-    return features.redemption_after_drop(Study(spark, folder).valid, year)
+def redemption_after_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of members with a quarter-on-quarter flight drop who redeemed points the next quarter, per quarter."""
+    return features.redemption_after_drop(Study(spark, folder).valid)

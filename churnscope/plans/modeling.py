@@ -64,10 +64,10 @@ def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.label_balance(labelled(Study(spark, folder)), len(StudyConfig().features))
 
 
-def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The seeded, class-stratified 80/20 train and test split of the model matrix."""
-    cfg = StudyConfig()
-    return evaluation.stratified_split(labelled(Study(spark, folder)), cfg.test_share, cfg.seed)
+def stratified_split(spark: SparkSession, folder: str, test_share: float = StudyConfig.test_share,
+                     seed: int = StudyConfig.seed) -> DataFrame:
+    """The seeded, class-stratified train and test split of the model matrix, 80/20 by default."""
+    return evaluation.stratified_split(labelled(Study(spark, folder)), test_share, seed)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +126,8 @@ def churn_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_scores(f: Fitted) -> DataFrame:
     """Every feature member's forest score, with its split part and label."""
-    scores = f.churn_model.score_base(f.study.base)
+    # stored, as each metric reads the scores again
+    scores = f.churn_model.score_base(f.study.base).checkpoint()
     parts = f.split.select("member_id", "part", "label")
     return scores.join(parts, "member_id", "left").select("member_id", "part", "label", "churn_prob")
 
@@ -161,7 +162,7 @@ def model_save_reload(spark: SparkSession, folder: str, location: str | None = N
     before = f.churn_model.score_base(f.study.base).withColumnRenamed("churn_prob", "churn_prob_before")
     f.churn_model.save(location)
     loaded = model.ChurnModel.load(location)
-    after = loaded.score_base(f.study.base).withColumnRenamed("churn_prob", "churn_prob_after")
+    after = loaded.score_base(Study(spark, folder).base).withColumnRenamed("churn_prob", "churn_prob_after")
     return before.join(after, "member_id", "full")
 
 
@@ -196,9 +197,11 @@ def churn_training_run(spark: SparkSession, folder: str) -> DataFrame:
     return training_run(spark, folder)
 
 
-def churn_scoring_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and save a model once, then score a fresh run from the saved model alone."""
+def churn_scoring_run(spark: SparkSession, folder: str, model_location: str | None = None, out: str | None = None) -> DataFrame:
+    """Score every member with the churn model saved at `model_location`, without fitting, and write
+    the segment table.  Without a location a model is fitted and saved first."""
     base = work_path(spark, "scoring")
-    f = fit(spark, folder)
-    f.churn_model.save(f"{base}/model")
-    return scoring_run(spark, folder, f"{base}/model", f"{base}/segments")
+    if model_location is None:
+        model_location = f"{base}/model"
+        fit(spark, folder).churn_model.save(model_location)
+    return scoring_run(spark, folder, model_location, out or f"{base}/segments")

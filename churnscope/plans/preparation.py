@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from churnscope import schemas
 from churnscope.operators import approx, cleaning, profiling, reports
-from churnscope.operators.sizing import broadcast_if_small
 from churnscope.plans.study import Study
 from churnscope.session import work_path
 from churnscope.sources import ingest, sinks
@@ -35,22 +34,22 @@ def activity_ingest(spark: SparkSession, folder: str, out: str | None = None) ->
     out = out or work_path(spark, "activity")
     sinks.write_table(split.quarantine, f"{out}/quarantine")
     sinks.write_table(split.valid, f"{out}/valid", partition_by=["year"])
-    written = sinks.read_table(spark, f"{out}/valid")
+    written = sinks.read_table(spark, f"{out}/valid", schemas.ACTIVITY)
     return written.select(*[f.name for f in schemas.ACTIVITY.fields])
 
 
 def attach_calendar(valid: DataFrame, calendar: DataFrame) -> DataFrame:
     """Calendar attributes of each activity row's month-start date.
 
-    The calendar holds one row per date over a fixed span; once its size is checked it is
-    broadcast, so the activity rows are never shuffled.
+    The calendar holds one row per date over a fixed span, small enough for Spark to broadcast it
+    by its file size, so the activity rows are not shuffled.
     """
     rows = valid.select(
         "member_id", "year", "month", "flights",
         F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("activity_date"),
     )
     cal = calendar.select(F.col("date").alias("activity_date"), "start_of_quarter", "start_of_year")
-    return rows.join(broadcast_if_small(cal), "activity_date", "left").select(
+    return rows.join(cal, "activity_date", "left").select(
         "member_id", "year", "month", "flights", "activity_date", "start_of_quarter", "start_of_year"
     )
 
@@ -102,8 +101,7 @@ def category_dummies(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot flags of gender and marital status over feature members that are clean members."""
     study = Study(spark, folder)
     pop = study.members.join(study.features.select("member_id"), "member_id", "left_semi")
-    cats = cleaning.fit_categories(pop)
-    return cleaning.one_hot_long(pop, cats)
+    return cleaning.one_hot_long(pop.select("member_id", "gender", "marital_status").checkpoint())
 
 
 def member_timeline(spark: SparkSession, folder: str) -> DataFrame:

@@ -432,26 +432,27 @@ SELECT CAST(floor(idx / 12) AS INTEGER) AS year, CAST(idx % 12 + 1 AS INTEGER) A
        count(*) / sum(count(*)) OVER () AS share
 FROM last_flight GROUP BY idx"""
 REDEMPTION_AFTER_DROP = """
-, dropped AS (
-  SELECT member_id FROM valid_activity WHERE year = 2017 GROUP BY member_id
-  HAVING coalesce(sum(flights) FILTER (WHERE month IN (7, 8, 9)), 0) > 0
-     AND 2 * coalesce(sum(flights) FILTER (WHERE month IN (10, 11, 12)), 0)
-         < coalesce(sum(flights) FILTER (WHERE month IN (7, 8, 9)), 0)),
-redeemed AS (
-  SELECT DISTINCT member_id FROM valid_activity WHERE year = 2018 AND month BETWEEN 1 AND 3 AND points_redeemed > 0)
-SELECT count(*) AS dropped_members, count(r.member_id) AS redeemed_next_quarter,
-       CASE WHEN count(*) > 0 THEN count(r.member_id) / count(*) END AS share
-FROM dropped d LEFT JOIN redeemed r ON d.member_id = r.member_id"""
+, quarters AS (
+  SELECT member_id, year * 4 + (month - 1) // 3 AS q, coalesce(sum(flights), 0) AS flights,
+         coalesce(bool_or(points_redeemed > 0), false) AS redeemed
+  FROM valid_activity GROUP BY ALL),
+dropped AS (
+  SELECT a.member_id, a.q + 1 AS q FROM quarters a LEFT JOIN quarters b ON a.member_id = b.member_id AND b.q = a.q + 1
+  WHERE a.flights > 0 AND 2 * coalesce(b.flights, 0) < a.flights AND a.q BETWEEN 2017 * 4 AND 2018 * 4 + 1)
+SELECT CAST(d.q // 4 AS INTEGER) AS year, CAST(d.q % 4 + 1 AS INTEGER) AS quarter, count(*) AS dropped_members,
+       count(*) FILTER (WHERE n.redeemed) AS redeemed_next_quarter,
+       count(*) FILTER (WHERE n.redeemed) / count(*) AS share
+FROM dropped d LEFT JOIN quarters n ON n.member_id = d.member_id AND n.q = d.q + 1 GROUP BY d.q"""
 PROVINCE_CHURN_RATES = """
 SELECT m.province, count(*) AS members, avg(l.churn_formal) AS formal_rate, avg(l.churn_behavioral) AS behavioral_rate,
        avg(m.clv) AS avg_clv
 FROM churn_labels l JOIN clean_members m ON l.member_id = m.member_id
 WHERE m.province IS NOT NULL GROUP BY m.province"""
 TENURE_BAND_CHURN = """
-SELECT CAST(floor(e.tenure_months / 12) AS INTEGER) AS tenure_years, count(*) AS members,
+SELECT CAST(datesub('month', e.enroll_date, DATE '2018-12-01') // 12 AS INTEGER) AS tenure_years, count(*) AS members,
        avg(l.churn_formal) AS formal_rate, avg(l.churn_behavioral) AS behavioral_rate
 FROM churn_labels l JOIN member_encodings e ON l.member_id = e.member_id
-WHERE e.tenure_months IS NOT NULL GROUP BY 1"""
+WHERE e.enroll_date IS NOT NULL GROUP BY 1"""
 POINTS_BALANCE_BY_CARD = """
 SELECT loyalty_card, count(*) AS members, sum(points_accumulated) AS points_earned,
        sum(points_redeemed) AS points_redeemed, sum(points_accumulated - points_redeemed) AS points_balance,

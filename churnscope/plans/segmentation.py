@@ -66,9 +66,15 @@ def segment_table_load_or_build(spark: SparkSession, folder: str, location: str
     return load_or_build_segments(spark, folder, location)
 
 
-def _seg(spark: SparkSession, folder: str) -> DataFrame:
-    """The heuristic-scored segment table, the input of the report jobs."""
-    return Study(spark, folder).heuristic_segments
+def _seg(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+    """The segment table that the report jobs read: the newest one saved at `saved`, if that is
+    given, else one built from the raw tables and scored by the heuristic."""
+    if saved is None:
+        return Study(spark, folder).heuristic_segments
+    table = sinks.read_table(spark, saved, T._parse_datatype_string(SEGMENT_SCHEMA))
+    if table is None:
+        raise FileNotFoundError(f"no complete segment table under {saved}")
+    return table.select(*SEGMENT_TABLE_COLUMNS)
 
 
 def value_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,9 +83,9 @@ def value_tiers(spark: SparkSession, folder: str) -> DataFrame:
     return segments.value_tiers(pop).select("member_id", "clv", "value_tier")
 
 
-def member_segments(spark: SparkSession, folder: str) -> DataFrame:
+def member_segments(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Churn probability, value tier, engagement flag, risk bucket and segment of every feature member."""
-    seg = _seg(spark, folder)
+    seg = _seg(spark, folder, saved)
     return seg.select(
         "member_id", "churn_prob", "value_tier", segments.engaged(StudyConfig()).alias("engaged"),
         "risk_bucket", "segment",
@@ -94,79 +100,79 @@ def playbook_attach(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("member_id", "segment", "audience", "timing", "action", "rationale", "metric")
 
 
-def quadrant_segments(spark: SparkSession, folder: str) -> DataFrame:
+def quadrant_segments(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """The four-quadrant scheme (value crossed with risk) for every segment-table member."""
-    return segments.quadrant_segments(_seg(spark, folder))
+    return segments.quadrant_segments(_seg(spark, folder, saved))
 
 
-def quadrant_actions(spark: SparkSession, folder: str) -> DataFrame:
+def quadrant_actions(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """The recommended action of each member's quadrant."""
-    return segments.quadrant_actions(segments.quadrant_segments(_seg(spark, folder)))
+    return segments.quadrant_actions(segments.quadrant_segments(_seg(spark, folder, saved)))
 
 
-def priority_members_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def priority_members_top10(spark: SparkSession, folder: str, k: int = 10, saved: str | None = None) -> DataFrame:
     """The k high-value, at-risk members with the highest churn probability."""
-    return reports.priority_members(_seg(spark, folder), k)
+    return reports.priority_members(_seg(spark, folder, saved), k)
 
 
-def campaign_audiences(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_audiences(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """One row per member and retention campaign whose rule the member meets."""
-    return segments.campaign_audiences(_seg(spark, folder))
+    return segments.campaign_audiences(_seg(spark, folder, saved))
 
 
-def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def overview_kpis(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Headline figures: members, behavioural churners, high-risk members, mean CLV, at-risk VIPs."""
-    return reports.overview_kpis(_seg(spark, folder))
+    return reports.overview_kpis(_seg(spark, folder, saved))
 
 
-def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+def segment_counts(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Members per segment, largest first."""
-    return reports.segment_counts(_seg(spark, folder))
+    return reports.segment_counts(_seg(spark, folder, saved))
 
 
-def segment_avg_clv(spark: SparkSession, folder: str) -> DataFrame:
+def segment_avg_clv(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Mean CLV per segment, smallest first."""
-    return reports.segment_avg_clv(_seg(spark, folder))
+    return reports.segment_avg_clv(_seg(spark, folder, saved))
 
 
-def segment_means_ordered(spark: SparkSession, folder: str) -> DataFrame:
+def segment_means_ordered(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Mean CLV and churn probability of the five segments in display order, empty ones included."""
-    return reports.segment_means_ordered(_seg(spark, folder))
+    return reports.segment_means_ordered(_seg(spark, folder, saved))
 
 
-def segment_profile(spark: SparkSession, folder: str) -> DataFrame:
+def segment_profile(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Size, mean CLV, flights, redemption rate, churn probability and upper-card share per segment."""
-    return reports.segment_profile(_seg(spark, folder))
+    return reports.segment_profile(_seg(spark, folder, saved))
 
 
-def churn_density_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+def churn_density_by_segment(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Gaussian kernel density of churn probability on a 1,000-point grid per segment."""
-    return reports.churn_density(_seg(spark, folder))
+    return reports.churn_density(_seg(spark, folder, saved))
 
 
-def province_risk_top10(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def province_risk_top10(spark: SparkSession, folder: str, k: int = 10, saved: str | None = None) -> DataFrame:
     """The k provinces with the largest share of high-risk members."""
-    return reports.province_risk(_seg(spark, folder), k)
+    return reports.province_risk(_seg(spark, folder, saved), k)
 
 
-def province_risk_formatted(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+def province_risk_formatted(spark: SparkSession, folder: str, k: int = 10, saved: str | None = None) -> DataFrame:
     """The province risk report as display text."""
-    return reports.province_risk_formatted(reports.province_risk(_seg(spark, folder), k))
+    return reports.province_risk_formatted(reports.province_risk(_seg(spark, folder, saved), k))
 
 
-def card_options(spark: SparkSession, folder: str) -> DataFrame:
+def card_options(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Distinct loyalty card names of the segment table, for filter lists."""
-    return reports.card_options(_seg(spark, folder))
+    return reports.card_options(_seg(spark, folder, saved))
 
 
-def at_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, CLV at risk and mean churn probability of the default at-risk selection."""
-    return reports.at_risk_summary(reports.at_risk_filter(_seg(spark, folder)))
+def at_risk_summary(spark: SparkSession, folder: str, saved: str | None = None, **chosen) -> DataFrame:
+    """Count, CLV at risk and mean churn probability of the at-risk selection (`chosen`: as in at_risk_export)."""
+    return reports.at_risk_summary(reports.at_risk_filter(_seg(spark, folder, saved), **chosen))
 
 
-def at_risk_list(spark: SparkSession, folder: str) -> DataFrame:
-    """The default at-risk selection ranked by churn probability for display."""
-    return reports.at_risk_list(reports.at_risk_filter(_seg(spark, folder)))
+def at_risk_list(spark: SparkSession, folder: str, saved: str | None = None, **chosen) -> DataFrame:
+    """The at-risk selection ranked by churn probability for display (`chosen`: as in at_risk_export)."""
+    return reports.at_risk_list(reports.at_risk_filter(_seg(spark, folder, saved), **chosen))
 
 
 AT_RISK_SCHEMA = ("member_id bigint, segment string, churn_prob double, clv double, total_flights bigint, "
@@ -180,49 +186,49 @@ def export_at_risk(filtered: DataFrame, location: str) -> DataFrame:
     return sinks.read_table(filtered.sparkSession, location, T._parse_datatype_string(AT_RISK_SCHEMA), fmt="csv")
 
 
-def at_risk_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Export the default at-risk list."""
-    return export_at_risk(reports.at_risk_filter(_seg(spark, folder)), out or work_path(spark, "at_risk"))
+def at_risk_export(spark: SparkSession, folder: str, out: str | None = None, saved: str | None = None, **chosen) -> DataFrame:
+    """Export the at-risk list; `chosen` holds segments, min_prob and cards where they differ from the default filter."""
+    return export_at_risk(reports.at_risk_filter(_seg(spark, folder, saved), **chosen), out or work_path(spark, "at_risk"))
 
 
-def segment_kpis(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
+def segment_kpis(spark: SparkSession, folder: str, name: str = "Champions", saved: str | None = None) -> DataFrame:
     """Size, mean CLV, churn probability and flights of one segment."""
-    return reports.segment_kpis(_seg(spark, folder), name)
+    return reports.segment_kpis(_seg(spark, folder, saved), name)
 
 
-def consistency_histogram(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
-    """Thirteen equal-width bins of flight consistency over one segment's own range."""
-    return reports.consistency_histogram(_seg(spark, folder), name)
+def consistency_histogram(spark: SparkSession, folder: str, name: str = "Champions", saved: str | None = None, bins: int = 13) -> DataFrame:
+    """Equal-width bins (thirteen by default) of flight consistency over one segment's own range."""
+    return reports.consistency_histogram(_seg(spark, folder, saved), name, bins)
 
 
-def card_breakdown(spark: SparkSession, folder: str, name: str = "Champions") -> DataFrame:
+def card_breakdown(spark: SparkSession, folder: str, name: str = "Champions", saved: str | None = None) -> DataFrame:
     """Members per loyalty card within one segment, largest first."""
-    return reports.card_breakdown(_seg(spark, folder), name)
+    return reports.card_breakdown(_seg(spark, folder, saved), name)
 
 
-def card_churn_rates(spark: SparkSession, folder: str) -> DataFrame:
+def card_churn_rates(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Members, behavioural churn rate, mean churn probability and mean CLV per card."""
-    return reports.card_churn_rates(_seg(spark, folder))
+    return reports.card_churn_rates(_seg(spark, folder, saved))
 
 
-def sample_member_per_segment(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def sample_member_per_segment(spark: SparkSession, folder: str, seed: int = 42, saved: str | None = None) -> DataFrame:
     """One repeatable random member per segment for a seed."""
-    return reports.sample_member(_seg(spark, folder), seed)
+    return reports.sample_member(_seg(spark, folder, saved), seed)
 
 
-def segment_by_province(spark: SparkSession, folder: str) -> DataFrame:
+def segment_by_province(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Members per province and segment with the segment's share of the province."""
-    return reports.segment_by_province(_seg(spark, folder))
+    return reports.segment_by_province(_seg(spark, folder, saved))
 
 
-def value_risk_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+def value_risk_crosstab(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Members, total CLV and mean churn probability by value tier and risk bucket."""
-    return reports.value_risk_crosstab(_seg(spark, folder))
+    return reports.value_risk_crosstab(_seg(spark, folder, saved))
 
 
-def segment_members(spark: SparkSession, folder: str, name: str = "At-Risk VIPs") -> DataFrame:
+def segment_members(spark: SparkSession, folder: str, name: str = "At-Risk VIPs", saved: str | None = None) -> DataFrame:
     """The segment-table rows of one segment."""
-    return reports.segment_members(_seg(spark, folder), name)
+    return reports.segment_members(_seg(spark, folder, saved), name)
 
 
 def member_profile(seg: DataFrame, playbook: DataFrame, member_id) -> DataFrame:
@@ -232,14 +238,14 @@ def member_profile(seg: DataFrame, playbook: DataFrame, member_id) -> DataFrame:
     return out.select(*SEGMENT_TABLE_COLUMNS, "audience", "timing", "action", "rationale", "metric")
 
 
-def member_profile_lookup(spark: SparkSession, folder: str, member_id: int | None = None) -> DataFrame:
+def member_profile_lookup(spark: SparkSession, folder: str, member_id: int | None = None, saved: str | None = None) -> DataFrame:
     """Profile of one member; by default the member with the smallest id in the segment table."""
     study = Study(spark, folder)
-    seg = study.heuristic_segments
+    seg = _seg(spark, folder, saved)
     key = F.lit(member_id) if member_id is not None else seg.select(F.min("member_id")).scalar()
     return member_profile(seg, study.tables.playbook(), key)
 
 
-def points_balance_by_card(spark: SparkSession, folder: str) -> DataFrame:
+def points_balance_by_card(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Points earned, redeemed and left outstanding per loyalty card."""
-    return reports.points_balance_by_card(_seg(spark, folder))
+    return reports.points_balance_by_card(_seg(spark, folder, saved))

@@ -68,7 +68,10 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.features_from_rollup(self.rollup, self.cfg)
+        """Member features.  Without a given rollup only the observation year's rows are read."""
+        if self._given_rollup is not None:
+            return features.features_from_rollup(self.rollup, self.cfg)
+        return features.member_activity_features(self.valid, self.cfg)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -106,9 +109,10 @@ class Study:
     @cached_property
     def clv_population(self) -> DataFrame:
         """member_id and clv of every feature member (NULL clv for ids absent from the members);
-        all that value tiers need, without the salary repair or the base table."""
+        all that value tiers need, without the salary repair or the base table.  It is checkpointed,
+        as the tiers read it once for their edges and once for the members."""
         ids = self.features.select("member_id")
-        return ids.join(self.members.select("member_id", "clv"), "member_id", "left")
+        return ids.join(self.members.select("member_id", "clv"), "member_id", "left").checkpoint()
 
     @cached_property
     def base(self) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -52,29 +51,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/churnscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, through the Hadoop file system so any store works."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jpath))
-
-
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    fs = s.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.rename(s, jvm.org.apache.hadoop.fs.Path(dst)))
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this library wrote itself in the same run (never a caller's path)."""
     jvm = spark.sparkContext._jvm
@@ -82,7 +58,3 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def env_cores(default: int = 8) -> int:
-    return int(os.environ.get("BENCH_CPUS", default))

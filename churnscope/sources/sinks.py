@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from churnscope.session import path_exists
+from churnscope.session import delete_path
 
-# CSV with a header, UTF-8, and text kept byte for byte (Spark trims spaces by default).
+# CSV with a header, UTF-8, text kept byte for byte (Spark trims spaces by default) and quotes
+# inside text doubled, as other CSV readers expect.
 CSV_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -67,6 +69,24 @@ def write_table(df: DataFrame, location: str, partition_by=(), fmt: str = "parqu
     return path
 
 
+# Snapshots of a table that stay readable after newer ones; older ones of the same run are removed.
+KEPT_SNAPSHOTS = 3
+_snapshots: dict[str, list[str]] = {}
+
+
+def write_snapshot(df: DataFrame, location: str) -> str:
+    """Write the next version of a table that is rewritten again and again.
+
+    Of the versions written by this process, all but the newest KEPT_SNAPSHOTS are then removed;
+    versions of other runs stay.
+    """
+    mine = _snapshots.setdefault(location, [])
+    mine.append(write_table(df, location))
+    while len(mine) > KEPT_SNAPSHOTS:
+        delete_path(df.sparkSession, mine.pop(0))
+    return mine[-1]
+
+
 def read_table(spark: SparkSession, location: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of a table, or None when there is none."""
     path = latest_version(spark, location)
@@ -85,10 +105,6 @@ def write_csv(df: DataFrame, location: str) -> str:
     return write_table(df, location, fmt="csv")
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
-
-
 def mark_committed(spark: SparkSession, version_path: str) -> None:
     """Write the `_SUCCESS` marker of a version assembled from several writes."""
     p, fs = _fs(spark, version_path.rstrip("/") + "/_SUCCESS")

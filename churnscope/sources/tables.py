@@ -24,7 +24,8 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns by name, cast to the declared types, in declared order.
 
     Columns match by name whether the file uses the column names or the export's headers;
-    extra columns are ignored and missing ones come back as NULL.
+    extra columns are ignored and missing ones come back as NULL, as do values that are not of
+    their column's type and numbers that are not a number.
     """
     present = {normalise(c): c for c in df.columns}
     cols = []
@@ -33,13 +34,16 @@ def bind(df: DataFrame, schema: T.StructType) -> DataFrame:
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{src}`").cast(field.dataType).alias(field.name))
+            value = F.col(f"`{src}`").try_cast(field.dataType)
+            if isinstance(field.dataType, T.DoubleType):
+                value = F.when(~F.isnan(value), value)
+            cols.append(value.alias(field.name))
     return df.select(*cols)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
-        raw = (spark.read.option("header", True).option("encoding", "UTF-8")
+        raw = (spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"')
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path))
     else:

@@ -96,7 +96,7 @@ def member_rollup_stream(stream: DataFrame, cfg: StudyConfig = StudyConfig()) ->
 def maintain_member_features(spark: SparkSession, out: str, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Keep `out`/member_features current from the valid stream; return the newest snapshot."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(features.features_from_rollup(batch, cfg), f"{out}/member_features")
+        sinks.write_snapshot(features.features_from_rollup(batch, cfg), f"{out}/member_features")
 
     _snapshots(member_rollup_stream(valid_stream(spark, out), cfg), "member_features", out, write)
     return sinks.read_table(spark, f"{out}/member_features")
@@ -121,7 +121,7 @@ def maintain_monthly_totals(spark: SparkSession, out: str) -> DataFrame:
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_table(batch, f"{out}/monthly_sums")
+        sinks.write_snapshot(batch, f"{out}/monthly_sums")
 
     _snapshots(sums, "monthly_sums", out, write)
     flying = (stream.where(F.col("flights") > 0).select("year", "month", "member_id")
@@ -144,7 +144,7 @@ def maintain_churn_labels(spark: SparkSession, out: str, members: DataFrame, cfg
     a member from churned to active."""
     def write(batch: DataFrame, batch_id: int) -> None:
         flights = batch.select("member_id", "label_flights")
-        sinks.write_table(labels.churn_labels_from(members, flights), f"{out}/churn_labels")
+        sinks.write_snapshot(labels.churn_labels_from(members, flights), f"{out}/churn_labels")
 
     window_rows = valid_stream(spark, out).where(features.label_window(cfg))
     agg = window_rows.groupBy("member_id").agg(
@@ -165,7 +165,7 @@ def refresh_segment_table(spark: SparkSession, out: str, folder: str, cfg: Study
     def write(batch: DataFrame, batch_id: int) -> None:
         study = members_side.with_rollup(batch)
         seg = study.segment_table().select(*SEGMENT_TABLE_COLUMNS)
-        sinks.write_table(seg.sortWithinPartitions("member_id"), f"{out}/segments")
+        sinks.write_snapshot(seg.sortWithinPartitions("member_id"), f"{out}/segments")
 
     _snapshots(member_rollup_stream(valid_stream(spark, out), cfg), "segments", out, write)
     return sinks.read_table(spark, f"{out}/segments")

@@ -58,6 +58,26 @@ def test_same_seed_same_scores(planted, cfg):
     assert sorted(map(tuple, one)) == sorted(map(tuple, two))
 
 
+def test_scores_do_not_depend_on_cluster_settings(spark, planted, cfg):
+    before, scores = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in ("8", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            scored = model.score(model.fit_forest(planted, cfg, FEATURES), planted).select("member_id", "churn_prob")
+            scores.append(sorted(map(tuple, scored.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert scores[0] == scores[1]
+
+
+def test_cross_validation_scores_every_fold_once(planted, cfg):
+    rows = model.cross_validated_auc(planted, cfg, FEATURES).orderBy("fold").collect()
+    assert [r["fold"] for r in rows] == [1, 2, 3, 4, 5] and sum(r["fold_rows"] for r in rows) == 600
+    aucs = np.array([r["fold_auc"] for r in rows])
+    assert aucs.min() > 0.9
+    assert np.isclose(rows[0]["mean_auc"], aucs.mean()) and np.isclose(rows[0]["std_auc"], aucs.std())
+
+
 def test_fill_medians_use_zero_for_empty_inputs(spark):
     df = spark.createDataFrame([(1, None, 1.0), (2, None, 3.0), (3, None, 4.0), (4, None, 10.0)], "member_id bigint, x double, y double")
     assert model.fit_medians(df, ("x", "y")) == {"x": 0.0, "y": 3.5}

@@ -1,10 +1,12 @@
 """Small tables that pin the study's rules at their edges."""
 
 import math
+from datetime import date
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from churnscope.operators import cleaning, features, reports, segments
+from churnscope.operators import cleaning, features, labels, reports, segments
 from churnscope.functions import round_half_even
 
 
@@ -43,10 +45,44 @@ def test_coinciding_edges_take_the_lowest_tier(spark):
 
 
 def test_categories_sort_by_code_point_and_drop_the_first(spark):
-    df = spark.createDataFrame([("Male", "single"), ("Female", "Single"), ("Male ", None), (None, "Married")],
-                               "gender string, marital_status string")
-    cats = cleaning.fit_categories(df)
-    assert cats == {"gender": ["Male", "Male "], "marital_status": ["Single", "single"]}
+    df = spark.createDataFrame([(1, "Male", "single"), (2, "Female", "Single"), (3, "Male ", None), (4, None, "Married")],
+                               "member_id long, gender string, marital_status string")
+    got = {(r["member_id"], r["feature"], r["category"]): r["flag"] for r in cleaning.one_hot_long(df).collect()}
+    kept = {("gender", "Male"), ("gender", "Male "), ("marital_status", "Single"), ("marital_status", "single")}
+    assert {(f, c) for _, f, c in got} == kept and len(got) == 16
+    assert {k for k, flag in got.items() if flag} == {(1, "gender", "Male"), (3, "gender", "Male "), (1, "marital_status", "single"), (2, "marital_status", "Single")}
+    wanted = [("gender", "Male", "a"), ("gender", "Female", "b"), ("marital_status", "Other", "c")]
+    assert cleaning.fit_categories(df, wanted) == {"gender": ["Male"], "marital_status": []}
+
+
+def test_a_column_may_have_any_number_of_categories(spark):
+    df = spark.range(1500).select(F.col("id").alias("member_id"), F.format_string("c%04d", "id").alias("gender"), F.lit("x").alias("marital_status"))
+    assert cleaning.one_hot_long(df.where("member_id % 300 = 0 OR member_id < 3")).count() == 7 * 6
+    assert cleaning.fit_categories(df, [("gender", "c0700", "n")]) == {"gender": ["c0700"]}
+
+
+def test_histogram_values_on_an_edge_follow_the_reported_edges(spark):
+    values = [i / 12 for i in range(1, 15)]
+    seg = spark.createDataFrame([("Champions", v) for v in values], "segment string, flight_consistency double")
+    rows = reports.consistency_histogram(seg).orderBy("bin").collect()
+    assert [r["members"] for r in rows] == np.histogram(values, 13)[0].tolist()
+    assert [r["members"] for r in rows[:-1]] == [sum(r["lower"] <= v < r["upper"] for v in values) for r in rows[:-1]]
+
+
+def test_tenure_years_are_calendar_years(spark):
+    rows = [(1, date(2017, 12, 1)), (2, date(2018, 1, 1)), (3, date(2012, 12, 1)), (4, None)]
+    enc = spark.createDataFrame(rows, "member_id long, enroll_date date")
+    lab = spark.createDataFrame([(i, i % 2, 0) for i in range(1, 5)], "member_id long, churn_formal int, churn_behavioral int")
+    got = {r["tenure_years"]: (r["members"], r["formal_rate"]) for r in labels.tenure_band_churn(lab, enc).collect()}
+    assert got == {1: (1, 1.0), 0: (1, 0.0), 6: (1, 1.0)}
+
+
+def test_redemption_after_each_quarterly_drop(spark):
+    # (member, year, month, flights, points redeemed)
+    rows = [(1, 2017, 1, 5, 0.0), (1, 2017, 4, 1, 0.0), (1, 2017, 8, 1, 9.0), (2, 2017, 2, 5, 0.0), (3, 2017, 3, 5, 0.0), (3, 2017, 5, 3, 7.0), (3, 2018, 12, 1, 1.0)]
+    valid = spark.createDataFrame(rows, "member_id long, year int, month int, flights long, points_redeemed double")
+    got = {(r["year"], r["quarter"]): (r["dropped_members"], r["redeemed_next_quarter"]) for r in features.redemption_after_drop(valid).collect()}
+    assert got == {(2017, 2): (2, 1), (2017, 3): (1, 0), (2017, 4): (1, 0)}
 
 
 def test_half_even_rounding_on_the_scaled_value(spark):

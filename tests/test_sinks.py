@@ -1,5 +1,6 @@
 """Versioned table writes and the CSV round trip."""
 
+import csv
 import os
 
 
@@ -27,6 +28,41 @@ def test_csv_keeps_text_as_stored(spark, tmp_path):
     assert got[0] == (1, "Nova ", "Québrun") and got[1] == (2, " star", 'a, "b"') and got[2][1] is None
 
 
+def test_csv_quotes_are_doubled_for_other_readers(spark, tmp_path):
+    loc = str(tmp_path / "quotes")
+    path = sinks.write_csv(spark.createDataFrame([(1, 'say "yes", then')], "id bigint, said string").coalesce(1), loc)
+    part = next(f for f in os.listdir(path) if f.endswith(".csv"))
+    with open(os.path.join(path, part), newline="", encoding="utf-8") as f:
+        assert list(csv.reader(f)) == [["id", "said"], ["1", 'say "yes", then']]
+
+
+def test_old_snapshots_of_the_run_go_and_the_newest_stay(spark, tmp_path):
+    loc = str(tmp_path / "snapshots")
+    first = sinks.write_table(spark.range(1), loc)  # written as a table of its own, so it stays
+    for n in range(2, 8):
+        sinks.write_snapshot(spark.range(n), loc)
+        assert sinks.read_table(spark, loc).count() == n
+    left = sinks.committed_versions(spark, loc)
+    assert len(left) == 1 + sinks.KEPT_SNAPSHOTS and left[0].endswith(first.rsplit("/", 1)[-1])
+
+
+def test_reports_read_a_saved_table_and_no_raw_activity(spark, sf0001, tmp_path):
+    from churnscope.plans import segmentation
+    loc = str(tmp_path / "saved")
+    segmentation.load_or_build_segments(spark, sf0001, loc)
+    fresh = segmentation.segment_counts(spark, sf0001)
+    saved = segmentation.segment_counts(spark, "/nowhere", saved=loc)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, fresh.collect()))
+    every = segmentation.at_risk_list(spark, "/nowhere", saved=loc, segments=("Champions",), min_prob=0.0)
+    assert {r["segment"] for r in every.collect()} == {"Champions"}
+
+
+def test_ingest_without_a_valid_row(spark, tmp_path):
+    from churnscope.plans import preparation
+    spark.createDataFrame([(1, 2017, 13)], "member_id bigint, year int, month int").write.parquet(str(tmp_path / "flight_activity.parquet"))
+    assert preparation.activity_ingest(spark, str(tmp_path), out=str(tmp_path / "out")).count() == 0
+
+
 def test_load_or_build_reuses_a_complete_table(spark, sf0001, tmp_path):
     from churnscope.plans import segmentation
     loc = str(tmp_path / "segments")

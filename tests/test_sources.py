@@ -40,3 +40,11 @@ def test_bind_tolerates_order_extras_and_missing(spark):
     row = out.collect()[0]
     assert out.columns[:3] == ["member_id", "year", "month"]
     assert (row["member_id"], row["year"], row["month"], row["flights"]) == (None, 2017, 3, None)
+
+
+def test_malformed_cells_become_null_and_their_rows_are_set_aside(spark, tmp_path):
+    # made-up export rows with a word where a number belongs
+    _write_csv(os.path.join(tmp_path, "flight_activity.csv"), ["member_id", "year", "month", "flights", "distance"],
+               [(1, 2017, 1, 2, 900), (2, "soon", 1, 2, 900), (3, 2017, 2, "many", "NaN")])
+    study = Study(spark, str(tmp_path), fmt="csv")
+    assert sorted((r["member_id"], r["flights"], r["distance"]) for r in study.valid.collect()) == [(1, 2, 900.0), (3, None, None)]
