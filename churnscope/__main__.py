@@ -13,10 +13,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from churnscope.plans import activity, modeling, preparation, segmentation
+from churnscope.plans import activity, campaigns, modeling, preparation, segmentation
 from churnscope.sources import sinks
 
-MODULES = (preparation, activity, segmentation, modeling)
+MODULES = (preparation, activity, segmentation, modeling, campaigns)
 
 
 def find_job(name: str):

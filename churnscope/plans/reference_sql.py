@@ -458,6 +458,68 @@ SELECT loyalty_card, count(*) AS members, sum(points_accumulated) AS points_earn
        sum(points_redeemed) AS points_redeemed, sum(points_accumulated - points_redeemed) AS points_balance,
        avg(points_accumulated - points_redeemed) AS avg_balance
 FROM segment_table WHERE loyalty_card IS NOT NULL GROUP BY loyalty_card"""
+CANCELLATION_SURVIVAL_CURVE = """
+, stays AS (
+  SELECT loyalty_card, cancellation_year IS NOT NULL AS gone,
+         CASE WHEN cancellation_year IS NULL THEN 2018 * 12 + 12 ELSE cancellation_year * 12 + cancellation_month END
+           - enrollment_year * 12 - enrollment_month AS months
+  FROM clean_members WHERE loyalty_card IS NOT NULL AND enrollment_month BETWEEN 1 AND 12
+    AND (cancellation_year IS NULL OR cancellation_month BETWEEN 1 AND 12)),
+events AS (
+  SELECT a.loyalty_card, a.months, count(*) AS cancelled,
+         (SELECT count(*) FROM stays b WHERE b.loyalty_card = a.loyalty_card AND b.months >= a.months) AS at_risk
+  FROM stays a WHERE a.gone AND a.months >= 0 GROUP BY a.loyalty_card, a.months)
+SELECT loyalty_card, CAST(months AS INTEGER) AS months, at_risk, cancelled,
+       (SELECT product(1 - p.cancelled / p.at_risk) FROM events p WHERE p.loyalty_card = e.loyalty_card AND p.months <= e.months) AS survival
+FROM events e"""
+CARD_UPGRADE_CANDIDATES = """
+, medians AS (
+  SELECT card_tier, median(total_flights) AS flights, median(points_redeemed) AS redeemed FROM segment_table GROUP BY card_tier)
+SELECT s.member_id, s.loyalty_card, CASE m.card_tier WHEN 2 THEN 'Nova' ELSE 'Aurora' END AS next_card, s.total_flights, s.points_redeemed,
+       m.flights AS next_median_flights, m.redeemed AS next_median_redeemed
+FROM segment_table s JOIN medians m ON m.card_tier = s.card_tier + 1
+WHERE s.segment = 'Promising' AND s.total_flights >= m.flights AND s.points_redeemed >= m.redeemed"""
+CAMPAIGN_UPLIFT = f"""
+, audience AS ({CAMPAIGN_AUDIENCES}),
+marked AS (
+  SELECT campaign, (member_id, campaign) IN (SELECT (member_id, campaign) FROM campaign_outcomes WHERE contact_date < DATE '2018-10-01') AS contacted,
+         CAST(member_id IN (SELECT member_id FROM valid_activity WHERE year = 2018 AND month >= 10 AND flights > 0) AS INTEGER) AS active
+  FROM audience)
+SELECT campaign, count(*) FILTER (WHERE contacted) AS contacted, count(*) FILTER (WHERE NOT contacted) AS not_contacted,
+       avg(active) FILTER (WHERE contacted) AS contacted_active_rate, avg(active) FILTER (WHERE NOT contacted) AS not_contacted_active_rate,
+       avg(active) FILTER (WHERE contacted) - avg(active) FILTER (WHERE NOT contacted) AS uplift
+FROM marked GROUP BY campaign"""
+PLAYBOOK_SUCCESS_METRICS = """
+, contacts AS (
+  SELECT member_id, campaign, contact_date, count(opened_on) > 0 AS opened, count(offer_redeemed_on) > 0 AS redeemed,
+         count(card_upgraded_on) > 0 AS upgraded, greatest(coalesce(max(referral_signups), 0), 0) AS signups,
+         max(survey_score) FILTER (WHERE survey_score BETWEEN 0 AND 10) AS score
+  FROM campaign_outcomes GROUP BY ALL),
+rated AS (
+  SELECT c.*, EXISTS (SELECT 1 FROM valid_activity a WHERE a.member_id = c.member_id AND a.flights > 0
+    AND a.year * 12 + a.month - year(c.contact_date) * 12 - month(c.contact_date) BETWEEN 1 AND 3) AS back
+  FROM contacts c)
+SELECT p.segment AS campaign, count(r.member_id) AS contacts, count(DISTINCT r.member_id) AS members,
+       avg(CAST(back AS INTEGER)) AS reactivation_rate, avg(CAST(opened AS INTEGER)) AS open_rate,
+       avg(CAST(redeemed AS INTEGER)) AS redemption_rate, avg(CAST(upgraded AS INTEGER)) AS upgrade_rate,
+       100.0 * sum(signups) / nullif(count(DISTINCT r.member_id), 0) AS signups_per_100,
+       count(score) / nullif(count(r.member_id), 0) AS survey_rate,
+       100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / nullif(count(score), 0) AS nps
+FROM segment_playbook p LEFT JOIN rated r ON r.campaign = p.segment GROUP BY p.segment"""
+CAMPAIGN_CALENDAR = f"""
+, audience AS ({CAMPAIGN_AUDIENCES}),
+running AS (
+  SELECT member_id, month, sum(sum(flights)) OVER (PARTITION BY member_id ORDER BY month) AS flights
+  FROM valid_activity WHERE year = 2018 GROUP BY member_id, month),
+due AS (
+  SELECT a.member_id, a.campaign, m.month FROM audience a CROSS JOIN range(1, 13) m(month)
+  WHERE a.campaign = 'About to Lapse' OR a.campaign = 'Hibernating' AND m.month IN (1, 7)
+     OR a.campaign = 'At-Risk VIPs' AND m.month = 1 AND a.member_id IN (
+          SELECT member_id FROM valid_activity WHERE year = 2017 GROUP BY member_id
+          HAVING coalesce(sum(flights) FILTER (WHERE month IN (7, 8, 9)), 0) > 2 * coalesce(sum(flights) FILTER (WHERE month >= 10), 0))
+     OR a.campaign = 'Promising' AND m.month = (SELECT min(r.month) FROM running r WHERE r.member_id = a.member_id AND r.flights >= 3)
+     OR a.campaign = 'Champions' AND m.month = (SELECT c.enrollment_month FROM clean_members c WHERE c.member_id = a.member_id AND c.enrollment_year < 2018))
+SELECT d.member_id, d.campaign, CAST(d.month AS INTEGER) AS due_month, p.action FROM due d LEFT JOIN segment_playbook p ON p.segment = d.campaign"""
 
 
 def reference_queries() -> dict[str, str]:
@@ -523,6 +585,11 @@ def reference_queries() -> dict[str, str]:
         "points_balance_by_card": POINTS_BALANCE_BY_CARD,
         "lapse_month_distribution": LAPSE_MONTH_DISTRIBUTION,
         "redemption_after_drop": REDEMPTION_AFTER_DROP,
+        "cancellation_survival_curve": CANCELLATION_SURVIVAL_CURVE,
+        "card_upgrade_candidates": CARD_UPGRADE_CANDIDATES,
+        "campaign_uplift": CAMPAIGN_UPLIFT,
+        "playbook_success_metrics": PLAYBOOK_SUCCESS_METRICS,
+        "campaign_calendar": CAMPAIGN_CALENDAR,
         "member_features_stream": MEMBER_ACTIVITY_FEATURES,
         "monthly_activity_stream": MONTHLY_ACTIVITY_TREND,
         "churn_labels_stream": CHURN_LABELS,

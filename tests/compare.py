@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-RAW_TABLES = ("loyalty_members", "flight_activity", "calendar_days", "segment_playbook")
+RAW_TABLES = ("loyalty_members", "flight_activity", "calendar_days", "segment_playbook", "campaign_outcomes")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -3,9 +3,9 @@
 import pytest
 
 from compare import compare, duck
-from churnscope.plans import activity, modeling, preparation, reference_sql, segmentation
+from churnscope.plans import activity, campaigns, modeling, preparation, reference_sql, segmentation
 
-MODULES = (preparation, activity, segmentation, modeling)
+MODULES = (preparation, activity, segmentation, modeling, campaigns)
 STREAMED = {"activity_stream_ingest", "member_features_stream", "monthly_activity_stream",
             "churn_labels_stream", "segment_table_stream_refresh"}
 BATCH = sorted(n for n in reference_sql.reference_queries() if n not in STREAMED)
@@ -16,6 +16,7 @@ ODD_SUBSET = [
     "segment_profile", "roc_curve", "at_risk_export", "missing_value_report", "consistency_histogram",
     "campaign_audiences", "value_risk_crosstab", "segment_by_province", "card_churn_rates",
     "lapse_month_distribution", "redemption_after_drop", "churn_density_by_segment", "table_shapes",
+    "campaign_uplift", "campaign_calendar", "card_upgrade_candidates", "playbook_success_metrics",
 ]
 
 
