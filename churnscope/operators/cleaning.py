@@ -55,7 +55,7 @@ def salary_cleaning(members: DataFrame, by: str = "province") -> DataFrame:
     """
     base = members.select("member_id", by, F.col("salary").alias("salary_raw"), F.col("salary"))
     step1 = null_negative(base)
-    step2 = impute_group_median(step1, "salary", by)
+    step2 = impute_group_median(step1, "salary", by).checkpoint()  # the last median reads it twice
     step3 = impute_global_median(step2, "salary")
     return step3.select("member_id", "salary_raw", "salary")
 

@@ -99,7 +99,7 @@ def card_upgrade_candidates(spark: SparkSession, folder: str, saved: str | None
 
 def segment_migration(spark: SparkSession, folder: str, months: int = 1) -> DataFrame:
     """Members by their segment now and when the study is rerun on a window `months` later."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, salary=False)
     moved = _month_number("year", "month") - 1 - months
     later = study.valid.withColumns({"year": F.floor(moved / 12).cast("int"), "month": (moved % 12 + 1).cast("int")})
     rerun = study.with_rollup(features.member_activity_rollup(later, study.cfg))

@@ -61,13 +61,13 @@ def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Size, feature count and churn rate of the model matrix."""
-    return evaluation.label_balance(labelled(Study(spark, folder)), len(StudyConfig().features))
+    return evaluation.label_balance(labelled(Study(spark, folder, salary=False)), len(StudyConfig().features))
 
 
 def stratified_split(spark: SparkSession, folder: str, test_share: float = StudyConfig.test_share,
                      seed: int = StudyConfig.seed) -> DataFrame:
     """The seeded, class-stratified train and test split of the model matrix, 80/20 by default."""
-    return evaluation.stratified_split(labelled(Study(spark, folder)), test_share, seed)
+    return evaluation.stratified_split(labelled(Study(spark, folder, salary=False)), test_share, seed)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def class_weights(spark: SparkSession, folder: str) -> DataFrame:
 def heuristic_scored(spark: SparkSession, folder: str) -> DataFrame:
     """The model matrix's members and labels with the heuristic churn score, all read from the
     checkpointed member-level base table."""
-    study = Study(spark, folder)
+    study = Study(spark, folder, salary=False)
     rows = study.base.where(F.col("churn_behavioral").isNotNull())
     return rows.select(
         "member_id", F.col("churn_behavioral").cast("int").alias("label"),

@@ -66,11 +66,12 @@ def segment_table_load_or_build(spark: SparkSession, folder: str, location: str
     return load_or_build_segments(spark, folder, location)
 
 
-def _seg(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
+def _seg(spark: SparkSession, folder: str, saved: str | None = None, salary: bool = False) -> DataFrame:
     """The segment table that the report jobs read: the newest one saved at `saved`, if that is
-    given, else one built from the raw tables and scored by the heuristic."""
+    given, else one built from the raw tables and scored by the heuristic, with the repaired
+    salary only for jobs that return it."""
     if saved is None:
-        return Study(spark, folder).heuristic_segments
+        return Study(spark, folder, salary=salary).heuristic_segments
     table = sinks.read_table(spark, saved, T._parse_datatype_string(SEGMENT_SCHEMA))
     if table is None:
         raise FileNotFoundError(f"no complete segment table under {saved}")
@@ -85,7 +86,7 @@ def value_tiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_segments(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:
     """Churn probability, value tier, engagement flag, risk bucket and segment of every feature member."""
-    seg = _seg(spark, folder, saved)
+    seg = _seg(spark, folder, saved, salary=True)
     return seg.select(
         "member_id", "churn_prob", "value_tier", segments.engaged(StudyConfig()).alias("engaged"),
         "risk_bucket", "segment",
@@ -228,7 +229,7 @@ def value_risk_crosstab(spark: SparkSession, folder: str, saved: str | None = No
 
 def segment_members(spark: SparkSession, folder: str, name: str = "At-Risk VIPs", saved: str | None = None) -> DataFrame:
     """The segment-table rows of one segment."""
-    return reports.segment_members(_seg(spark, folder, saved), name)
+    return reports.segment_members(_seg(spark, folder, saved, salary=True), name)
 
 
 def member_profile(seg: DataFrame, playbook: DataFrame, member_id) -> DataFrame:
@@ -241,7 +242,7 @@ def member_profile(seg: DataFrame, playbook: DataFrame, member_id) -> DataFrame:
 def member_profile_lookup(spark: SparkSession, folder: str, member_id: int | None = None, saved: str | None = None) -> DataFrame:
     """Profile of one member; by default the member with the smallest id in the segment table."""
     study = Study(spark, folder)
-    seg = _seg(spark, folder, saved)
+    seg = _seg(spark, folder, saved, salary=True)
     key = F.lit(member_id) if member_id is not None else seg.select(F.min("member_id")).scalar()
     return member_profile(seg, study.tables.playbook(), key)
 

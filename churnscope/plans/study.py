@@ -24,13 +24,15 @@ class Study:
     """Lazily built tables of one churn study over the raw tables of `folder`."""
 
     def __init__(self, spark: SparkSession, folder: str, cfg: StudyConfig = StudyConfig(), fmt: str = "parquet",
-                 rollup: DataFrame | None = None):
+                 rollup: DataFrame | None = None, salary: bool = True):
         """`rollup`, when given, replaces the member activity rollup computed from the raw
-        activity table, e.g. with a snapshot kept current by a stream."""
+        activity table, e.g. with a snapshot kept current by a stream.  Without `salary` the base
+        and segment tables lack that column, and its repair is saved."""
         self.spark = spark
         self.cfg = cfg
         self.tables = Tables(spark, folder, fmt)
         self._given_rollup = rollup
+        self._with_salary = salary
         checkpoint_dir(spark)
 
     # inputs -----------------------------------------------------------------------------
@@ -96,13 +98,16 @@ class Study:
         """Clean members with repaired salary, codes and tenure: everything that does not depend
         on activity.  Its inputs are checkpointed and its medians fitted, so reuse is cheap."""
         enc = self.encodings.drop("enroll_date")
+        if not self._with_salary:
+            return self.members.drop("salary").join(enc, "member_id", "left")
         sal = self.salary.select("member_id", "salary")
         return self.members.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
 
     def with_rollup(self, rollup: DataFrame) -> "Study":
         """The same study over another activity rollup, reusing the member-side tables."""
-        other = Study(self.spark, self.tables.folder, self.cfg, self.tables.fmt, rollup=rollup)
-        for name in ("raw_members", "members", "salary", "encodings", "member_static"):
+        other = Study(self.spark, self.tables.folder, self.cfg, self.tables.fmt, rollup=rollup, salary=self._with_salary)
+        shared = ("raw_members", "members", "encodings", "member_static", *(["salary"] if self._with_salary else []))
+        for name in shared:
             other.__dict__[name] = getattr(self, name)
         return other
 
@@ -147,7 +152,7 @@ class Study:
             scored = base.join(scores.select("member_id", "churn_prob"), "member_id", "left")
         tiered = segments.value_tiers(scored)
         seg = segments.segment_members(tiered, self.cfg)
-        return seg.select(*SEGMENT_TABLE_COLUMNS)
+        return seg.select(*[c for c in SEGMENT_TABLE_COLUMNS if self._with_salary or c != "salary"])
 
     @cached_property
     def heuristic_segments(self) -> DataFrame:
