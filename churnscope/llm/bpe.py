@@ -22,7 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: stands further left or right: text cut there encodes to the same ids as the whole.
 _BREAK = re.compile(r"(?<=\S)(?=[ \n])")
 
-LEAF_CHARS = 65_536
+LEAF_CHARS = 1024
 
 
 class Part(NamedTuple):
