@@ -10,7 +10,7 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from churnscope.llm import blocks
-from churnscope.session import checkpoint_dir
+from churnscope.session import checkpoint_dir, work_path
 
 ORDER = 6
 #: Lengths up to which n-grams are few enough for a table that every shard gets whole.
@@ -269,7 +269,9 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) ->
     known = scored.join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     overall = known.agg(limit).first()["limit"]
-    limits = known.where("lang IS NOT NULL").groupBy("lang").agg(limit)
+    # Written, so that the planner knows how small the table is and leaves the scores where they are.
+    known.where("lang IS NOT NULL").groupBy("lang").agg(limit).write.parquet(at := work_path(docs.sparkSession, "perplexity-limits"))
+    limits = docs.sparkSession.read.parquet(at)
     allowed = F.coalesce("limit", F.lit(float("inf") if overall is None else overall))
     return scored.join(limits, "lang", "left").select(
         "doc_id", "perplexity", F.coalesce(F.col("perplexity") <= allowed, F.lit(False)).alias("kept")
