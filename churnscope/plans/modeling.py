@@ -7,12 +7,13 @@ with the heuristic, which is exact and repeatable; the forest jobs fit MLlib ran
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import StudyConfig
-from churnscope.operators import evaluation, model, segments
+from churnscope.operators import evaluation, features, model, segments
 from churnscope.plans.segmentation import write_segments
 from churnscope.plans.study import Study
 from churnscope.session import work_path
@@ -205,3 +206,58 @@ def churn_scoring_run(spark: SparkSession, folder: str, model_location: str | No
         model_location = f"{base}/model"
         fit(spark, folder).churn_model.save(model_location)
     return scoring_run(spark, folder, model_location, out or f"{base}/segments")
+
+
+def _trained(spark: SparkSession, folder: str, model_location: str | None) -> tuple[Study, model.ChurnModel]:
+    """A study and its churn model: the one saved at `model_location`, or a newly fitted one."""
+    if model_location is None:
+        f = fit(spark, folder)
+        return f.study, f.churn_model
+    return Study(spark, folder), model.ChurnModel.load(model_location)
+
+
+def _moved_windows(valid: DataFrame, months: int, cfg: StudyConfig) -> DataFrame:
+    """Activity dated so that the study's windows read what happened `months` later.
+
+    Rows that land in the feature year keep their calendar month, which the seasonal flights need.
+    """
+    moved = F.col("year") * 12 + F.col("month") - 1 - months
+    year = F.floor(moved / 12).cast("int")
+    month = F.when(year == cfg.feature_year, F.col("month")).otherwise(moved % 12 + 1).cast("int")
+    return valid.withColumns({"year": year, "month": month})
+
+
+def churn_model_ageing(spark: SparkSession, folder: str, model_location: str | None = None, months: int = 6) -> DataFrame:
+    """How well the churn model predicts when all windows move 1 to `months` months later, without refitting."""
+    study, churn_model = _trained(spark, folder, model_location)
+    cfg, periods = study.cfg, []
+    for later in range(1, months + 1):
+        rerun = study.with_rollup(features.member_activity_rollup(_moved_windows(study.valid, later, cfg), cfg))
+        cases = model.model_matrix(rerun.base, churn_model.prep, churn_model.features)
+        scored = model.score(churn_model.pipeline, cases).select("member_id", "label", "churn_prob").checkpoint()
+        periods.append(evaluation.holdout_metrics(scored, cfg.prediction_threshold).select(
+            F.lit(later).alias("months_later"), F.col("test_rows").alias("members"), F.col("positives").alias("churners"),
+            "auc", "precision", "recall",
+        ))
+    return reduce(DataFrame.union, periods)
+
+
+def churn_risk_drivers(spark: SparkSession, folder: str, model_location: str | None = None) -> DataFrame:
+    """What raises each high-risk member's churn probability: the inputs whose typical value (the
+    median over all members) would lower it, the strongest first."""
+    study, churn_model = _trained(spark, folder, model_location)
+    inputs = churn_model.features
+    matrix = model.model_matrix(study.base, churn_model.prep, inputs).checkpoint()
+    typical = model.fit_medians(matrix, inputs)
+    risky = model.score(churn_model.pipeline, matrix).where(F.col("churn_prob") > study.cfg.high_risk_threshold)
+    options = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("value"), F.lit(typical[c]).alias("typical_value")) for c in inputs
+    ]))
+    changed = risky.withColumnRenamed("churn_prob", "own_prob").withColumn("option", options).where("option.value <> option.typical_value")
+    changed = changed.withColumns({c: F.when(F.col("option.feature") == c, F.lit(typical[c])).otherwise(F.col(c)) for c in inputs})
+    drivers = model.score(churn_model.pipeline, changed).where("churn_prob < own_prob")
+    order = Window.partitionBy("member_id").orderBy("churn_prob", "option.feature")  # one row per input at most
+    return drivers.select(
+        "member_id", F.row_number().over(order).alias("position"), "option.*",
+        F.col("own_prob").alias("churn_prob"), F.col("churn_prob").alias("typical_prob"),
+    )

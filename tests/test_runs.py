@@ -32,3 +32,38 @@ def test_loaded_model_scores_like_the_fitted_one(spark, sf0001, tmp_path):
     assert len(sinks.committed_versions(spark, str(tmp_path / "m"))) == 1
     after = {r[0]: r[1] for r in model.ChurnModel.load(str(tmp_path / "m")).score_base(base).collect()}
     assert before == after and len(before) == base.count()
+
+
+def test_saved_model_is_tested_on_later_windows(spark, sf0001, tmp_path):
+    fitted = modeling.fit(spark, sf0001, SMALL)
+    fitted.churn_model.save(str(tmp_path / "m"))
+    got = {r.months_later: r for r in modeling.churn_model_ageing(spark, sf0001, str(tmp_path / "m"), months=2).collect()}
+    assert sorted(got) == [1, 2]
+    month = F.col("year") * 12 + F.col("month") - 1 - 2017 * 12
+    flown = fitted.study.valid.join(fitted.study.members.select("member_id"), "member_id").groupBy("member_id").agg(
+        F.count_if(month.between(2, 13)).alias("seen"), F.sum(F.when(month.between(14, 19), F.col("flights"))).alias("after"))
+    cases = flown.where("seen > 0").collect()
+    assert got[2].members == len(cases) and got[2].churners == sum(not r.after for r in cases)
+    assert all(r.auc > 0.5 and 0 <= r.precision <= 1 and 0 <= r.recall <= 1 for r in got.values())
+
+
+def test_late_windows_keep_calendar_seasons(spark):
+    rows = spark.createDataFrame([(2017, 1), (2017, 7), (2018, 1), (2018, 3)], "year int, month int")
+    moved = [tuple(r) for r in modeling._moved_windows(rows, 2, StudyConfig()).collect()]
+    assert moved == [(2016, 11), (2017, 7), (2017, 1), (2018, 1)]
+
+
+def test_drivers_are_inputs_that_lower_the_score_at_their_median(spark, sf0001, tmp_path):
+    fitted = modeling.fit(spark, sf0001, SMALL)
+    fitted.churn_model.save(str(tmp_path / "m"))
+    rows = modeling.churn_risk_drivers(spark, sf0001, str(tmp_path / "m")).collect()
+    matrix = {r.member_id: r for r in fitted.matrix.collect()}
+    positions: dict = {}
+    for r in sorted(rows, key=lambda r: (r.member_id, r.typical_prob, r.feature)):
+        positions.setdefault(r.member_id, []).append(r.position)
+        assert r.value == matrix[r.member_id][r.feature] != r.typical_value
+        assert r.typical_prob < r.churn_prob and r.churn_prob > 0.6
+    assert positions and all(p == list(range(1, len(p) + 1)) for p in positions.values())
+    one = rows[0]
+    changed = fitted.matrix.where(F.col("member_id") == one.member_id).withColumn(one.feature, F.lit(one.typical_value))
+    assert abs(model.score(fitted.churn_model.pipeline, changed).first().churn_prob - one.typical_prob) < 1e-12
