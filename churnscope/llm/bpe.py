@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 #: How the vocabulary's authors split a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -92,19 +93,21 @@ def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return file.read()
 
 
-def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
-    """Token ids of every document: (doc_id, ids array<int>); null and empty texts have none."""
+def encode_documents(docs: DataFrame, ranks: bytes, *keep: str) -> DataFrame:
+    """Token ids of every document: (doc_id, ids array<int>) with the columns `keep` beside them.
+
+    One row per input row; null and empty texts have no ids.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # a vocabulary file, of fixed size
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(shared.value)
         for batch in batches:
-            ids = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+            ids = [np.array(bpe.encode(t.as_py() or ""), dtype=np.int32) for t in batch.column(0)]
+            yield pa.record_batch([*batch.columns[1:], pa.array(ids, pa.list_(pa.int32()))], [*batch.schema.names[1:], "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scan, "doc_id long, ids array<int>"
-    )
+    rows = docs.select(F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long").alias("doc_id"), *keep)
+    return rows.mapInArrow(scan, rows.drop("text").schema.add("ids", ArrayType(IntegerType())))
 
 
 def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -43,8 +43,8 @@ def balanced_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, with its language and source."""
-    ids = bpe.encode_documents(docs, bpe.read_ranks())
-    return ids.join(docs.select("doc_id", "lang", "source"), "doc_id").select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    ids = bpe.encode_documents(docs, bpe.read_ranks(), "lang", "source")
+    return ids.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
 
 
 STAGES = [

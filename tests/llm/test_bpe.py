@@ -42,3 +42,10 @@ def test_digests_of_whole_texts(spark, documents, ranks, plain):
         assert got[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
     assert [r.ids for r in bpe.encode_documents(documents(["it's"]), ranks).collect()] == [plain.encode_ordinary("it's")]
     assert bpe.round_trip_digests(documents(texts).limit(0), ranks).count() == 0
+
+
+def test_repeated_rows_are_encoded_once_each_with_their_columns(documents, ranks, plain):
+    rows = [(1, "one two", "en", "web"), (1, "one two", "en", "web"), (2, None, None, "book")]
+    got = sorted(tuple(r) for r in bpe.encode_documents(documents(rows), ranks, "source").collect())
+    ids = plain.encode_ordinary("one two")
+    assert got == [(1, "web", ids), (1, "web", ids), (2, "book", [])]
