@@ -19,6 +19,8 @@ BITS = 6
 SYMBOLS = 1 << BITS
 #: Share of the trusted documents of a language whose perplexity a document must not exceed.
 QUANTILE = 0.995
+#: Parts of the corpus, each of which is scored by a model of the trusted documents in the others.
+FOLDS = 4
 
 GRAMS, SUMMARY, SCORES = 0, 1, 2
 _CHUNK_BYTES = 1 << 20
@@ -144,15 +146,20 @@ def _interpolated(asked: np.ndarray, grams: np.ndarray, counts: np.ndarray, disc
     return np.where(contexts[of] == asked >> BITS, (own + spare[of] * lower) / total[of], lower)
 
 
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
-    """A shard's distinct n-grams, their trusted counts, the place of each asked one, and how many each block asked."""
+def _merged(table: pa.Table, folds: int) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """A shard's distinct n-grams, their trusted counts for the model of each fold, and the places of those that each block asked."""
     parts = [_unpacked(data).reshape(2, -1) for data in table["data"].to_pylist()]
     grams, place = np.unique(np.concatenate([np.cumsum(p[0]) for p in parts]), return_inverse=True)
-    counts = np.bincount(place, np.concatenate([p[1] for p in parts]), len(grams)).astype(np.int64)
-    return grams, counts, place, [p.shape[1] for p in parts]
+    places = np.split(place, np.cumsum([p.shape[1] for p in parts])[:-1])
+    counts = [np.zeros(len(grams), np.int64) for _ in range(folds)]
+    for block, at, (_, n) in zip(table["block"].to_pylist(), places, parts):
+        for fold in range(folds):
+            if folds == 1 or block % folds != fold:
+                counts[fold][at] += n  # a block asks about an n-gram once
+    return grams, counts, places
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.BLOCK_BYTES, folds: int = 1) -> DataFrame:
     """(doc_id, lang, perplexity) of every row under a model of the documents whose doc_id is in `trusted`.
 
     Null and empty texts have no perplexity.  Each block of documents sends its distinct n-grams
@@ -160,6 +167,10 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
     all blocks and answer with probabilities, so the model grows with the corpus and no task or
     broadcast holds it whole.  Only the lengths up to TABLE_ORDER, of which there are few n-grams,
     go to every shard as a table.
+
+    With several folds, blocks are dealt over them, and the model that scores a block leaves out the
+    trusted documents of its own fold.  So no document is scored by a model that has seen it, and
+    trusted documents score like others of their kind.
     """
     number, _ = blocks.layout(docs, block_bytes)
     named = docs.select(
@@ -201,11 +212,14 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
         )
 
     def summarise(table: pa.Table) -> pa.Table:
-        """How often each count occurs, by length, and the shard's part of the table of short n-grams."""
-        grams, counts, _, _ = _merged(table)
-        *longer, (short, before) = _levels(grams[counts > 0], counts[counts > 0])
-        data = np.concatenate([*(_repeats(n) for _, n in longer), short, before])
-        return blocks.messages([(0, 0, SUMMARY, data.astype(np.int64).tobytes())])
+        """For each fold, how often each count occurs, by length, and the shard's part of the table of short n-grams."""
+        grams, models, _ = _merged(table, folds)
+        rows = []
+        for fold, counts in enumerate(models):
+            *longer, (short, before) = _levels(grams[counts > 0], counts[counts > 0])
+            data = np.concatenate([*(_repeats(n) for _, n in longer), short, before])
+            rows.append((fold, fold, SUMMARY, data.astype(np.int64).tobytes()))
+        return blocks.messages(rows)
 
     def complete(table: pa.Table) -> pa.Table:
         repeats, counts = np.zeros((ORDER - TABLE_ORDER, 4), np.int64), np.zeros(SYMBOLS**TABLE_ORDER, np.int64)
@@ -214,20 +228,28 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
             repeats += numbers[: repeats.size].reshape(repeats.shape)
             short, before = numbers[repeats.size :].reshape(2, -1)
             counts[short] += before  # each n-gram stands once in a shard
-        return blocks.messages([(0, 0, SUMMARY, repeats.tobytes() + kneser_ney(counts).astype(np.float32).tobytes())])
+        fold = table["shard"][0].as_py()
+        return blocks.messages([(fold, fold, SUMMARY, repeats.tobytes() + kneser_ney(counts).astype(np.float32).tobytes())])
 
     def score(table: pa.Table, summary: pa.Table) -> pa.Table:
         if not len(table):
             return blocks.messages([])
-        grams, counts, place, sizes = _merged(table)
-        data, cut = summary["data"][0].as_py(), (ORDER - TABLE_ORDER) * 32
-        repeats = np.frombuffer(data[:cut], np.int64).reshape(-1, 4)
-        chance = np.frombuffer(data[cut:], np.float32)[grams & SYMBOLS**TABLE_ORDER - 1].astype(np.float64)
-        levels = _levels(grams[counts > 0], counts[counts > 0])[:-1]
-        for size, (known, n), seen in zip(range(TABLE_ORDER + 1, ORDER + 1), reversed(levels), reversed(repeats)):
-            chance = _interpolated(grams & (1 << size * BITS) - 1, known, n, _discounts(seen), chance)
-        answers = np.split(np.log(chance).astype(np.float16)[place], np.cumsum(sizes)[:-1])
-        return blocks.messages((b, s, SCORES, part.tobytes()) for b, s, part in zip(table["block"].to_pylist(), table["shard"].to_pylist(), answers))
+        grams, models, places = _merged(table, folds)
+        tables, cut = dict(zip(summary["block"].to_pylist(), summary["data"])), (ORDER - TABLE_ORDER) * 32
+        senders, rows = list(zip(table["block"].to_pylist(), table["shard"].to_pylist(), places)), []
+        for fold, counts in enumerate(models):
+            asking = [sender for sender in senders if sender[0] % folds == fold]
+            if not asking:
+                continue
+            data = tables[fold].as_py()
+            repeats = np.frombuffer(data[:cut], np.int64).reshape(-1, 4)
+            chance = np.frombuffer(data[cut:], np.float32)[grams & SYMBOLS**TABLE_ORDER - 1].astype(np.float64)
+            levels = _levels(grams[counts > 0], counts[counts > 0])[:-1]
+            for size, (known, n), seen in zip(range(TABLE_ORDER + 1, ORDER + 1), reversed(levels), reversed(repeats)):
+                chance = _interpolated(grams & (1 << size * BITS) - 1, known, n, _discounts(seen), chance)
+            answers = np.log(chance).astype(np.float16)
+            rows += [(b, s, SCORES, answers[at].tobytes()) for b, s, at in asking]
+        return blocks.messages(rows)
 
     def average(table: pa.Table, answers: pa.Table) -> pa.Table:
         found = np.full(len(table), np.nan)
@@ -249,7 +271,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
 
     asked = blocks.ask(documents, trusted, count)
     summary = blocks.answer(blocks.answer(asked, summarise), complete)
-    everywhere = summary.select(F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias("shard"), "data")
+    everywhere = summary.select(F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias("shard"), "block", "data")
     scores = asked.groupBy("shard").cogroup(everywhere.groupBy("shard")).applyInArrow(score, blocks.MESSAGE)
     return blocks.ask(documents, scores, average, "doc_id long, lang string, perplexity double")
 
@@ -257,15 +279,15 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:
     """Perplexity and verdict of every document: doc_id, perplexity, kept; one row per input row.
 
-    The model learns from all trusted documents: those that `labels` (doc_id, quality, toxic) calls
-    good and not toxic.  A document is kept if its perplexity is at most the given quantile of the
+    Trusted documents are those that `labels` (doc_id, quality, toxic) calls good and not toxic.
+    Every document is scored by a model of the trusted ones outside its own fold.  A document is kept if its perplexity is at most the given quantile of the
     trusted documents of its language; where a language (or null) has none, that of all trusted
     documents counts.  Null and empty texts have no perplexity and are not kept.  Without trusted
     documents every text is kept.
     """
     checkpoint_dir(docs.sparkSession)
     trusted = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    scored = perplexities(docs, trusted).checkpoint()
+    scored = perplexities(docs, trusted, folds=FOLDS).checkpoint()
     known = scored.join(trusted, "doc_id", "left_semi").where("perplexity IS NOT NULL")
     limit = F.percentile_approx("perplexity", quantile, 10_000).alias("limit")
     overall = known.agg(limit).first()["limit"]

@@ -64,6 +64,17 @@ def test_shards_score_like_a_model_in_one_piece(spark, documents):
         assert got[i] == pytest.approx(plain_perplexity(texts[i], texts[:25]), rel=2e-3)
 
 
+def test_trusted_documents_score_as_if_they_were_unknown(spark, documents):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choices("etaoinshrdlucmfwyp", k=rng.randrange(3, 9)))
+    docs = documents([" ".join(word() for _ in range(80)) for _ in range(240)])  # hardly a word occurs twice
+    known = lambda ids: spark.createDataFrame([(i, 1, 0) for i in ids], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r for r in perplexity.classify(docs, known(range(120))).collect()}
+    assert sum(got[i].kept for i in range(120, 240)) >= 110
+    without = {r.doc_id: r.perplexity for r in perplexity.classify(docs, known(range(1, 120))).collect()}
+    assert without[0] == pytest.approx(got[0].perplexity, rel=1e-6)
+
+
 def test_held_out_documents_are_told_from_noise(spark, documents):
     rng = random.Random(4)
     words = "the house by river was old and its garden had many trees that children liked to climb".split()
