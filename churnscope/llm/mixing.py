@@ -84,11 +84,12 @@ def mix(
     max_epochs: int = 4,
     weights: Mapping[str, Mapping[str, float]] | None = None,
     seed: int = 42,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Choose documents so that domains, languages and sources meet their target weights.
 
     Returns one row per document and epoch that is chosen: doc_id, domain, lang, source, epoch
-    (0 for the first) and n_tokens (words).  `weights` maps a level (domain, lang or source) to
+    (0 for the first) and n_tokens (words), with the columns `keep` beside them.  `weights` maps a level (domain, lang or source) to
     weights by name; siblings that are not named weigh 1.  A leaf reads its documents in an order
     drawn anew for each epoch from `seed`, whole epochs first, and stops with the document that
     reaches its budget.  Null languages and sources are leaves of their own.  Texts that are null
@@ -99,7 +100,7 @@ def mix(
     are shuffled, and only the slice in which the budget ends is read document by document.
     """
     n_tokens = word_count()
-    sized = docs.select(F.col("doc_id"), length_domain(n_tokens).alias("domain"), "lang", "source", n_tokens.alias("n_tokens"))
+    sized = docs.select(F.col("doc_id"), length_domain(n_tokens).alias("domain"), "lang", "source", n_tokens.alias("n_tokens"), *keep)
     sized = _saved(sized.where("n_tokens > 0"), "mix-documents")
     supply = _saved(sized.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("n_tokens")), "mix-supply")
     budgets = leaf_budgets(supply, share, max_epochs, weights or {})
@@ -124,7 +125,7 @@ def mix(
         .withColumn("read", F.col("last.read") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0)))
         .where("read < rest")
     )
-    columns = ["doc_id", *LEVELS]
+    columns = [*keep, "doc_id", *LEVELS]
     partial = placed.where("slice < last.slice").select(*columns, F.col("whole").alias("epoch"), "n_tokens").union(
         ending.select(*columns, F.col("whole").alias("epoch"), "n_tokens")
     )

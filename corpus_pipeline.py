@@ -13,22 +13,34 @@ from churnscope.llm import bpe, language, mixing, pii, queries, simhash
 from churnscope.session import work_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a key of each row, `row_key`, from its place in the files: doc_id may be null or repeated."""
+    return docs.withColumn("row_key", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """The documents with the key of each row as their doc_id."""
+    return _numbered(docs).withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
 def _matching(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose doc_id is in `kept`."""
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose row_key is in `kept`."""
+    return _numbered(docs).join(kept.select("row_key").distinct(), "row_key", "left_semi").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in which no language has the larger part, texts without letters included."""
     model = language.fit(docs.where(~queries.held_out()))
-    found = language.identify(docs, model)
+    found = language.identify(_by_row(docs), model).withColumnRenamed("doc_id", "row_key")
     return _matching(docs, found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0.5)))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return _matching(docs, groups.where("doc_id = component_id"))
+    """Keep one document of each group of near-duplicates: that with the smallest id, or any if none has an id."""
+    groups = simhash.near_duplicates(_by_row(docs)).select(F.col("doc_id").alias("row_key"), "component_id")
+    ids = _numbered(docs).select("row_key", "doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    return _matching(docs, groups.join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key")))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +50,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def balanced_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take nine tenths of the tokens so that domains, languages and sources come near equal weights; no document twice."""
-    return _matching(docs, mixing.mix(docs, share=0.9, max_epochs=1))
+    named = _numbered(docs).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text")))  # the draw goes by doc_id
+    return _matching(docs, mixing.mix(named, 0.9, 1, keep=["row_key"]))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
