@@ -6,19 +6,18 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from churnscope.session import work_path
 
-#: Largest share of good documents of a stratum that all rules together may reject, and how sure that is.
+#: Largest share of good documents of a stratum that its cutoff may reject, and how sure that is.
 MAX_FALSE_REJECTIONS = 0.02
 CONFIDENCE = 0.95
 
 MIN_WORDS = 50
 
-#: What the learned rules measure, in whole thousandths so that any number of documents has few distinct values.
-RULES = {
-    "symbols": "n_symbols * 1000 DIV greatest(word_chars, 1)",
-    "repeats": "n_repeat_words * 1000 DIV greatest(n_words, 1)",
-    "lines": "n_dup_lines * 1000 DIV greatest(n_lines, 1)",
-    "length": "word_chars * 1000 DIV greatest(n_words, 1)",
-}
+#: How bad a text looks: the largest of its measures, in whole thousandths of a usual limit of each.  The limits are
+#: fixed, not learned, so that the good labelled documents are free to prove the cutoff: 2 % symbols, half of the
+#: words repeated, 30 % repeated lines, 10 characters a word.
+SCORE = """greatest(
+    n_symbols * 50000 DIV greatest(word_chars, 1), n_repeat_words * 2000 DIV greatest(n_words, 1),
+    n_dup_lines * 10000 DIV greatest(3 * n_lines, 1), word_chars * 100 DIV greatest(n_words, 1))"""
 
 _BLANK = r"[\\x20\\x09-\\x0D]"
 
@@ -89,30 +88,29 @@ def risk_controlled_cutoffs(
     counts: DataFrame, labels: DataFrame, stratum: str = "lang",
     max_false_rejections: float = MAX_FALSE_REJECTIONS, confidence: float = CONFIDENCE,
 ) -> DataFrame:
-    """Highest accepted value of each rule per stratum: (stratum, rule, cutoff).
+    """Highest accepted score per stratum: (stratum, cutoff).
 
-    `labels` holds doc_id and quality (1 for good).  A cutoff is the lowest value that rejects no
-    more good labelled documents than the exact binomial bound allows.  The permitted rate is
-    shared among the rules, and the doubt among all rules and strata (Bonferroni), so with the
-    given confidence no stratum loses more than the permitted share of its good documents.  Strata
-    with too few labels get no cutoff and reject nothing.
+    `labels` holds doc_id and quality (1 for good).  A cutoff is the lowest score that rejects no
+    more good labelled documents than the exact binomial bound allows.  The doubt is shared among
+    the strata (Bonferroni), so with the given confidence no stratum loses more than the permitted
+    share of its good documents.  Strata with too few labels to prove that (217 for each of four)
+    get no cutoff and reject nothing.
     """
     good = labels.where("quality = 1").select("doc_id").distinct()
-    measured = ", ".join(f"'{name}', CAST({value} AS INT)" for name, value in RULES.items())
     values = (
         counts.join(good, "doc_id", "left_semi").where(~base_failed())
-        .select(F.col(stratum).alias("stratum"), F.expr(f"stack({len(RULES)}, {measured}) AS (rule, value)"))
-        .groupBy("stratum", "rule", "value").agg(F.count("*").alias("n"))
+        .select(F.col(stratum).alias("stratum"), F.expr(SCORE).alias("value"))
+        .groupBy("stratum", "value").agg(F.count("*").alias("n"))
     )
-    group = Window.partitionBy("stratum", "rule")
+    group = Window.partitionBy("stratum")
     above = group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
-    tests = values.agg(F.count_distinct(F.coalesce("stratum", F.lit("")), "rule")).first()[0] or 1
-    allowed = allowed_rejections("total", max_false_rejections / len(RULES), (1 - confidence) / tests)
+    tests = values.select("stratum").distinct().count() or 1
+    allowed = allowed_rejections("total", max_false_rejections, (1 - confidence) / tests)
     return (
         values.withColumn("total", F.sum("n").over(group)).withColumn("rejected", F.coalesce(F.sum("n").over(above), F.lit(0)))
-        .groupBy("stratum", "rule", "total").agg(F.collect_list(F.struct("value", "rejected")).alias("steps"))  # whole thousandths: few
+        .groupBy("stratum", "total").agg(F.collect_list(F.struct("value", "rejected")).alias("steps"))  # whole thousandths: few
         .withColumn("allowed", allowed)
-        .select("stratum", "rule", F.expr("array_min(transform(filter(steps, s -> s.rejected <= allowed), s -> s.value))").alias("cutoff"))
+        .select("stratum", F.expr("array_min(transform(filter(steps, s -> s.rejected <= allowed), s -> s.value))").alias("cutoff"))
         .where("cutoff IS NOT NULL")
     )
 
@@ -121,18 +119,15 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFram
     """Counts and verdict of every document: one row per input row.
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed and
-    kept.  A document is kept if it passes the base rule and no learned rule of its stratum
-    (its language; null is a stratum of its own) rejects it.
+    kept.  A document is kept if it passes the base rule and its score is within the cutoff of
+    its stratum (its language; null is a stratum of its own), if that has one.
     """
     spark = docs.sparkSession
     text_counts(docs, stratum).write.parquet(at := work_path(spark, "quality-counts"))
     counts = spark.read.parquet(at)
-    cutoffs = risk_controlled_cutoffs(counts, labels, stratum)
-    cutoffs.groupBy("stratum").pivot("rule", list(RULES)).agg(F.first("cutoff")).write.parquet(at := work_path(spark, "quality-cutoffs"))
-    limits = spark.read.parquet(at).withColumnsRenamed({name: f"max_{name}" for name in RULES})
-    passes = F.lit(True)
-    for name, value in RULES.items():
-        passes &= F.coalesce(F.expr(value) <= F.col(f"max_{name}"), F.lit(True))
+    risk_controlled_cutoffs(counts, labels, stratum).write.parquet(at := work_path(spark, "quality-cutoffs"))
+    limits = spark.read.parquet(at)
+    passes = F.coalesce(F.expr(SCORE) <= F.col("cutoff"), F.lit(True))
     return (
         counts.join(limits, F.col(stratum).eqNullSafe(F.col("stratum")), "left")
         .withColumn("base_failed", base_failed())

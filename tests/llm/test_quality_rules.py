@@ -53,3 +53,13 @@ def test_cutoffs_limit_false_rejections_and_reject_outliers(spark, documents):
     unlabelled = rules.judge(documents(rows), labels.limit(0))
     assert unlabelled.where(F.col("kept") != ~F.col("base_failed")).count() == 0
     assert rules.judge(documents(rows).limit(0), labels).count() == 0
+
+
+def test_a_few_hundred_good_documents_are_enough_for_a_cutoff(spark, documents):
+    rng = random.Random(9)
+    text = lambda marks: " ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) + " #" * marks
+    rows = [(i, text(0), ("de", "fr")[i % 2], "web") for i in range(500)] + [(1000 + i, text(40), ("de", "fr")[i % 2], "web") for i in range(20)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(500)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in rules.judge(documents(rows), labels).collect()}
+    assert sum(not got[i] for i in range(500)) <= 0.02 * 500
+    assert not any(got[1000 + i] for i in range(20))
