@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnscope.llm import bpe, byte_repeats, embeddings, language, mixing, perplexity, pii, quality_rules, simhash, substring
+from churnscope.llm import bpe, byte_repeats, contamination, embeddings, language, mixing, perplexity, pii, quality_rules, simhash, substring
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document under a model of the trusted ones, and whether it is kept."""
     return perplexity.classify(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie inside passages of the benchmark, and the items they come from."""
+    return contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
