@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from churnscope.llm import bpe, byte_repeats, contamination, embeddings, language, mixing, perplexity, pii, quality_rules, simhash, substring
+from churnscope.llm import (
+    alignment, bpe, byte_repeats, collocations, contamination, embeddings, language, mixing, perplexity, pii, quality_rules, simhash, substring,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +74,13 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of every document that lie inside passages of the benchmark, and the items they come from."""
     return contamination.contaminated_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    return alignment.link_statistics(_table(spark, folder, "documents"), alignment.read_vocabularies())
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations.mine(_table(spark, folder, "documents"))
