@@ -25,7 +25,12 @@ from churnscope.llm import blocks
 #: Where both tokenizers end a token: before a space that follows a word and precedes another one.
 _CUT = re.compile(r"(?<=\S)(?= \s*\S)")
 #: Characters handed to a tokenizer at once.
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 18
+#: Distinct words aligned at once.
+BATCH_WORDS = 1 << 15
+
+#: Most text in a block: its distinct words take some 30 times as much while they are aligned.
+BLOCK_BYTES = 8 << 20
 
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
@@ -65,6 +70,7 @@ class Aligner:
             self._a_bytes[number] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
         pieces = [self._b.id_to_piece(k) for k in range(self._b.get_piece_size())]
         self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self._a_length, self._b_length = (np.array([len(x) for x in spelled], np.int64) for spelled in (self._a_bytes, self._b_bytes))
         self._whole = any(re.search("[^▁]▁", p) for p in pieces)  # B has tokens that run across a cut
 
     def words(self, text: str | None) -> list[str]:
@@ -73,15 +79,38 @@ class Aligner:
             return []
         return [" " + text] if self._whole else _CUT.split(" " + text)
 
-    def _encoded(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        a, b, start, size = [], [], 0, 0
+    def _pieces(self, texts: list[str]) -> Iterator[tuple[int, list[int], list[int]]]:
+        """Ids of neighbouring texts, joined and tokenized as one, with the number of texts.
+
+        Where a tokenizer doesn't give the joined text back, its halves are tried on their own, down to
+        the single text that is at fault; that one has no ids.
+        """
+        joined = "".join(texts)
+        data, a = joined.encode(), self._a.encode(joined, add_special_tokens=False).ids
+        b = self._b.encode(joined[1:])
+        if b"".join(map(self._a_bytes.__getitem__, a)) == data == b"".join(map(self._b_bytes.__getitem__, b)):
+            yield len(texts), a, b
+        elif len(texts) == 1:
+            yield 1, [], []
+        else:
+            yield from self._pieces(texts[: len(texts) // 2])
+            yield from self._pieces(texts[len(texts) // 2 :])
+
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A ids and B ids of all texts in a row, and whether each text has any."""
+        a, b, valid, start, size = [], [], np.ones(len(texts), bool), 0, 0
         for end, text in enumerate(texts, 1):
             size += len(text)
-            if size > BATCH_CHARS or end == len(texts):
-                a += [e.ids for e in self._a.encode_batch(texts[start:end], add_special_tokens=False)]
-                b += self._b.encode([t[1:] for t in texts[start:end]], num_threads=1)
-                start, size = end, 0
-        return a, b
+            # white space at a text's end belongs together with any that would follow
+            if size > BATCH_CHARS or end == len(texts) or text[-1].isspace():
+                for number, a_ids, b_ids in self._pieces(texts[start:end]):
+                    valid[start : start + number] = bool(a_ids)
+                    a.append(np.array(a_ids, np.int64))
+                    b.append(np.array(b_ids, np.int64))
+                    start += number
+                size = 0
+        nothing = [np.zeros(0, np.int64)]
+        return np.concatenate(a or nothing), np.concatenate(b or nothing), valid
 
     def align(self, texts: list[str], spell: bool = False) -> Aligned:
         """Align texts that begin with a space.
@@ -90,18 +119,11 @@ class Aligner:
         token starts at the furthest end reached so far; within a group, every A token is linked with
         the B tokens that overlap it.  Groups are spelled out only on demand.
         """
-        a_ids, b_ids = self._encoded(texts)
-        valid = np.zeros(len(texts), bool)
-        for k, text in enumerate(texts):
-            data = text.encode()
-            valid[k] = b"".join(map(self._a_bytes.__getitem__, a_ids[k])) == data == b"".join(map(self._b_bytes.__getitem__, b_ids[k]))
-        sides = []
-        for ids, spelled in ((a_ids, self._a_bytes), (b_ids, self._b_bytes)):
-            ids = [i if ok else [] for i, ok in zip(ids, valid)]
-            flat = np.array([x for i in ids for x in i], np.int64)
-            ends = np.cumsum(np.fromiter((len(spelled[x]) for x in flat), np.int64, len(flat)))
-            sides.append((flat, np.concatenate(([0], ends))[:-1], ends, np.array([len(i) for i in ids], np.int64)))
-        (a, a_start, a_end, n_a), (b, b_start, b_end, n_b) = sides
+        a, b, valid = self._encoded(texts)
+        text_end = np.cumsum([len(t.encode()) if ok else 0 for t, ok in zip(texts, valid)], dtype=np.int64)
+        a_end, b_end = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
+        a_start, b_start = a_end - self._a_length[a], b_end - self._b_length[b]
+        n_a, n_b = (np.diff(np.searchsorted(end, text_end, "right"), prepend=0) for end in (a_end, b_end))
         start, end = np.concatenate((a_start, b_start)), np.concatenate((a_end, b_end))
         text_of = np.concatenate((np.repeat(np.arange(len(texts)), n_a), np.repeat(np.arange(len(texts)), n_b)))
         side = np.repeat([0, 1], [len(a), len(b)])
@@ -113,7 +135,7 @@ class Aligner:
         low, high = np.searchsorted(b_end, a_start, "right"), np.searchsorted(b_start, a_end, "left")
         n = high - low
         first = np.repeat(low - np.cumsum(n) + n, n)
-        links = (np.repeat(a, n) << 32) + b[first + np.arange(len(first))]
+        links = np.repeat(a << 32, n) + b[first + np.arange(len(first))]
         n_links = np.bincount(text_of[: len(a)], n, len(texts)).astype(np.int64)
         groups = []
         if spell:
@@ -177,13 +199,15 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _aligned_block(aligner: Aligner, texts: list[str | None], spell: bool) -> _Block:
     place: dict[str, int] = {}
-    rows = [[place.setdefault(w, len(place)) for w in aligner.words(t)] for t in texts]
-    words = aligner.align(list(place), spell)
-    flat, ends = np.array([w for r in rows for w in r], np.int64), np.cumsum([len(r) for r in rows])
+    rows = [np.array([place.setdefault(w, len(place)) for w in aligner.words(t)], np.int32) for t in texts]
+    distinct = list(place)
+    parts = [aligner.align(distinct[k : k + BATCH_WORDS], spell) for k in range(0, len(distinct) or 1, BATCH_WORDS)]
+    words = Aligned(*map(np.concatenate, zip(*(p[:-1] for p in parts))), [g for p in parts for g in p.groups])
+    flat, ends = np.concatenate([np.zeros(0, np.int32), *rows]), np.cumsum([len(r) for r in rows], dtype=np.int64)
     return _Block(words, flat, ends, _sums(~words.valid[flat], ends) == 0)
 
 
-def link_statistics(docs: DataFrame, vocabularies: tuple[bytes, bytes], block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def link_statistics(docs: DataFrame, vocabularies: tuple[bytes, bytes], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """How the tokens of A and B meet in every document, judged by the whole corpus.
 
     Two tokens are linked if their bytes overlap.  The count of an id pair is the number of links that
