@@ -7,11 +7,11 @@ they wrote, read back from storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import schemas
-from churnscope.operators import approx, cleaning, profiling, reports
+from churnscope.operators import approx, cleaning, profiling, reports, skew
 from churnscope.plans.study import Study
 from churnscope.session import work_path
 from churnscope.sources import ingest, sinks
@@ -104,30 +104,35 @@ def category_dummies(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.one_hot_long(pop.select("member_id", "gender", "marital_status").checkpoint())
 
 
-def member_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid activity row with its month's position in the member's history and card/province.
+def timeline(valid: DataFrame, members: DataFrame, rows_per_task: int = skew.ROWS_PER_TASK) -> DataFrame:
+    """Each activity row with its month's position in the member's history, and card and province.
 
-    A member's distinct months (at most a few dozen) are ranked first; the rows then join that
-    small table on (member_id, month), which spreads even a member holding a tenth of all rows
-    over many keys.
+    Every member is first reduced to its distinct months, at most a few dozen, and its number of
+    rows.  The activity rows then join that one row; members with very many rows spread over as
+    many tasks as their measured size needs.
     """
-    study = Study(spark, folder)
-    rows = study.valid.select(
+    rows = valid.select(
         "member_id", F.make_date(F.col("year"), F.col("month"), F.lit(1)).alias("activity_date"),
         "flights", "distance", "points_accumulated", "points_redeemed",
     )
-    months = rows.select("member_id", "activity_date").distinct()
-    seq = F.dense_rank().over(Window.partitionBy("member_id").orderBy("activity_date")).cast("int")
-    months = months.withColumn("month_seq", seq)
-    attrs = study.members.select("member_id", "loyalty_card", "province")
-    months = months.join(attrs, "member_id", "left")
-    out = rows.join(months, ["member_id", "activity_date"], "left")
-    return out.select(
-        "member_id", "activity_date", "month_seq", "flights", "distance", "points_accumulated",
-        "points_redeemed", "loyalty_card", "province",
+    histories = rows.groupBy("member_id").agg(
+        F.array_sort(F.collect_set("activity_date")).alias("months"), F.count(F.lit(1)).alias("rows")
+    )
+    attrs = members.select("member_id", "loyalty_card", "province")
+    histories = histories.join(attrs, "member_id", "left").checkpoint()
+    heavy = skew.heavy_keys(histories, "member_id", rows_per_task=rows_per_task)
+    return skew.join_spread(rows, histories.drop("rows"), "member_id", heavy).select(
+        "member_id", "activity_date", F.array_position("months", F.col("activity_date")).cast("int").alias("month_seq"),
+        "flights", "distance", "points_accumulated", "points_redeemed", "loyalty_card", "province",
     )
 
 
+def member_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid activity row with its month's position in the member's history and card/province."""
+    study = Study(spark, folder)
+    return timeline(study.valid, study.members)
+
+
 def member_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     """The first n clean members by id."""
     cols = ["member_id", "province", "city", "loyalty_card", "clv", "salary", "enrollment_year", "enrollment_month"]
