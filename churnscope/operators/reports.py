@@ -63,33 +63,60 @@ def segment_profile(seg: DataFrame) -> DataFrame:
     return agg.select("segment", "members", *[round_half_even(c).alias(c) for c in doubles])
 
 
+# Boxes of scores per bandwidth, and powers kept of each box, in the fast density sums.
+DENSITY_BOXES = 8
+DENSITY_TERMS = 20
+
+
 def churn_density(seg: DataFrame, points: int = 1000, min_members: int = 5) -> DataFrame:
     """Gaussian kernel density of churn_prob per segment on an evenly spaced grid.
 
-    Scores are first collapsed to (segment, score, count), so the grid work is distinct scores ×
-    grid points rather than members × grid points; the grid is generated per segment by Spark.
+    A fast Gauss transform: scores fall into boxes an eighth of a bandwidth h wide.  With u and v as
+    the distances of a grid point and a score from the box's far edge, in bandwidths,
+    exp(-(u-v)²/2) = exp(-u²/2) × Σ uᵏ/k! × vᵏ exp(-v²/2), so a box needs only its sums over k.  One
+    pass over the members yields them, and the grid then meets boxes, not scores.  What 20 terms leave
+    out is below 1e-15 of a kernel's height, and below 1e-9 of the density itself up to 25 bandwidths
+    from the nearest score.  All terms are positive, and so is every density.
     """
     p = F.col("churn_prob")
-    stats = seg.where(p.isNotNull()).groupBy("segment").agg(
+    scored = seg.where(p.isNotNull()).select("segment", "churn_prob")
+    stats = scored.groupBy("segment").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp(p).alias("s"), F.min(p).alias("lo"), F.max(p).alias("hi")
     ).where((F.col("n") > min_members) & (F.col("s") > 0))
-    stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    stats = stats.withColumn("r", F.col("hi") - F.col("lo"))
+    stats = stats.select(
+        "segment", "n", "lo", (F.col("hi") - F.col("lo")).alias("r"),
+        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
+    )
     grid = stats.select(
         "segment", "n", "h", "lo", "r", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
     ).withColumn("x", (F.col("lo") - F.col("r") / 2) + F.col("point") * (F.col("r") * 2) / F.lit(points - 1))
-    scores = seg.where(p.isNotNull()).groupBy("segment", F.col("churn_prob").alias("score")).agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
-    norm = math.sqrt(2 * math.pi)
-    z = (F.col("x") - F.col("score")) / F.col("h")
-    # the grid is at most points × five segments, a fixed bound, so it is broadcast
-    dens = scores.join(F.broadcast(grid), "segment").groupBy("segment", "point", "x", "n", "h").agg(
-        F.sum(F.col("cnt") * F.exp(-(z * z) / 2)).alias("_k")
+
+    # one row of statistics per segment, and a grid of a fixed number of points: both are broadcast
+    from_low = (p - F.col("lo")) / F.col("h")
+    placed = scored.join(F.broadcast(stats), "segment").select(
+        "segment", F.floor(from_low * DENSITY_BOXES).alias("box"), from_low.alias("at")
+    ).withColumn("left", F.col("at") - F.col("box") / DENSITY_BOXES)
+    sums = []
+    for side, v in (("left", F.col("left")), ("right", 1 / DENSITY_BOXES - F.col("left"))):
+        weight = F.exp(-(v * v) / 2)
+        sums += [F.sum(F.pow(v, F.lit(float(k))) * weight).alias(f"{side}{k}") for k in range(DENSITY_TERMS)]
+    boxes = placed.groupBy("segment", "box").agg(*sums)
+
+    def kernel(side: str) -> Column:
+        total = F.col(f"{side}{DENSITY_TERMS - 1}")
+        for k in range(DENSITY_TERMS - 1, 0, -1):
+            total = F.col(f"{side}{k - 1}") + total * F.col("u") / k
+        return F.exp(-(F.col("u") * F.col("u")) / 2) * total
+
+    ahead = (F.col("x") - F.col("lo")) / F.col("h") - F.col("box") / DENSITY_BOXES  # of the box's lower edge
+    near = boxes.join(F.broadcast(grid), "segment").withColumn("ahead", ahead).withColumn(
+        "u", F.when(F.col("ahead") >= 0, F.col("ahead")).otherwise(1 / DENSITY_BOXES - F.col("ahead"))
     )
+    value = F.when(F.col("ahead") >= 0, kernel("left")).otherwise(kernel("right"))
+    dens = near.groupBy("segment", "point", "x", "n", "h").agg(F.sum(value).alias("_k"))
     return dens.select(
         "segment", F.col("point").cast("int").alias("point"), "x",
-        (F.col("_k") / (F.col("n") * F.col("h") * F.lit(norm))).alias("density"),
+        (F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"),
     )
 
 
