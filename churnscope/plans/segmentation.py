@@ -23,9 +23,9 @@ SEGMENT_SCHEMA = (
 
 
 def write_segments(seg: DataFrame, location: str, fmt: str = "parquet") -> DataFrame:
-    """Write the segment table as a new committed version (Parquet, or CSV with a header),
-    sorted by member_id within files so a point lookup skips row groups; return it read back."""
-    sinks.write_table(seg.select(*SEGMENT_TABLE_COLUMNS).sortWithinPartitions("member_id"), location, fmt=fmt)
+    """Write the segment table as a new committed version (Parquet, or CSV with a header), each
+    file with its own range of members, so that a lookup opens one file; return it read back."""
+    sinks.write_sorted(seg.select(*SEGMENT_TABLE_COLUMNS), location, "member_id", fmt=fmt)
     schema = T._parse_datatype_string(SEGMENT_SCHEMA)
     return sinks.read_table(seg.sparkSession, location, schema, fmt=fmt).select(*SEGMENT_TABLE_COLUMNS)
 
@@ -240,11 +240,23 @@ def member_profile(seg: DataFrame, playbook: DataFrame, member_id) -> DataFrame:
 
 
 def member_profile_lookup(spark: SparkSession, folder: str, member_id: int | None = None, saved: str | None = None) -> DataFrame:
-    """Profile of one member; by default the member with the smallest id in the segment table."""
-    study = Study(spark, folder)
-    seg = _seg(spark, folder, saved, salary=True)
-    key = F.lit(member_id) if member_id is not None else seg.select(F.min("member_id")).scalar()
-    return member_profile(seg, study.tables.playbook(), key)
+    """Profile of one member; by default the member with the smallest id in the segment table.
+
+    In a segment table saved at `saved`, only the files that may hold the member are opened.
+    """
+    playbook = Study(spark, folder).tables.playbook()
+    if saved is None:
+        seg = _seg(spark, folder, salary=True)
+        key = F.lit(member_id) if member_id is not None else seg.select(F.min("member_id")).scalar()
+        return member_profile(seg, playbook, key)
+    if member_id is None:
+        ranges = sinks.key_ranges(spark, saved)
+        smallest = F.min("member_id") if ranges is None else F.min("low")
+        member_id = (_seg(spark, folder, saved) if ranges is None else ranges).agg(smallest).first()[0]
+    found = sinks.read_key(spark, saved, "member_id", member_id, T._parse_datatype_string(SEGMENT_SCHEMA))
+    if found is None:
+        raise FileNotFoundError(f"no complete segment table under {saved}")
+    return member_profile(found, playbook, member_id)
 
 
 def points_balance_by_card(spark: SparkSession, folder: str, saved: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.session import delete_path
@@ -69,6 +70,47 @@ def write_table(df: DataFrame, location: str, partition_by=(), fmt: str = "parqu
     return path
 
 
+RANGES = "_ranges"  # Spark's readers skip names that begin with an underscore
+
+
+def write_sorted(df: DataFrame, location: str, key: str, fmt: str = "parquet") -> str:
+    """Write `df` as a new version in which every file holds its own range of `key`.
+
+    Beside the files lies a small table of the smallest and largest key of each, by which `read_key`
+    finds the file of one key without opening the others.
+    """
+    path = write_table(df.repartitionByRange(key).sortWithinPartitions(key), location, fmt=fmt)
+    rows = _reader(df.sparkSession, df.schema, fmt).load(path)
+    ranges = rows.groupBy(F.col("_metadata.file_name").alias("file")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    ranges.coalesce(1).write.parquet(f"{path}/{RANGES}")
+    return path
+
+
+def key_ranges(spark: SparkSession, location: str) -> DataFrame | None:
+    """(file, low, high) of the newest version, or None if there is none or it has no such table."""
+    path = latest_version(spark, location)
+    if path is None:
+        return None
+    p, fs = _fs(spark, f"{path}/{RANGES}/_SUCCESS")
+    if not fs.exists(p):
+        return None
+    return spark.read.parquet(f"{path}/{RANGES}").withColumn("file", F.concat(F.lit(f"{path}/"), "file"))
+
+
+def read_key(spark: SparkSession, location: str, key: str, value, schema: T.StructType, fmt: str = "parquet") -> DataFrame | None:
+    """The rows of the newest version whose `key` is `value`, from the files whose range holds it.
+
+    None when there is no version.  A version written without ranges is searched whole.
+    """
+    ranges = key_ranges(spark, location)
+    if ranges is None:
+        table = read_table(spark, location, schema, fmt)
+        return None if table is None else table.where(F.col(key) == value)
+    files = [r["file"] for r in ranges.where(F.lit(value).between(F.col("low"), F.col("high"))).collect()]
+    rows = _reader(spark, schema, fmt).load(files) if files else spark.createDataFrame([], schema)
+    return rows.where(F.col(key) == value)
+
+
 # Snapshots of a table that stay readable after newer ones; older ones of the same run are removed.
 KEPT_SNAPSHOTS = 3
 _snapshots: dict[str, list[str]] = {}
@@ -87,17 +129,19 @@ def write_snapshot(df: DataFrame, location: str) -> str:
     return mine[-1]
 
 
+def _reader(spark: SparkSession, schema: T.StructType | None, fmt: str):
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.options(**CSV_OPTIONS) if fmt == "csv" else reader
+
+
 def read_table(spark: SparkSession, location: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame | None:
     """The newest committed version of a table, or None when there is none."""
     path = latest_version(spark, location)
     if path is None:
         return None
-    r = spark.read.format(fmt)
-    if schema is not None:
-        r = r.schema(schema)
-    if fmt == "csv":
-        r = r.options(**CSV_OPTIONS)
-    return r.load(path)
+    return _reader(spark, schema, fmt).load(path)
 
 
 def write_csv(df: DataFrame, location: str) -> str:

@@ -3,6 +3,7 @@
 import csv
 import os
 
+import pytest
 
 from churnscope.sources import sinks
 
@@ -46,6 +47,48 @@ def test_old_snapshots_of_the_run_go_and_the_newest_stay(spark, tmp_path):
     assert len(left) == 1 + sinks.KEPT_SNAPSHOTS and left[0].endswith(first.rsplit("/", 1)[-1])
 
 
+@pytest.fixture
+def many_files(spark):
+    """Keep Spark from joining small partitions, so that small tables have several files too."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "csv"])
+def test_a_key_is_read_from_its_own_file(spark, many_files, tmp_path, fmt):
+    loc = str(tmp_path / "a folder" / "sorted")
+    table = spark.range(2000).selectExpr("id * 7919 % 2000 * 2 AS id", "id AS place")
+    assert sinks.read_key(spark, loc, "id", 4, table.schema, fmt) is None
+    sinks.write_sorted(table.repartition(5), loc, "id", fmt)
+    files = len(sinks.read_table(spark, loc, table.schema, fmt).inputFiles())
+    for key in (0, 1998, 3998):
+        found = sinks.read_key(spark, loc, "id", key, table.schema, fmt)
+        assert len(found.inputFiles()) == 1 < files
+        assert [r.place * 7919 % 2000 * 2 for r in found.collect()] == [key]
+    assert sinks.read_key(spark, loc, "id", -1, table.schema, fmt).count() == 0
+    assert sinks.read_key(spark, loc, "id", 7, table.schema, fmt).count() == 0
+    sinks.write_table(table, loc, fmt=fmt)  # a version without ranges
+    assert sinks.read_key(spark, loc, "id", 4, table.schema, fmt).count() == 1
+    sinks.write_sorted(table.limit(0), loc, "id", fmt)
+    assert sinks.read_key(spark, loc, "id", 4, table.schema, fmt).count() == 0
+
+
+def test_profile_lookup_opens_one_file_of_a_saved_table(spark, many_files, sf0001, tmp_path):
+    from churnscope.plans import segmentation
+    loc = str(tmp_path / "saved")
+    table = segmentation.segment_table_build(spark, sf0001, loc)
+    ids = sorted(r.member_id for r in table.select("member_id").collect())
+    first = segmentation.member_profile_lookup(spark, sf0001, saved=loc)
+    assert [r.member_id for r in first.collect()] == [ids[0]]
+    assert first.collect() == segmentation.member_profile_lookup(spark, sf0001).collect()
+    one = segmentation.member_profile_lookup(spark, sf0001, ids[len(ids) // 2], saved=loc)
+    assert one.count() == 1 and sum("v-" in f for f in one.inputFiles()) == 1
+    assert segmentation.member_profile_lookup(spark, sf0001, -5, saved=loc).count() == 0
+
+
 def test_reports_read_a_saved_table_and_no_raw_activity(spark, sf0001, tmp_path):
     from churnscope.plans import segmentation
     loc = str(tmp_path / "saved")
