@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnscope.config import CARD_TIERS, EDUCATION_LEVELS, MODEL_DUMMIES, StudyConfig
 from churnscope.functions import code_of
 from churnscope.operators.ordering import exact_percentiles
+from churnscope.operators.selection import exact_quantiles
 
 
 def null_negative(df: DataFrame, col: str = "salary") -> DataFrame:
@@ -15,11 +16,20 @@ def null_negative(df: DataFrame, col: str = "salary") -> DataFrame:
     return df.withColumn(col, F.when(F.col(col) >= 0, F.col(col)))
 
 
+# Groups whose medians are found in the same passes over the rows; more groups are ordered instead.
+GROUPS_AT_ONCE = 64
+
+
 def group_medians(df: DataFrame, col: str, by: str) -> DataFrame:
     """Exact median of `col` per non-NULL `by` value, as (by, median)."""
+    out = f"_{col}_median"
     keyed = df.where(F.col(by).isNotNull())
-    med = exact_percentiles(keyed, col, [0.5], by=[by])
-    return med.select(by, F.col("p0").alias(f"_{col}_median"))
+    groups = [r[0] for r in keyed.select(by).distinct().limit(GROUPS_AT_ONCE + 1).collect()]
+    if len(groups) > GROUPS_AT_ONCE:
+        return exact_percentiles(keyed, col, [0.5], by=[by]).select(by, F.col("p0").alias(out))
+    wide = keyed.select(*[F.when(F.col(by) == F.lit(g), F.col(col)).alias(f"g{i}") for i, g in enumerate(groups)])
+    found = exact_quantiles(wide, {f"g{i}": [0.5] for i in range(len(groups))}) if groups else {}
+    return df.sparkSession.createDataFrame([(g, found[f"g{i}"][0]) for i, g in enumerate(groups)], df.select(by).schema.add(out, "double"))
 
 
 def impute_group_median(df: DataFrame, col: str = "salary", by: str = "province") -> DataFrame:
@@ -34,9 +44,8 @@ def impute_group_median(df: DataFrame, col: str = "salary", by: str = "province"
 
 
 def global_median(df: DataFrame, col: str) -> float | None:
-    """Exact median of the column over all rows (a fitted scalar), NULL when no values."""
-    rows = exact_percentiles(df, col, [0.5]).collect()
-    return rows[0]["p0"] if rows else None
+    """Exact median of the column over all rows (a fitted scalar), None when no values."""
+    return exact_quantiles(df, {col: [0.5]})[col][0]
 
 
 def impute_global_median(df: DataFrame, col: str = "salary") -> DataFrame:
@@ -55,7 +64,7 @@ def salary_cleaning(members: DataFrame, by: str = "province") -> DataFrame:
     """
     base = members.select("member_id", by, F.col("salary").alias("salary_raw"), F.col("salary"))
     step1 = null_negative(base)
-    step2 = impute_group_median(step1, "salary", by).checkpoint()  # the last median reads it twice
+    step2 = impute_group_median(step1, "salary", by)
     step3 = impute_global_median(step2, "salary")
     return step3.select("member_id", "salary_raw", "salary")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnscope.operators.ordering import exact_percentiles
+from churnscope.operators.selection import exact_quantiles
 
 
 def table_shape(name: str, df: DataFrame) -> DataFrame:
@@ -38,8 +38,7 @@ def describe_column(df: DataFrame, col: str = "salary") -> DataFrame:
         F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"), F.max(c).alias("max"),
     )
-    q = exact_percentiles(df, col, [0.25, 0.5, 0.75])
-    q1, q2, q3 = q.select("p0").scalar(), q.select("p1").scalar(), q.select("p2").scalar()
+    q1, q2, q3 = (F.lit(q).cast("double") for q in exact_quantiles(df, {col: [0.25, 0.5, 0.75]})[col])
     return stats.select(
         "count", "mean", F.when(F.col("count") >= 2, F.col("std")).alias("std"), "min",
         q1.alias("q25"), q2.alias("q50"), q3.alias("q75"), "max",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.config import RISK_BUCKETS, VALUE_TIERS, StudyConfig
-from churnscope.operators.ordering import exact_percentiles
+from churnscope.operators.selection import exact_quantiles
 
 
 def heuristic_churn_score(features: DataFrame) -> DataFrame:
@@ -26,10 +26,8 @@ def heuristic_prob() -> Column:
 
 def fit_value_edges(population: DataFrame, col: str = "clv") -> tuple | None:
     """The interpolated 25th, 50th and 75th percentiles of `col` (fitted scalars)."""
-    rows = exact_percentiles(population, col, [0.25, 0.5, 0.75]).collect()
-    if not rows:
-        return None
-    return rows[0]["p0"], rows[0]["p1"], rows[0]["p2"]
+    edges = exact_quantiles(population, {col: [0.25, 0.5, 0.75]})[col]
+    return None if edges[0] is None else tuple(edges)
 
 
 def tier_of(col: str, edges: tuple | None) -> Column:
