@@ -20,26 +20,29 @@ def null_negative(df: DataFrame, col: str = "salary") -> DataFrame:
 GROUPS_AT_ONCE = 64
 
 
-def group_medians(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Exact median of `col` per non-NULL `by` value, as (by, median)."""
-    out = f"_{col}_median"
+def group_medians(df: DataFrame, col: str, by: str) -> DataFrame | dict:
+    """Exact median of `col` per non-NULL `by` value: a dict for few groups, else (by, median) rows."""
     keyed = df.where(F.col(by).isNotNull())
-    groups = [r[0] for r in keyed.select(by).distinct().limit(GROUPS_AT_ONCE + 1).collect()]
-    if len(groups) > GROUPS_AT_ONCE:
-        return exact_percentiles(keyed, col, [0.5], by=[by]).select(by, F.col("p0").alias(out))
-    wide = keyed.select(*[F.when(F.col(by) == F.lit(g), F.col(col)).alias(f"g{i}") for i, g in enumerate(groups)])
-    found = exact_quantiles(wide, {f"g{i}": [0.5] for i in range(len(groups))}) if groups else {}
-    return df.sparkSession.createDataFrame([(g, found[f"g{i}"][0]) for i, g in enumerate(groups)], df.select(by).schema.add(out, "double"))
+    value = F.col(col).cast("double")
+    sizes = keyed.groupBy(by).agg(F.count(F.when(~F.isnan(value), value)).alias("n")).limit(GROUPS_AT_ONCE + 1).collect()
+    if len(sizes) > GROUPS_AT_ONCE:
+        return exact_percentiles(keyed, col, [0.5], by=[by]).select(by, F.col("p0").alias(f"_{col}_median"))
+    names = {f"g{i}": r for i, r in enumerate(sizes)}
+    wide = keyed.select(*[F.when(F.col(by) == F.lit(r[by]), F.col(col)).alias(g) for g, r in names.items()])
+    found = exact_quantiles(wide, {g: [0.5] for g in names}, count={g: r["n"] for g, r in names.items()})
+    return {r[by]: found[g][0] for g, r in names.items()}
 
 
 def impute_group_median(df: DataFrame, col: str = "salary", by: str = "province") -> DataFrame:
-    """Fill NULL `col` with the exact median of its `by` group; rows with a NULL group keep NULL.
-
-    The medians (one row per group) are checkpointed once, so the join and any later
-    statistic over the filled column reuse them instead of recomputing them.
-    """
-    med = group_medians(df, col, by).checkpoint(eager=True)
-    out = df.join(med, by, "left")
+    """Fill NULL `col` with the exact median of its `by` group; rows with a NULL group keep NULL."""
+    medians = group_medians(df, col, by)
+    if isinstance(medians, dict):
+        fill = F.lit(None).cast("double")
+        for group, median in medians.items():
+            fill = F.when(F.col(by) == F.lit(group), F.lit(median)).otherwise(fill)
+        return df.withColumn(col, F.coalesce(F.col(col), fill))
+    # one row per group, checkpointed so that later statistics over the filled column reuse it
+    out = df.join(medians.checkpoint(eager=True), by, "left")
     return out.withColumn(col, F.coalesce(F.col(col), F.col(f"_{col}_median"))).drop(f"_{col}_median")
 
 

@@ -1,9 +1,10 @@
 """Exact percentiles of several columns at once, without sorting or shuffling any rows.
 
-Every order statistic is closed in by passes of plain aggregates over all columns together: a sketch
-gives two values around it, the next pass counts the rows below and at both, and collects what lies
-strictly between if that is little, else sketches it again.  A value that very many rows share becomes
-a bound and drops out of the stretch between, so any distribution ends after a few passes.
+Every order statistic is closed in by passes of plain aggregates over all columns together.  A sketch
+that has room for all values gives it at once.  Of more values, the sketch gives two around it; the
+next pass counts the rows below and at both, and collects what lies strictly between if that is little,
+else sketches it again.  A value that very many rows share becomes a bound and drops out of the stretch
+between, so any distribution ends after a few passes.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The sketch misses a rank by at most one row in so many.
-ACCURACY = 10_000
+# The sketch misses a rank by at most one row in so many, and by none if it has half as many.
+ACCURACY = 100_000
 # Most values of one stretch that are collected to the driver.
 MOST_COLLECTED = 20_000
 # Stretches into which a sketch cuts what is still too much to collect.
@@ -43,26 +44,37 @@ def _measures(k: int, b: _Bracket, most: int) -> list[Column]:
     ]
 
 
-def exact_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]], most: int = MOST_COLLECTED) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]], most: int = MOST_COLLECTED,
+                    count: Mapping[str, int] | None = None) -> dict[str, list[float | None]]:
     """Percentiles of each column in `wanted` by linear interpolation at position p × (n − 1).
 
+    `count` holds the number of values of each column, if that is known.
+
     NULL and NaN values are skipped; a column without values gives None for each of its percentiles.
     """
     names = {c: f"v{i}" for i, c in enumerate(wanted)}
     number = {c: F.col(c).cast("double") for c in wanted}
     values = df.select(*[F.when(~F.isnan(number[c]), number[c]).alias(v) for c, v in names.items()])
-    near = 2 / ACCURACY
-    around = {c: [min(max(p + d, 0.0), 1.0) for p in probs for d in (-near, near)] for c, probs in wanted.items()}
-    first = values.agg(*[m for c, v in names.items() for m in (F.count(v).alias(f"n{v}"), F.percentile_approx(v, around[c], ACCURACY).alias(v))]).first()
-    count = {c: first[f"n{v}"] for c, v in names.items()}
+    if count is None:
+        counted = values.agg(*map(F.count, names.values())).first()
+        count = dict(zip(wanted, counted))
     positions = {c: [p * (count[c] - 1) for p in probs] for c, probs in wanted.items() if count[c]}
+    ranks = {c: sorted({f(x) for x in at for f in (math.floor, math.ceil)}) for c, at in positions.items()}
     found: dict[tuple[str, int], float] = {}
     open_: dict[tuple[str, int], _Bracket] = {}
-    for c, at in positions.items():
-        for i, position in enumerate(at):
-            low, high = first[names[c]][2 * i : 2 * i + 2]
-            bracket = _Bracket(names[c], low, high, 8 * count[c] / ACCURACY)
-            open_.update({(c, rank): bracket for rank in (math.floor(position), math.ceil(position))})
+    if not ranks:
+        return {c: [None] * len(probs) for c, probs in wanted.items()}
+    near = {c: 0 if 2 * count[c] < ACCURACY else 2 / ACCURACY for c in ranks}
+    around = {c: [min(max((r + 0.5) / count[c] + d, 0.0), 1.0) for r in at for d in (-near[c], near[c])] for c, at in ranks.items()}
+    sketched = values.agg(*[F.percentile_approx(names[c], around[c], ACCURACY) for c in ranks]).first()
+    for (c, at), bounds in zip(ranks.items(), sketched):
+        low, high = dict(zip(at, bounds[::2])), dict(zip(at, bounds[1::2]))
+        for rank in at:
+            if near[c]:  # neighbouring ranks share a bracket
+                bracket = _Bracket(names[c], low.get(rank - 1, low[rank]), high.get(rank + 1, high[rank]), 8 * count[c] / ACCURACY)
+                open_[c, rank] = bracket
+            else:
+                found[c, rank] = low[rank]
     while open_:
         brackets = list(dict.fromkeys(open_.values()))
         row = values.agg(*[m for k, b in enumerate(brackets) for m in _measures(k, b, most)]).first()
