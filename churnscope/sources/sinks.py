@@ -153,3 +153,11 @@ def mark_committed(spark: SparkSession, version_path: str) -> None:
     """Write the `_SUCCESS` marker of a version assembled from several writes."""
     p, fs = _fs(spark, version_path.rstrip("/") + "/_SUCCESS")
     fs.create(p, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    p, fs = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()

@@ -5,9 +5,11 @@ Layers:
    partitioned by year and malformed rows to a quarantine, both through Spark's file sink, whose
    commit log together with the query checkpoint makes every row land exactly once.
 2. rollups: the valid table is read back as a stream and aggregated with state kept by Spark
-   (no watermark, so a row loaded months late still updates its member or month).  After each
-   micro-batch the complete result is written as a new committed snapshot; a batch replayed after
-   a failure writes the same snapshot again, so readers never see a partial or doubled result.
+   (no watermark, so a row loaded months late still updates its member or month).  Features and
+   outcome-window flights are kept by member: a micro-batch hands on only the members it changed,
+   and only their buckets are written.  Results that depend on all members are written whole, as a
+   new committed snapshot.  A batch replayed after a failure writes the same values again, so
+   readers never see a partial or doubled result.
 
 Every job runs with trigger availableNow: it processes what has arrived, in several batches, and
 stops; run it again later (with the same locations) to pick up new loads.
@@ -22,7 +24,7 @@ from churnscope import schemas
 from churnscope.config import SEGMENT_TABLE_COLUMNS, StudyConfig
 from churnscope.operators import features, labels
 from churnscope.plans.study import Study
-from churnscope.sources import ingest, sinks
+from churnscope.sources import ingest, keyed, sinks
 from churnscope.sources.tables import bind
 
 ACTIVITY_COLUMNS = [f.name for f in schemas.ACTIVITY.fields]
@@ -81,6 +83,14 @@ def _snapshots(agg: DataFrame, name: str, out: str, write_batch) -> None:
     _run(q)
 
 
+def _changes(agg: DataFrame, name: str, out: str, apply_batch) -> None:
+    """Run an aggregation, handing `apply_batch` only the groups that each batch changed."""
+    q = (agg.writeStream.outputMode("update")
+         .option("checkpointLocation", f"{out}/_checkpoints/{name}")
+         .foreachBatch(apply_batch).trigger(availableNow=True).start())
+    _run(q)
+
+
 def member_rollup_stream(stream: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Per-member features and outcome-window flights, the same aggregates as the batch rollup."""
     in_features = F.col("year") == cfg.feature_year
@@ -94,12 +104,14 @@ def member_rollup_stream(stream: DataFrame, cfg: StudyConfig = StudyConfig()) ->
 
 
 def maintain_member_features(spark: SparkSession, out: str, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Keep `out`/member_features current from the valid stream; return the newest snapshot."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_snapshot(features.features_from_rollup(batch, cfg), f"{out}/member_features")
+    """Keep `out`/member_features current from the valid stream; return the table as it stands.
+
+    A batch writes only the buckets of the members it has rows of."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(features.features_from_rollup(batch, cfg), f"{out}/member_features", "member_id")
 
-    _snapshots(member_rollup_stream(valid_stream(spark, out), cfg), "member_features", out, write)
-    return sinks.read_table(spark, f"{out}/member_features")
+    _changes(member_rollup_stream(valid_stream(spark, out), cfg), "member_features", out, apply)
+    return keyed.read(spark, f"{out}/member_features")
 
 
 def maintain_monthly_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -140,18 +152,23 @@ def maintain_monthly_totals(spark: SparkSession, out: str) -> DataFrame:
 
 
 def maintain_churn_labels(spark: SparkSession, out: str, members: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
-    """Keep `out`/churn_labels current for every clean member; a late row with flights can turn
-    a member from churned to active."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        flights = batch.select("member_id", "label_flights")
-        sinks.write_snapshot(labels.churn_labels_from(members, flights), f"{out}/churn_labels")
+    """Keep the outcome-window flights of every member current under `out`/label_flights; return the
+    labels of all clean members that follow from them.
+
+    A late row with flights can turn a member from churned to active; it rewrites only that member's
+    bucket."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        keyed.upsert(batch, f"{out}/label_flights", "member_id")
 
     window_rows = valid_stream(spark, out).where(features.label_window(cfg))
     agg = window_rows.groupBy("member_id").agg(
         F.coalesce(F.sum("flights"), F.lit(0)).cast("long").alias("label_flights")
     )
-    _snapshots(agg, "churn_labels", out, write)
-    return sinks.read_table(spark, f"{out}/churn_labels")
+    _changes(agg, "churn_labels", out, apply)
+    flights = keyed.read(spark, f"{out}/label_flights")
+    if flights is None:
+        flights = spark.createDataFrame([], "member_id long, label_flights long")
+    return labels.churn_labels_from(members, flights)
 
 
 def refresh_segment_table(spark: SparkSession, out: str, folder: str, cfg: StudyConfig = StudyConfig()) -> DataFrame:
