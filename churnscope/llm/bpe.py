@@ -23,6 +23,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: stands further left or right: text cut there encodes to the same ids as the whole.
 _BREAK = re.compile(r"(?<=\S)(?=[ \n])")
 
+#: White space too long for the library's pattern, which needs stack space for each character.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{4096,}")
+
 LEAF_CHARS = 1024
 
 
@@ -39,9 +42,20 @@ class ByteBpe:
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
-        self._encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self._library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
         self._bytes = {rank: token for token, rank in table.items()}
 
+    def _encode(self, text: str) -> list[int]:
+        """Ids of a text.  Of a long run of white space, all but the last character are one piece, or the
+        whole run at the text's end, as the split pattern has it."""
+        ids, start = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self._library.encode_ordinary(text[start : run.start()])
+            ids += self._library._encode_single_piece(text[run.start() : end])
+            start = end
+        return ids + self._library.encode_ordinary(text[start:]) if start else self._library.encode_ordinary(text)
+
     def _leaf(self, text: str) -> Part:
         first = _BREAK.search(text)
         if not first:

@@ -49,3 +49,11 @@ def test_repeated_rows_are_encoded_once_each_with_their_columns(documents, ranks
     got = sorted(tuple(r) for r in bpe.encode_documents(documents(rows), ranks, "source").collect())
     ids = plain.encode_ordinary("one two")
     assert got == [(1, "web", ids), (1, "web", ids), (2, "book", [])]
+
+
+def test_long_white_space(ranks, plain):
+    coder = bpe.ByteBpe(ranks)
+    for text in (" " * 5000 + "x", "a" + "\n" * 5000 + "b", "a" + " \n" * 3000, "a" + "\t" * 4096 + " b", "\x1c" * 5000 + " z"):
+        assert coder.encode(text) == plain.encode_ordinary(text)
+    for text in (" " * 2_000_000 + "x", "\n" * 2_000_000):  # too long for the library's pattern
+        assert coder.decode(coder.encode(text)) == text.encode()
