@@ -44,9 +44,42 @@ def test_links_and_groups_match_comparing_all_pairs(spark, monkeypatch, part):
     assert all(got[i][0] <= expected[i][0] for i in expected)  # never a false link
 
 
-def test_passes_grow_with_the_logarithm_of_the_table():
-    counts = [embeddings.pass_count(10**k) for k in range(2, 10)]
-    assert counts == sorted(counts) and counts[0] < 8 and counts[-1] < 80
+def test_passes_grow_with_the_planes_that_part_a_window():
+    counts = [embeddings.pass_count(planes) for planes in range(0, 40, 4)]
+    assert counts == sorted(counts) and counts[0] == 1 and counts[3] < 20
+
+
+@pytest.fixture
+def shuffle_partitions(spark):
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    yield lambda number: spark.conf.set(setting, number)
+    spark.conf.set(setting, before)
+
+
+def test_short_ranges_lose_no_links(spark, shuffle_partitions):
+    rng = np.random.default_rng(5)
+    centers = rng.standard_normal((15, 16))
+    vectors = np.concatenate([centers, centers + 0.05 * rng.standard_normal((15, 16))]).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    for number in (1, 8, 50):
+        shuffle_partitions(number)
+        got = embeddings.near_duplicates(table, passes=1).collect()  # one window holds all 30
+        assert sum(r.n_links for r in got) == 30, number
+
+
+def test_pairs_in_a_crowded_region_are_found(spark):
+    rng = np.random.default_rng(9)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    axis = unit(rng.standard_normal(64))
+    crowd = unit(axis * 2 + unit(rng.standard_normal((4000, 64))))  # mutual cosine near 0.8
+    near = unit(crowd[:150] + 0.29 * unit(rng.standard_normal((150, 64))))  # cosine near 0.96
+    table = np.concatenate([crowd, near, unit(rng.standard_normal((8000, 64)))])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<float>").repartition(8)
+    got = {r.vec_id: r.component_id for r in embeddings.near_duplicates(rows).collect()}
+    pairs = [(i, 4000 + i) for i in range(150) if crowd[i] @ near[i] >= 0.951]
+    assert len(pairs) > 100
+    assert np.mean([got[a] == got[b] for a, b in pairs]) >= 0.95
 
 
 def test_empty_table(spark):
