@@ -148,3 +148,25 @@ def test_every_decision_table_case(spark):
     got = {r["member_id"]: (r["engaged"], r["risk_bucket"], r["segment"]) for r in segments.segment_members(df).collect()}
     for i, c in enumerate(combos):
         assert got[i] == _expected_segment(*c), c
+
+
+def test_every_quadrant_has_its_own_action(spark):
+    from churnscope.operators import segments
+
+    rows = [(1, "High Value", "High Risk"), (2, "Mid-High Value", None), (3, "Low Value", "High Risk"), (4, None, "Low Risk")]
+    quadrants = segments.quadrant_segments(spark.createDataFrame(rows, "member_id long, value_tier string, risk_bucket string"))
+    got = {r.member_id: (r.quadrant, r.action) for r in segments.quadrant_actions(quadrants).collect()}
+    names = ["High Value - At Risk", "High Value - Loyal", "Low Value - At Risk", "Low Value - Stable"]
+    assert got == {k: (name, segments.QUADRANT_ACTIONS[name]) for k, name in enumerate(names, 1)}
+    assert len({action for _, action in got.values()}) == 4
+
+
+def test_sampled_members_are_repeatable_and_vary_with_the_seed(spark):
+    from churnscope.operators import reports
+
+    rows = [(k, "Champions" if k % 3 else "Promising") for k in range(300)]
+    seg = spark.createDataFrame(rows, "member_id long, segment string")
+    draws = [{r.segment: r.member_id for r in reports.sample_member(seg.repartition(n), seed).collect()} for n, seed in ((1, 42), (5, 42), (3, 7), (3, 8))]
+    assert draws[0] == draws[1] and len({d["Champions"] for d in draws[1:]}) > 1
+    assert all(dict(rows)[member] == segment for d in draws for segment, member in d.items())
+    assert reports.sample_member(seg.limit(0), 1).count() == 0
