@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_WITH_DIGIT = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*+")
-_BEFORE = re.compile(r"(\S{1,24})\s{1,8}\Z")
-_AFTER = re.compile(r"\s{1,8}(\S{1,24})")
+_WORD = re.compile(r"\S+")
+_PLAIN = re.compile(r"([A-Z]?)[^\W\d_A-Z]{1,50}+([^\w\s:=]{0,3})")
+_PIECE = re.compile(r"\S.{0,1000000}\S*", re.DOTALL)  # long texts are split into words piece by piece
 
 
 def _luhn(digits: str) -> bool:
@@ -73,28 +74,164 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
-def word_features(word: str, before: str, after: str) -> list[str]:
-    """Shape features of a word and its neighbours, for the conditional random field."""
+def _shape_features(word: str) -> list[str]:
+    """Features of a word's own form."""
     shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[A-Z]", "A", re.sub(r"[0-9]", "9", word[:64])))
     runs = re.sub(r"(.)\1+", r"\1", shape)
     digits, letters = shape.count("9"), shape.count("a") + shape.count("A")
-    cue = before.lower().strip(".,;:!?\"'()")
     size = min(len(word), 40) // 4
+    field = re.match(r"\W*(\w{2,24})[=:].", word)
     return [
         "bias", f"runs={runs}", f"size={size}", f"digits={min(digits, 12)}", f"turns={min(len(runs), 8)}",
         f"both={digits > 0 and letters > 0}:{size > 2}", f"upper={shape.count('A') > 2}:{size > 2}",
-        f"signs={''.join(sorted({c for c in shape if c not in 'aA9'}))[:6]}", f"cue={cue}", f"cue={cue}:{min(digits, 6)}",
-        f"next={after.lower()[:12] if not _DIGIT.search(after) else '9'}",
+        f"signs={''.join(sorted({c for c in shape if c not in 'aA9'}))[:6]}", f"field={field[1].lower() if field else ''}",
     ]
 
 
-class Tagger(NamedTuple):
-    """Weights of a linear-chain conditional random field."""
+def _cue(word: str) -> str:
+    """A word as a hint to what follows; a colon or the end of a sentence stays."""
+    return word[:32].lower().strip(",;\"'()")
 
-    kinds: list[str]
-    features: dict[str, int]
-    emission: np.ndarray  # features x kinds
-    transition: np.ndarray  # kinds x kinds
+
+def _content(word: str) -> int:
+    """How a word is taken up by a hint: its digits up to 6; without any, 7 when it begins with a capital, else 0."""
+    return min(sum(map(word[:64].count, "0123456789")), 6) or 7 * ("A" <= word[:1] <= "Z")
+
+
+def _following(word: str) -> str:
+    return "9" if _DIGIT.search(word[:64]) else word[:12].lower()
+
+
+def word_features(words: list[str], at: int) -> list[str]:
+    """Features of one word of a text: its shape, the two words before it and the one after."""
+    earlier, before, word, after = ["", "", *words, ""][at : at + 4]
+    cue = _cue(before)
+    return [*_shape_features(word), f"cue={cue}", f"cue={cue}:{_content(word)}", f"earlier={_cue(earlier)}", f"next={_following(after)}"]
+
+
+class _Codes(dict):
+    """Codes of the words seen so far, each worked out at its first use."""
+
+    def __init__(self, tagger: Tagger):
+        self.tagger = tagger
+
+    def __missing__(self, word: str) -> int:
+        code = self[word] = self.tagger.code(word)
+        return code
+
+
+class Tagger:
+    """A linear-chain conditional random field over the words of a text.
+
+    `features` names the rows of `emission` (features x kinds); `transition` is kinds x kinds, and
+    kind 0 is clean.  What a word adds to its own score and to its neighbours' is looked up once per
+    distinct word and then kept, so that whole texts are scored by numpy.
+    """
+
+    KEPT_WORDS = 300_000
+    SLICE = 1 << 17  # words scored at once
+
+    def __init__(self, kinds: list[str], features: dict[str, int], emission: np.ndarray, transition: np.ndarray):
+        self.kinds, self.features, self.emission, self.transition = kinds, features, emission, transition
+        known = {name.split("=", 1)[1] for name in features if name.startswith(("cue=", "earlier="))}
+        self._cues = {cue: i for i, cue in enumerate(sorted(known), 1)}
+        self._nexts = {name[5:]: i for i, name in enumerate((n for n in features if n.startswith("next=")), 1)}
+        names = ["\0", *self._cues]  # place 0 stands for all unknown words
+        self._before = np.array([[self._sum([f"cue={c}", f"cue={c}:{d}"]) for d in range(8)] for c in names])
+        self._earlier = np.array([self._sum([f"earlier={c}"]) for c in names])
+        self._after = np.array([self._sum([f"next={n}"]) for n in ["\0", *self._nexts]])
+        # the most that two transitions can gain by giving a word each kind instead of clean
+        gain = (transition - transition[:, :1]).max(0) + (transition - transition[:1]).max(1)
+        self._margin = gain[1:]
+        self._forget()
+
+    def __reduce__(self):
+        return Tagger, (self.kinds, self.features, self.emission, self.transition)
+
+    def _sum(self, names: list[str]) -> np.ndarray:
+        return self.emission[[self.features[n] for n in names if n in self.features]].sum(0)
+
+    def _forget(self) -> None:
+        self._codes = _Codes(self)
+        self._forms: dict[tuple, int] = {}
+        self._own: list[np.ndarray] = []
+
+    def _form(self, key: tuple, word: str) -> int:
+        """Number of a word's form; words with equal `key` have equal shape features."""
+        if key not in self._forms:
+            self._forms[key] = len(self._own)
+            self._own.append(self._sum(_shape_features(word)))
+        return self._forms[key]
+
+    def code(self, word: str) -> int:
+        """A word's form (from bit 40), place as a hint (16 to 35), content (36 to 39) and place as a follower."""
+        plain = _PLAIN.fullmatch(word)
+        form = self._form((plain[1] != "", plain[2], min(len(word), 40) // 4) if plain else tuple(_shape_features(word)), word)
+        content = 7 * (plain[1] != "") if plain else _content(word)
+        after = self._nexts.get(word[:12].lower() if plain else _following(word), 0)
+        return form << 40 | content << 36 | self._cues.get(_cue(word), 0) << 16 | after
+
+    def tag(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        """(word number, kind) of all words that aren't clean on the best path through each text.
+
+        Texts begin and end beside clean words.  A word whose score for clean leads by more than any
+        two transitions could make up is clean on every best path, so Viterbi runs between those.
+        """
+        if len(self._codes) > self.KEPT_WORDS:
+            self._forget()
+        code, edge = self._codes.__getitem__, self._codes[""]
+        parts, starts, length = [np.full(2, edge)], [], 2
+        for text in texts:
+            starts.append(length)
+            for piece in _PIECE.finditer(text):
+                parts.append(np.fromiter(map(code, piece[0].split()), np.int64))
+                length += len(parts[-1])
+            parts.append(np.full(2, edge))
+            length += 2
+        words, own = np.concatenate(parts), np.array(self._own)
+        places, scores = [], []
+        for low in range(2, length - 1, self.SLICE):
+            at = np.arange(low, min(low + self.SLICE, length - 1))
+            word, hint = words[at], words[low - 2 : at[-1]] >> 16 & 0xFFFFF
+            score = own[word >> 40] + self._before[hint[1:], word >> 36 & 15]
+            score += self._earlier[hint[:-1]] + self._after[words[at + 1] & 0xFFFF]
+            doubtful = (word != edge) & (score[:, 1:] + self._margin >= score[:, :1]).any(1)
+            places.append(at[doubtful])
+            scores.append(score[doubtful])
+        found: list[list[tuple[int, int]]] = [[] for _ in texts]
+        if not sum(map(len, places)):
+            return found
+        at = np.concatenate(places)
+        first = np.flatnonzero(np.diff(at, prepend=-1) > 1)
+        kinds = viterbi(np.concatenate(scores), first, np.diff(first, append=len(at)), self.transition)
+        marked = np.flatnonzero(kinds)
+        rows = np.searchsorted(starts, at[marked], "right") - 1
+        for row, place, kind in zip(rows.tolist(), at[marked].tolist(), kinds[marked].tolist()):
+            found[row].append((place - starts[row], kind))
+        return found
+
+
+def viterbi(score: np.ndarray, first: np.ndarray, length: np.ndarray, transition: np.ndarray) -> np.ndarray:
+    """Best kind of each word of many runs at once, each run with clean words on both sides.
+
+    `score` holds the runs' words one after the other; runs of like length are decoded together.
+    """
+    kinds = np.zeros(len(score), np.int64)
+    scale = np.ceil(np.log2(length))
+    for one in np.unique(scale):
+        start, size = first[scale == one], length[scale == one]
+        best, back, stay = transition[0] + score[start], [], np.arange(len(transition), dtype=np.int8)
+        for i in range(1, size.max()):
+            reach, on = best[:, :, None] + transition, (i < size)[:, None]
+            back.append(np.where(on, reach.argmax(1).astype(np.int8), stay))
+            best = np.where(on, reach.max(1) + score[start + np.minimum(i, size - 1)], best)
+        at = (best + transition[:, 0]).argmax(1)
+        for i in range(size.max() - 1, -1, -1):
+            on = i < size
+            kinds[start[on] + i] = at[on]
+            if i:
+                at = back[i - 1][np.arange(len(at)), at]
+    return kinds
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -121,7 +258,7 @@ def train(lines: Iterable[str] = LABELLED_LINES, steps: int = 400, decay: float
     kinds = [CLEAN, *sorted({k for _, tags in rows for k in tags} - {CLEAN})]
     names: dict[str, int] = {}
     longest, number = max(len(w) for w, _ in rows), len(rows)
-    seen = [[[names.setdefault(f, len(names)) for f in word_features(w, (["", *ws])[i], ([*ws, ""])[i + 1])] for i, w in enumerate(ws)] for ws, _ in rows]
+    seen = [[[names.setdefault(f, len(names)) for f in word_features(ws, i)] for i in range(len(ws))] for ws, _ in rows]
     active = np.zeros((number, longest, len(names)), dtype=np.float32)
     gold, mask = np.zeros((number, longest, len(kinds))), np.zeros((number, longest))
     for r, (_, tags) in enumerate(rows):
@@ -152,63 +289,21 @@ def train(lines: Iterable[str] = LABELLED_LINES, steps: int = 400, decay: float
     return Tagger(kinds, names, emission, transition)
 
 
-def viterbi(tagger: Tagger, runs: list[list[list[int]]]) -> list[np.ndarray]:
-    """Best kinds of many word runs at once, each with clean words on both sides."""
-    if not runs:
-        return []
-    lengths = np.array([len(run) for run in runs])
-    score = np.zeros((len(runs), lengths.max(), len(tagger.kinds)))
-    for r, run in enumerate(runs):
-        for i, features in enumerate(run):
-            score[r, i] = tagger.emission[features].sum(0)
-    best, back = tagger.transition[0] + score[:, 0], []
-    for i in range(1, score.shape[1]):
-        reach = best[:, :, None] + tagger.transition
-        on = (i < lengths)[:, None]
-        back.append(np.where(on, reach.argmax(1), np.arange(score.shape[2])))
-        best = np.where(on, reach.max(1) + score[:, i], best)
-    at = (best + tagger.transition[:, 0]).argmax(1)
-    path = [at]
-    for step in reversed(back):
-        at = step[np.arange(len(runs)), at]
-        path.insert(0, at)
-    return [tags[:n] for tags, n in zip(np.stack(path, 1), lengths)]
-
-
-def _runs(text: str) -> list[list[tuple[int, int]]]:
-    """Runs of neighbouring words that hold a digit."""
-    runs: list[list[tuple[int, int]]] = []
-    for m in _WITH_DIGIT.finditer(text):
-        if runs and text[runs[-1][-1][1] : m.start()].isspace() and len(runs[-1]) < 64:
-            runs[-1].append(m.span())
-        else:
-            runs.append([m.span()])
-    return runs
-
-
 def find_spans(texts: list[str], tagger: Tagger) -> list[list[Span]]:
-    """All spans of each text: the exact patterns', then the tagger's that touch none of those.
-
-    The tagger labels only words with a digit; all others count as clean, so each run of words
-    with digits is decoded on its own.
-    """
+    """All spans of each text: the exact patterns', then the tagger's words that touch none of those."""
     found = [base_spans(t) for t in texts]
-    places, runs = [], []
-    for row, text in enumerate(texts):
-        for run in _runs(text) if _DIGIT.search(text) else ():
-            words = [text[a:b] for a, b in run]
-            first, last = _BEFORE.search(text, max(0, run[0][0] - 32), run[0][0]), _AFTER.match(text, run[-1][1])
-            around = [first[1] if first else "", *words, last[1] if last else ""]
-            places.append((row, run))
-            runs.append([[tagger.features[f] for f in word_features(w, around[i], around[i + 2]) if f in tagger.features] for i, w in enumerate(words)])
-    extra: dict[int, list[Span]] = {}
-    for (row, run), tags in zip(places, viterbi(tagger, runs)):
-        taken = found[row]
-        for (start, end), tag in zip(run, tags):
-            if tag and not any(a < end and start < b for _, a, b in taken):
-                extra.setdefault(row, []).append((tagger.kinds[tag], start, end))
-    for row, spans in extra.items():
-        found[row] = found[row] + sorted(spans)
+    for text, spans, tags in zip(texts, found, tagger.tag(texts)):
+        if not tags:
+            continue
+        taken = sorted((a, b) for _, a, b in spans)
+        starts, ends = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+        kinds, extra = dict(tags), []
+        for number, word in enumerate(islice(_WORD.finditer(text), tags[-1][0] + 1)):
+            if number in kinds:
+                before = bisect_left(starts, word.end())
+                if not before or ends[before - 1] <= word.start():
+                    extra.append((tagger.kinds[kinds[number]], *word.span()))
+        spans += sorted(extra)
     return found
 
 
