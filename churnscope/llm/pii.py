@@ -29,7 +29,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _WORD = re.compile(r"\S+")
 _PLAIN = re.compile(r"([A-Z]?)[^\W\d_A-Z]{1,50}+([^\w\s:=]{0,3})")
-_PIECE = re.compile(r"\S.{0,1000000}\S*", re.DOTALL)  # long texts are split into words piece by piece
+_PIECE = re.compile(r"\S.{0,200000}\S*", re.DOTALL)  # long texts are split into words piece by piece
 
 
 def _luhn(digits: str) -> bool:
@@ -128,8 +128,9 @@ class Tagger:
     distinct word and then kept, so that whole texts are scored by numpy.
     """
 
-    KEPT_WORDS = 300_000
-    SLICE = 1 << 17  # words scored at once
+    KEPT_WORDS = 100_000
+    KEPT_FORMS = 20_000
+    SLICE = 1 << 15  # words scored at once
 
     def __init__(self, kinds: list[str], features: dict[str, int], emission: np.ndarray, transition: np.ndarray):
         self.kinds, self.features, self.emission, self.transition = kinds, features, emission, transition
@@ -143,7 +144,9 @@ class Tagger:
         # the most that two transitions can gain by giving a word each kind instead of clean
         gain = (transition - transition[:, :1]).max(0) + (transition - transition[:1]).max(1)
         self._margin = gain[1:]
-        self._forget()
+        self._codes = _Codes(self)
+        self._forms: dict[tuple, int] = {}
+        self._own: list[np.ndarray] = []
 
     def __reduce__(self):
         return Tagger, (self.kinds, self.features, self.emission, self.transition)
@@ -151,11 +154,6 @@ class Tagger:
     def _sum(self, names: list[str]) -> np.ndarray:
         return self.emission[[self.features[n] for n in names if n in self.features]].sum(0)
 
-    def _forget(self) -> None:
-        self._codes = _Codes(self)
-        self._forms: dict[tuple, int] = {}
-        self._own: list[np.ndarray] = []
-
     def _form(self, key: tuple, word: str) -> int:
         """Number of a word's form; words with equal `key` have equal shape features."""
         if key not in self._forms:
@@ -177,13 +175,16 @@ class Tagger:
         Texts begin and end beside clean words.  A word whose score for clean leads by more than any
         two transitions could make up is clean on every best path, so Viterbi runs between those.
         """
-        if len(self._codes) > self.KEPT_WORDS:
-            self._forget()
+        if len(self._forms) > self.KEPT_FORMS:
+            for kept in (self._codes, self._forms, self._own):
+                kept.clear()
         code, edge = self._codes.__getitem__, self._codes[""]
         parts, starts, length = [np.full(2, edge)], [], 2
         for text in texts:
             starts.append(length)
             for piece in _PIECE.finditer(text):
+                if len(self._codes) > self.KEPT_WORDS:
+                    self._codes.clear()  # codes in use stay valid, as forms keep their numbers
                 parts.append(np.fromiter(map(code, piece[0].split()), np.int64))
                 length += len(parts[-1])
             parts.append(np.full(2, edge))
