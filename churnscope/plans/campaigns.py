@@ -185,3 +185,42 @@ def campaign_calendar(spark: SparkSession, folder: str, year: int = 2018, out: s
     location = out or work_path(spark, "campaign_calendar")
     sinks.write_table(planned, location, partition_by=["due_month"])
     return sinks.read_table(spark, location, planned.schema).select("member_id", "campaign", "due_month", "action")
+
+
+def points_expiry_schedule(spark: SparkSession, folder: str, years: int = 2) -> DataFrame:
+    """Unspent points by member and the month in which they expire, `years` after they were earned.
+
+    Redemptions use up the earliest points first.  Activity is first summed by month, so the running
+    total sees one row per member and month, however many rows a member has.
+    """
+    held = lambda c: F.sum(F.when((F.col(c) > 0) & ~F.isnan(c), F.col(c)).otherwise(0.0))
+    months = Study(spark, folder).valid.groupBy("member_id", "year", "month").agg(
+        held("points_accumulated").alias("earned"), held("points_redeemed").alias("redeemed")
+    )
+    member = Window.partitionBy("member_id")
+    so_far = F.sum("earned").over(member.orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0))
+    left = months.withColumn("unspent", so_far - F.sum("redeemed").over(member)).withColumn("expiring_points", F.least("earned", "unspent"))
+    return left.where("expiring_points > 0").select(
+        "member_id", F.make_date(F.col("year") + years, "month", F.lit(1)).alias("expiry_month"), "earned", "expiring_points"
+    )
+
+
+def winback_contact_list(spark: SparkSession, folder: str, least_rate: float = 0.05) -> DataFrame:
+    """Hibernating members with their win-back attempts so far, and whether to stop contacting them.
+
+    An attempt is a contact date; it won the member back if they flew in one of the three months after
+    it.  Members with two attempts or more and a rate below `least_rate` are suppressed.
+    """
+    audience = segmentation.campaign_audiences(spark, folder).where("campaign = 'Hibernating'").select("member_id")
+    contacts = _outcomes(spark, folder).where("campaign = 'Hibernating'").select("member_id", "contact_date").distinct()
+    flown = Study(spark, folder).valid.where("flights > 0").groupBy("member_id").agg(F.collect_set(_month_number("year", "month")).alias("flown"))
+    month = _month_number(F.year("contact_date"), F.month("contact_date"))
+    won = F.coalesce(F.arrays_overlap("flown", F.array(month + 1, month + 2, month + 3)), F.lit(False))
+    tried = contacts.join(flown, "member_id", "left").groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(won).alias("win_backs")
+    )
+    rate = F.try_divide("win_backs", "attempts")
+    return audience.join(tried, "member_id", "left").fillna(0, ["attempts", "win_backs"]).select(
+        "member_id", "attempts", "win_backs", rate.alias("win_back_rate"),
+        F.when((F.col("attempts") >= 2) & (rate < least_rate), 1).otherwise(0).alias("suppressed"),
+    )

@@ -172,3 +172,24 @@ def trigger_anniversary(spark: SparkSession, folder: str, year: int = 2018, mont
     hit = m.where((F.col("enrollment_month") == month) & (F.col("enrollment_year") < year))
     return hit.select("member_id", "enrollment_year", (F.lit(year) - F.col("enrollment_year")).cast("int").alias("years_enrolled"))
 
+
+def missing_activity_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Months of 2017 and 2018, from enrolment on, for which a clean member has no activity row.
+
+    `used_for` names the part of the study that would take such a month for one without flights:
+    'features', 'label' or NULL.  The months a member has are bits of one number, so activity is
+    shuffled as one small row per member.
+    """
+    study = Study(spark, folder)
+    held = study.valid.where("year IN (2017, 2018)").groupBy("member_id").agg(
+        F.expr("bit_or(shiftleft(1L, (year - 2017) * 12 + month - 1))").alias("held")
+    )
+    first = F.greatest(F.lit(0), (F.col("enrollment_year") - 2017) * 12 + F.col("enrollment_month") - 1)
+    members = study.members.where(F.col("enrollment_month").between(1, 12)).select("member_id", first.alias("first")).where("first < 24")
+    spans = members.join(held, "member_id", "left").select(
+        "member_id", F.coalesce("held", F.lit(0).cast("long")).alias("held"), F.explode(F.sequence("first", F.lit(23))).alias("at")
+    )
+    return spans.where(F.getbit("held", "at") == 0).select(
+        "member_id", F.expr("CAST(2017 + at DIV 12 AS INT)").alias("year"), (F.col("at") % 12 + 1).alias("month"),
+        F.when(F.col("at") < 12, "features").when(F.col("at") < 18, "label").alias("used_for"),
+    )

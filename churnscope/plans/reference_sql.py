@@ -506,6 +506,36 @@ SELECT p.segment AS campaign, count(r.member_id) AS contacts, count(DISTINCT r.m
        count(score) / nullif(count(r.member_id), 0) AS survey_rate,
        100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / nullif(count(score), 0) AS nps
 FROM segment_playbook p LEFT JOIN rated r ON r.campaign = p.segment GROUP BY p.segment"""
+POINTS_EXPIRY_SCHEDULE = """
+, months AS (
+  SELECT member_id, make_date(CAST(year AS BIGINT), CAST(month AS BIGINT), 1) AS m,
+         sum(CASE WHEN points_accumulated > 0 AND NOT isnan(points_accumulated) THEN points_accumulated ELSE 0 END) AS earned,
+         sum(CASE WHEN points_redeemed > 0 AND NOT isnan(points_redeemed) THEN points_redeemed ELSE 0 END) AS redeemed
+  FROM valid_activity GROUP BY ALL),
+spent AS (SELECT member_id, sum(redeemed) AS redeemed FROM months GROUP BY member_id),
+rest AS (
+  SELECT a.member_id, a.m, a.earned,
+         greatest(0, any_value(s.redeemed) - coalesce(sum(b.earned), 0)) AS still_spent
+  FROM months a JOIN spent s ON s.member_id = a.member_id LEFT JOIN months b ON b.member_id = a.member_id AND b.m < a.m
+  GROUP BY a.member_id, a.m, a.earned)
+SELECT member_id, CAST(m + INTERVAL 2 YEAR AS DATE) AS expiry_month, earned, earned - still_spent AS expiring_points
+FROM rest WHERE earned > still_spent"""
+WINBACK_CONTACT_LIST = f"""
+, audience AS ({CAMPAIGN_AUDIENCES}),
+tries AS (
+  SELECT c.member_id, c.contact_date, EXISTS (SELECT 1 FROM valid_activity a WHERE a.member_id = c.member_id AND a.flights > 0
+    AND a.year * 12 + a.month - year(c.contact_date) * 12 - month(c.contact_date) BETWEEN 1 AND 3) AS won
+  FROM (SELECT DISTINCT member_id, contact_date FROM campaign_outcomes WHERE campaign = 'Hibernating') c)
+SELECT a.member_id, count(t.contact_date) AS attempts, count(*) FILTER (WHERE won) AS win_backs, avg(CAST(won AS INTEGER)) AS win_back_rate,
+       CASE WHEN count(t.contact_date) >= 2 AND avg(CAST(won AS INTEGER)) < 0.05 THEN 1 ELSE 0 END AS suppressed
+FROM audience a LEFT JOIN tries t ON t.member_id = a.member_id WHERE a.campaign = 'Hibernating' GROUP BY a.member_id"""
+MISSING_ACTIVITY_MONTHS = """
+, span AS (SELECT y AS year, m AS month FROM (VALUES (2017), (2018)) a(y), range(1, 13) b(m))
+SELECT c.member_id, CAST(s.year AS INTEGER) AS year, CAST(s.month AS INTEGER) AS month,
+       CASE WHEN s.year = 2017 THEN 'features' WHEN s.month <= 6 THEN 'label' END AS used_for
+FROM clean_members c JOIN span s ON (s.year, s.month) >= (c.enrollment_year, c.enrollment_month)
+WHERE c.enrollment_month BETWEEN 1 AND 12
+  AND NOT EXISTS (SELECT 1 FROM valid_activity a WHERE a.member_id = c.member_id AND a.year = s.year AND a.month = s.month)"""
 CAMPAIGN_CALENDAR = f"""
 , audience AS ({CAMPAIGN_AUDIENCES}),
 running AS (
@@ -590,6 +620,9 @@ def reference_queries() -> dict[str, str]:
         "campaign_uplift": CAMPAIGN_UPLIFT,
         "playbook_success_metrics": PLAYBOOK_SUCCESS_METRICS,
         "campaign_calendar": CAMPAIGN_CALENDAR,
+        "points_expiry_schedule": POINTS_EXPIRY_SCHEDULE,
+        "winback_contact_list": WINBACK_CONTACT_LIST,
+        "missing_activity_months": MISSING_ACTIVITY_MONTHS,
         "member_features_stream": MEMBER_ACTIVITY_FEATURES,
         "monthly_activity_stream": MONTHLY_ACTIVITY_TREND,
         "churn_labels_stream": CHURN_LABELS,

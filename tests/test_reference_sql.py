@@ -17,6 +17,7 @@ ODD_SUBSET = [
     "campaign_audiences", "value_risk_crosstab", "segment_by_province", "card_churn_rates",
     "lapse_month_distribution", "redemption_after_drop", "churn_density_by_segment", "table_shapes",
     "campaign_uplift", "campaign_calendar", "card_upgrade_candidates", "playbook_success_metrics",
+    "points_expiry_schedule", "winback_contact_list", "missing_activity_months",
 ]
 
 
