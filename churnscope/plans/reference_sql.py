@@ -536,6 +536,34 @@ SELECT c.member_id, CAST(s.year AS INTEGER) AS year, CAST(s.month AS INTEGER) AS
 FROM clean_members c JOIN span s ON (s.year, s.month) >= (c.enrollment_year, c.enrollment_month)
 WHERE c.enrollment_month BETWEEN 1 AND 12
   AND NOT EXISTS (SELECT 1 FROM valid_activity a WHERE a.member_id = c.member_id AND a.year = s.year AND a.month = s.month)"""
+POINT_IN_TIME_TRAINING_SET = """
+, cutoffs AS (SELECT make_date(2018, m, 1) AS cutoff, 2018 * 12 + m AS at FROM range(1, 8) r(m)),
+known AS (
+  SELECT c.cutoff, a.* FROM valid_activity a JOIN cutoffs c
+  ON a.year * 12 + a.month BETWEEN c.at - 12 AND c.at - 1 AND a.loaded_at < c.cutoff + INTERVAL 9 DAY),
+later AS (
+  SELECT c.cutoff, a.member_id, sum(coalesce(a.flights, 0)) AS flights FROM valid_activity a JOIN cutoffs c
+  ON a.year * 12 + a.month BETWEEN c.at AND c.at + 5 GROUP BY ALL),
+joined AS (
+  SELECT *, make_date(CAST(enrollment_year AS BIGINT), CAST(enrollment_month AS BIGINT), 1) AS enrolled
+  FROM clean_members WHERE enrollment_month BETWEEN 1 AND 12),
+sums AS (
+  SELECT member_id, cutoff, CAST(coalesce(sum(flights), 0) AS BIGINT) AS total_flights, avg(flights) AS avg_monthly_flights,
+    max(flights) AS max_monthly_flights, count(*) FILTER (WHERE flights > 0) AS active_months,
+    coalesce(sum(distance), 0.0) AS total_distance, avg(distance) AS avg_distance,
+    coalesce(sum(points_accumulated), 0.0) AS points_accumulated, coalesce(sum(points_redeemed), 0.0) AS points_redeemed,
+    CAST(coalesce(sum(flights) FILTER (WHERE month IN (6, 7, 8)), 0) AS BIGINT) AS summer_flights,
+    CAST(coalesce(sum(flights) FILTER (WHERE month IN (12, 1, 2)), 0) AS BIGINT) AS winter_flights,
+    CAST(coalesce(sum(flights) FILTER (WHERE month IN (10, 11, 12)), 0) AS BIGINT) AS q4_flights
+  FROM known GROUP BY member_id, cutoff)
+SELECT s.member_id, s.cutoff, total_flights, avg_monthly_flights, max_monthly_flights, active_months, total_distance, avg_distance,
+  points_accumulated, points_redeemed, CASE WHEN points_accumulated > 0 THEN points_redeemed / points_accumulated ELSE 0.0 END AS redemption_rate,
+  active_months / 12.0 AS flight_consistency, summer_flights, winter_flights, q4_flights,
+  CAST(trunc(date_diff('day', m.enrolled, s.cutoff) / 30.44) AS INTEGER) AS tenure_months,
+  CAST(coalesce(m.enrollment_type = '2018 Promotion', FALSE) AS INTEGER) AS is_promo,
+  CAST(coalesce(l.flights, 0) = 0 AS INTEGER) AS label
+FROM sums s JOIN joined m ON m.member_id = s.member_id AND m.enrolled < s.cutoff
+LEFT JOIN later l ON l.member_id = s.member_id AND l.cutoff = s.cutoff"""
 CAMPAIGN_CALENDAR = f"""
 , audience AS ({CAMPAIGN_AUDIENCES}),
 running AS (
@@ -620,6 +648,7 @@ def reference_queries() -> dict[str, str]:
         "campaign_uplift": CAMPAIGN_UPLIFT,
         "playbook_success_metrics": PLAYBOOK_SUCCESS_METRICS,
         "campaign_calendar": CAMPAIGN_CALENDAR,
+        "point_in_time_training_set": POINT_IN_TIME_TRAINING_SET,
         "points_expiry_schedule": POINTS_EXPIRY_SCHEDULE,
         "winback_contact_list": WINBACK_CONTACT_LIST,
         "missing_activity_months": MISSING_ACTIVITY_MONTHS,

@@ -18,6 +18,7 @@ ODD_SUBSET = [
     "lapse_month_distribution", "redemption_after_drop", "churn_density_by_segment", "table_shapes",
     "campaign_uplift", "campaign_calendar", "card_upgrade_candidates", "playbook_success_metrics",
     "points_expiry_schedule", "winback_contact_list", "missing_activity_months",
+    "point_in_time_training_set",
 ]
 
 
