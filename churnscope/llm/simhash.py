@@ -13,6 +13,8 @@ from churnscope.llm.graph import connected_components
 from churnscope.session import checkpoint_dir
 
 SEED = 42
+#: Most fingerprints of one variant that are compared with each other; larger groups are cut further.
+PAIRWISE = 64
 
 
 def simhash(text: str | None, shingle: int = 3) -> int:
@@ -45,33 +47,57 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     )
 
 
-def near_fingerprints(marks: DataFrame) -> DataFrame:
-    """Links (src, dst) that join every two distinct fingerprints at 2 or fewer differing bits.
-
-    `marks` holds distinct fingerprints.  Two fingerprints at distance 2 or less differ by at most
-    one bit in one of their two 32-bit segments, so they share a segment variant in which that bit
-    is a wildcard.  The variants are joined by equality; a fingerprint that shares none has no
-    partner.  The rest is verified without comparing a crowded variant's members pair by pair: two
-    fingerprints lie within two bits exactly if one value lies within one bit of both, so each
-    meets its partners at its own value or at one of its 64 one-bit changes.  At most 65
-    fingerprints can meet at a value, and all of them are true partners.
+def _variants(rows: DataFrame, width: int) -> DataFrame:
+    """Every row under the one-wildcard variants of the next two segments of `width` bits.
+
+    A row's `known` bits are those it is compared on and `value` is what they hold; its next segments
+    start at bit `at`.  `used` marks wildcards in which two rows must differ to count as met here:
+    rows that agree on a whole segment share all its variants but meet only in the first.
     """
-    variants = marks.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(63))).alias("bit")).select(
+    signed = lambda bits: F.lit(bits - (1 << 64) if bits >> 63 else bits).cast("long")
+    cuts = []
+    for start, other in ((0, width), (width, 0)):
+        for hole in range(start, start + width):
+            known = (((1 << width) - 1) << start) ^ (1 << hole)
+            used = 1 << hole if hole > start else 0
+            cuts.append(F.struct(signed(known).alias("known"), signed(used).alias("used"), F.lit(other).alias("at")))
+    return rows.select("fingerprint", "known", "used", "at", F.explode(F.array(*cuts)).alias("cut")).select(
         "fingerprint",
-        F.col("bit").cast("byte").alias("bit"),
-        F.expr("shiftright(fingerprint, IF(bit < 32, 32, 0)) & 4294967295L & ~shiftleft(1L, bit % 32)").alias("rest"),
-    )
-    shared = variants.groupBy("bit", "rest").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    candidates = variants.join(shared, ["bit", "rest"], "left_semi").select("fingerprint").distinct().checkpoint()
-    changes = F.array(F.lit(0).cast("long"), *(F.lit(1 << k if k < 63 else -(1 << 63)).cast("long") for k in range(64)))
-    meetings = candidates.select("fingerprint", F.explode(changes).alias("change")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("value")
-    )
-    first = meetings.groupBy("value").agg(F.min("fingerprint").alias("src"), F.count("*").alias("n")).where("n > 1")
-    return (
-        meetings.join(first, "value").where("src <> fingerprint")
-        .select("src", F.col("fingerprint").alias("dst")).distinct()
-    )
+        F.expr("known | shiftleft(cut.known, at)").alias("known"),
+        F.expr("used | shiftleft(cut.used, at)").alias("used"),
+        F.expr("at + cut.at").alias("at"),
+    ).withColumn("value", F.col("fingerprint").bitwiseAND(F.col("known")))
+
+
+def near_fingerprints(marks: DataFrame) -> DataFrame:
+    """Every pair (src, dst) of distinct fingerprints at 2 or fewer differing bits, src the smaller.
+
+    `marks` holds distinct fingerprints.  Of the two 32-bit segments of such a pair, one differs by
+    at most one bit, so the two share a variant of it in which that bit is a wildcard.  An equality
+    join on the variants brings them together, and their bits are then compared.  Where more than
+    PAIRWISE fingerprints share a variant, the segment they were not compared on is cut in two in
+    the same way: again one half differs by at most one bit.  After three cuts 2,048 fingerprints at
+    most can share a variant, so no group grows with the table.  A pair may come more than once.
+    """
+    checkpoint_dir(marks.sparkSession)
+    rows = marks.select("fingerprint", F.lit(0).cast("long").alias("known"), F.lit(0).cast("long").alias("used"), F.lit(0).alias("at"))
+    links = None
+    for width in (32, 16, 8):
+        variants = _variants(rows, width)
+        shared = variants.groupBy("known", "value").agg(F.count("*").alias("n")).where("n > 1")
+        met = variants.join(shared, ["known", "value"]).checkpoint()
+        few = met if width == 8 else met.where(F.col("n") <= PAIRWISE)
+        left = few.select("known", "value", "used", F.col("fingerprint").alias("src"))
+        right = few.select("known", "value", F.col("fingerprint").alias("dst"))
+        differ = F.col("src").bitwiseXOR(F.col("dst"))
+        found = left.join(right, ["known", "value"]).where(
+            (F.col("src") < F.col("dst")) & (F.bit_count(differ) <= 2) & (differ.bitwiseAND(F.col("used")) == F.col("used"))
+        ).select("src", "dst")
+        links = found if links is None else links.union(found)
+        rows = met.where(F.col("n") > PAIRWISE)
+        if rows.isEmpty():
+            break
+    return links
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:

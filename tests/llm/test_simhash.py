@@ -1,9 +1,11 @@
 import random
 import re
 
+import pytest
 import xxhash
 
-from churnscope.llm.simhash import near_duplicates, near_fingerprints
+from churnscope.llm import simhash
+from churnscope.llm.simhash import near_duplicates
 
 
 def plain_simhash(text):
@@ -42,25 +44,17 @@ def test_groups_match_comparing_all_pairs(spark, documents):
     assert {r.doc_id: r.component_id for r in got} == groups_by_pairs(marks)
 
 
-def test_links_cover_every_near_pair_of_a_crowded_group(spark):
+@pytest.mark.parametrize("pairwise", [1, 8, 64])
+def test_links_are_all_near_pairs_of_crowded_groups(spark, monkeypatch, pairwise):
+    monkeypatch.setattr(simhash, "PAIRWISE", pairwise)  # small: variants are cut down to the last segments
     rng = random.Random(9)
-    center = rng.getrandbits(64)
-    marks = {center ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4))) for _ in range(300)}
+    centers = [rng.getrandbits(64), 0, (1 << 64) - 1]
+    marks = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(4))) for c in centers for _ in range(150)}
+    marks |= {centers[0] ^ (low << 20) for low in range(64)}
     signed = lambda m: m - (1 << 64) if m >> 63 else m
-    links = near_fingerprints(spark.createDataFrame([(signed(m),) for m in marks], "fingerprint long")).collect()
-    label = {m: m for m in marks}
-
-    def root(m):
-        while label[m] != m:
-            m = label[m]
-        return m
-
-    for r in links:
-        a, b = r.src % (1 << 64), r.dst % (1 << 64)
-        assert (a ^ b).bit_count() <= 2
-        label[root(a)] = root(b)
-    expected = groups_by_pairs({m: m for m in marks})
-    assert len({root(m) for m in marks}) == len(set(expected.values()))
+    links = simhash.near_fingerprints(spark.createDataFrame([(signed(m),) for m in marks], "fingerprint long")).collect()
+    near = {tuple(sorted((signed(a), signed(b)))) for a in marks for b in marks if 0 < (a ^ b).bit_count() <= 2}
+    assert {tuple(r) for r in links} == near
 
 
 def test_repeated_rows_and_missing_ids(spark, documents):
