@@ -253,9 +253,9 @@ def link_statistics(docs: DataFrame, vocabularies: tuple[bytes, bytes], block_by
         ]
         return pa.table(columns)
 
-    counts = blocks.ask(documents, None, count, "block int, pair long, n long").checkpoint()
+    counts = blocks.conclude(documents, None, count, "block int, pair long, n long").checkpoint()
     totals = counts.groupBy("pair").agg(F.sum("n").alias("total"))
     # a B id meets each A id at most once here, so its group is no larger than a vocabulary
     of_b = Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF))
     totals = totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
-    return blocks.ask(documents, counts.select("block", "pair").join(totals, "pair"), judge, RESULT)
+    return blocks.conclude(documents, counts.select("block", "pair").join(totals, "pair"), judge, RESULT)

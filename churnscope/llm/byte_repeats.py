@@ -231,6 +231,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
             "n_removed": pa.array(removed, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept_sha256": pa.array(digests, pa.string()),
         })
 
-    often = blocks.answer(blocks.ask(documents, None, ask_anchors), count_anchors)
-    earlier = blocks.answer(blocks.ask(documents, often, send_passages), sort_passages)
-    return blocks.ask(documents, often.union(earlier), keep, RESULT)
+    often = blocks.answer(blocks.ask(documents, None, ask_anchors, number), count_anchors, number)
+    earlier = blocks.answer(blocks.ask(documents, often, send_passages, number), sort_passages, number)
+    return blocks.conclude(documents, often.union(earlier), keep, RESULT)

@@ -137,9 +137,9 @@ def _phrase_counts(docs: DataFrame, words: DataFrame, least: int, block_bytes: i
     """(head, tail, n) of every phrase of two to four words that occurs `least` times in its language."""
     number, _ = blocks.layout(docs, block_bytes)
     documents = docs.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(number)).cast("int"))
-    asked = blocks.ask(documents, None, _distinct_words, "block int, lang string, word string")
+    asked = blocks.conclude(documents, None, _distinct_words, "block int, lang string, word string")
     answers = asked.join(words.select("lang", "word", "number"), ["lang", "word"])
-    paths = blocks.ask(documents, answers, _paths, "head long, tail long, n long")
+    paths = blocks.conclude(documents, answers, _paths, "head long, tail long, n long")
     # ranges of whole phrases: however common a word or a pair, its phrases spread over many tasks
     ranges = paths.repartitionByRange("head", "tail").sortWithinPartitions("head", "tail")
     states = ranges.mapInArrow(lambda batches: _common_states(batches, least), paths.schema)

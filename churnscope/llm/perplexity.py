@@ -234,6 +234,7 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
     def score(table: pa.Table, summary: pa.Table) -> pa.Table:
         if not len(table):
             return blocks.messages([])
+        table = blocks.opened(table)
         grams, models, places = _merged(table, folds)
         tables, cut = dict(zip(summary["block"].to_pylist(), summary["data"])), (ORDER - TABLE_ORDER) * 32
         senders, rows = list(zip(table["block"].to_pylist(), table["shard"].to_pylist(), places)), []
@@ -269,11 +270,11 @@ def perplexities(docs: DataFrame, trusted: DataFrame, block_bytes: int = blocks.
             "doc_id": table["doc_id"].cast(pa.int64()), "lang": table["lang"].cast(pa.string()), "perplexity": pa.array(found, mask=np.isnan(found)),
         })
 
-    asked = blocks.ask(documents, trusted, count)
-    summary = blocks.answer(blocks.answer(asked, summarise), complete)
+    asked = blocks.ask(documents, trusted, count, number)
+    summary = blocks.answer(blocks.answer(asked, summarise, folds), complete, folds)
     everywhere = summary.select(F.explode(F.sequence(F.lit(0), F.lit(number - 1))).alias("shard"), "block", "data")
-    scores = asked.groupBy("shard").cogroup(everywhere.groupBy("shard")).applyInArrow(score, blocks.MESSAGE)
-    return blocks.ask(documents, scores, average, "doc_id long, lang string, perplexity double")
+    scores = blocks.sent(asked.groupBy("shard").cogroup(everywhere.groupBy("shard")), score, "block", number)
+    return blocks.conclude(documents, scores, average, "doc_id long, lang string, perplexity double")
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = QUANTILE) -> DataFrame:

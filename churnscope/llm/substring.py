@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from churnscope.llm import blocks
 
 WINDOW = 13
-#: Counters of the sketch for each byte of text: some 16 for each window of words.
-COUNTERS_PER_BYTE = 3
+#: Counters in each row of the sketch for each byte of text: some five for each window of words.
+COUNTERS_PER_BYTE = 1
 
-SKETCH, EXACT = 0, 1
+#: Steps of messages: one for each row of the sketch, then the exact comparison.
+SKETCH_ROWS, EXACT = (0, 1), 2
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -24,21 +25,31 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _windows(docs: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, list[list[bytes]]]:
-    """Hash of each window of a block, the place of its first word, and the words of each document.
+def _windows(docs: pa.Table, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[bytes]]]:
+    """Both halves of the 128-bit hash of each window of a block, its first word's place, and the words of each document.
 
     Documents stand one after the other, so that places count through the whole block.
     """
     words = [t.as_py().encode().split() for t in docs.column("text")]
     lengths = np.array([len(w) for w in words])
-    one = np.fromiter((xxhash.xxh64_intdigest(w) for doc in words for w in doc), np.uint64, lengths.sum())
-    count = max(len(one) - window + 1, 0)
-    rolled, factor = np.zeros(count, np.uint64), np.uint64(0x9E3779B97F4A7C15)
-    for k in range(window):
-        rolled = rolled * factor + one[k : k + count]
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(w) for doc in words for w in doc), np.uint64).reshape(-1, 2)
+    count = max(len(digests) - window + 1, 0)
+    halves = []
+    for half, factor in enumerate((np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))):
+        one, rolled = digests[:, half].copy(), np.zeros(count, np.uint64)
+        for k in range(window):
+            rolled = rolled * factor + one[k : k + count]
+        halves.append(rolled)
     left = np.repeat(np.cumsum(lengths), lengths)[:count] - np.arange(count)  # words up to the document's end
     places = np.flatnonzero(left >= window)
-    return _mixed(rolled[places]), places, words
+    return _mixed(halves[0][places]), halves[1][places], places, words
+
+
+def _starts(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Where a new window begins among sorted ones: windows are equal if both halves of their hashes are."""
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (others[1:] != others[:-1])
+    return np.flatnonzero(new)
 
 
 def _by_shard(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -66,73 +77,80 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = blo
     Texts that are null or shorter than a window lose nothing; rows of one doc_id don't count
     against each other; rows without doc_id come after all others.
 
-    First every block of documents counts its windows in a sparse count-min sketch.  The shards of
-    the hash space merge the sketches and tell each block which of its windows may occur more than
-    once: a sketch never counts too little.  Only those windows are then grouped exactly, by their
-    64-bit hash, to find the smallest doc_id of each.  The sketch grows with the number of windows,
-    so at any size about one window in 16 passes it needlessly.
+    First every block of documents counts its windows in a sparse count-min sketch of two rows.  The
+    shards of the hash space merge the sketches and tell each block which counters exceed one.  A
+    window whose smaller counter does may occur more than once: a sketch never counts too little.  Only those windows are then grouped exactly, by their
+    128-bit hash, to find the smallest doc_id of each.  The sketch grows with the number of windows,
+    so at any size about one window in 25 passes it needlessly.
     """
     number, block_size = blocks.layout(docs, block_bytes)
     width = 1024 + COUNTERS_PER_BYTE * block_size  # counters of a shard
     documents = blocks.in_blocks(docs, number)
 
-    def cells(hashes: np.ndarray, shard: int) -> np.ndarray:
-        """Counter of each hash of a shard, in ascending order like the hashes."""
+    def cells(hashes: np.ndarray, others: np.ndarray, shard: int, row: int) -> np.ndarray:
+        """Counter of each window of a shard in a row of its sketch: either half of the hash picks one."""
+        if row:
+            return (others % np.uint64(width)).astype(np.int64)
         start = (shard << 64) // number
         return ((hashes - np.uint64(start)) // np.uint64((1 << 64) // number // width + 1)).astype(np.int64)
 
     def sketch(table: pa.Table, _: None) -> pa.Table:
-        hashes, block = np.sort(_windows(table, window)[0]), table["block"][0].as_py()
-        edges, rows = _by_shard(hashes, number), []
-        for shard in np.flatnonzero(np.diff(edges)):
-            found, counts = np.unique(cells(hashes[edges[shard] : edges[shard + 1]], int(shard)), return_counts=True)
-            rows.append((block, int(shard), SKETCH, np.int32(len(found)).tobytes() + np.packbits(counts > 1).tobytes() + _packed(found)))
+        hashes, others, *_ = _windows(table, window)
+        order, block = np.argsort(hashes), table["block"][0].as_py()
+        hashes, others, rows = hashes[order], others[order], []
+        edges = _by_shard(hashes, number)
+        for shard in np.flatnonzero(np.diff(edges)).tolist():
+            part = slice(edges[shard], edges[shard + 1])
+            for row in SKETCH_ROWS:
+                found, counts = np.unique(cells(hashes[part], others[part], shard, row), return_counts=True)
+                rows.append((block, shard, row, np.int32(len(found)).tobytes() + np.packbits(counts > 1).tobytes() + _packed(found)))
         return blocks.messages(rows)
 
     def merge(table: pa.Table) -> pa.Table:
-        parts = []
-        for data in table["data"].to_pylist():
+        total, parts = np.zeros((len(SKETCH_ROWS), width), np.uint8), []
+        for row, data in zip(table["step"].to_pylist(), table["data"].to_pylist()):
             count = int.from_bytes(data[:4], "little")
             end = 4 + (count + 7) // 8
-            parts.append((_unpacked(data[end:]), np.unpackbits(np.frombuffer(data[4:end], np.uint8), count=count)))
-        total = np.zeros(width, np.uint8)
-        for found, twice in parts:
-            total[found] = np.minimum(total[found] + 1 + twice, 2)
+            found, twice = _unpacked(data[end:]), np.unpackbits(np.frombuffer(data[4:end], np.uint8), count=count)
+            total[row, found] = np.minimum(total[row, found] + 1 + twice, 2)
+            parts.append(found.astype(np.int32))
         return blocks.messages(
-            (block, shard, SKETCH, np.packbits(total[found] > 1).tobytes())
-            for block, shard, (found, _) in zip(table["block"].to_pylist(), table["shard"].to_pylist(), parts)
+            (block, shard, row, np.packbits(total[row, found] > 1).tobytes())
+            for block, shard, row, found in zip(*(table[c].to_pylist() for c in ("block", "shard", "step")), parts)
         )
 
     def suspects(table: pa.Table, answers: pa.Table) -> tuple:
         """The block's distinct windows that may be repeated, and for each the smallest doc_id here."""
-        hashes, places, words = _windows(table, window)
+        hashes, others, places, words = _windows(table, window)
         ids = np.repeat(table["doc_id"].fill_null(blocks.NO_ID).to_numpy(), [len(w) for w in words])[places]
-        order = np.lexsort((ids, hashes))
-        edges, flags = _by_shard(hashes[order], number), np.zeros(len(hashes), bool)
-        for shard, data in blocks.received(answers, SKETCH).items():
-            part = slice(edges[shard], edges[shard + 1])
-            _, cell = np.unique(cells(hashes[order[part]], shard), return_inverse=True)
-            flags[part] = np.unpackbits(np.frombuffer(data, np.uint8))[cell]
+        order = np.lexsort((ids, others, hashes))
+        edges, flags = _by_shard(hashes[order], number), np.ones(len(hashes), bool)
+        for row in SKETCH_ROWS:
+            for shard, data in blocks.received(answers, row).items():
+                part = slice(edges[shard], edges[shard + 1])
+                _, cell = np.unique(cells(hashes[order[part]], others[order[part]], shard, row), return_inverse=True)
+                flags[part] &= np.unpackbits(np.frombuffer(data, np.uint8))[cell].astype(bool)
         order = order[flags]
-        first = np.flatnonzero(np.diff(hashes[order], prepend=~hashes[order[:1]])) if len(order) else order
-        return hashes[order], ids[order], places[order], first, words
+        return hashes[order], others[order], ids[order], places[order], _starts(hashes[order], others[order]), words
 
     def smallest(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return blocks.messages([])
-        hashes, ids, _, first, _ = suspects(table, answers)
+        hashes, others, ids, _, first, _ = suspects(table, answers)
         block, edges = table["block"][0].as_py(), _by_shard(hashes[first], number)
         return blocks.messages(
-            (block, int(s), EXACT, hashes[first[edges[s] : edges[s + 1]]].tobytes() + ids[first[edges[s] : edges[s + 1]]].tobytes())
+            (block, int(s), EXACT, b"".join(part[first[edges[s] : edges[s + 1]]].tobytes() for part in (hashes, others, ids)))
             for s in np.flatnonzero(np.diff(edges))
         )
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [np.frombuffer(d, np.uint64).reshape(2, -1) for d in table["data"].to_pylist()]
-        hashes, ids = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]).view(np.int64)
-        _, group = np.unique(hashes, return_inverse=True)
-        least = np.full(group.max() + 1, blocks.NO_ID)
-        np.minimum.at(least, group, ids)
+        parts = [np.frombuffer(d, np.uint64).reshape(3, -1) for d in table["data"].to_pylist()]
+        hashes, others, ids = np.concatenate(parts, axis=1)
+        ids, order = ids.view(np.int64), np.lexsort((others, hashes))
+        first = _starts(hashes[order], others[order])
+        group = np.empty(len(order), np.int64)
+        group[order] = np.repeat(np.arange(len(first)), np.diff(first, append=len(order)))
+        least = np.minimum.reduceat(ids[order], first)
         later = np.split(least[group] < ids, np.cumsum([p.shape[1] for p in parts])[:-1])
         return blocks.messages(
             (block, shard, EXACT, np.packbits(bits).tobytes())
@@ -142,7 +160,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = blo
     def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return pa.table({"doc_id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()), "n_removed": pa.array([], pa.int64()), "kept_sha256": pa.array([], pa.string())})
-        hashes, ids, places, first, words = suspects(table, answers)
+        hashes, _, ids, places, first, words = suspects(table, answers)
         edges, elsewhere = _by_shard(hashes[first], number), np.zeros(len(first), bool)
         for shard, data in blocks.received(answers, EXACT).items():
             part = slice(edges[shard], edges[shard + 1])
@@ -165,6 +183,6 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = blo
             "n_removed": pa.array(removed, pa.int64()), "kept_sha256": pa.array(digests, pa.string()),
         })
 
-    repeated = blocks.answer(blocks.ask(documents, None, sketch), merge)
-    earlier = blocks.answer(blocks.ask(documents, repeated, smallest), compare)
-    return blocks.ask(documents, repeated.union(earlier), keep, RESULT)
+    repeated = blocks.answer(blocks.ask(documents, None, sketch, number), merge, number)
+    earlier = blocks.answer(blocks.ask(documents, repeated, smallest, number), compare, number)
+    return blocks.conclude(documents, repeated.union(earlier), keep, RESULT)

@@ -1,6 +1,7 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from churnscope.llm import substring
@@ -45,3 +46,9 @@ def test_small_blocks_and_empty_table(spark, documents):
     got = substring.remove_repeats(documents(texts), window=3, block_bytes=1)
     assert sorted((r.doc_id, r.n_removed) for r in got.collect()) == [(0, 0), (1, 6), (2, 6), (3, 6), (4, 6), (5, 0)]
     assert substring.remove_repeats(documents(texts).limit(0)).count() == 0
+
+
+def test_windows_with_half_a_hash_in_common_stay_apart():
+    same, others = np.array([5, 5, 5, 9], np.uint64), np.array([1, 1, 2, 2], np.uint64)
+    assert substring._starts(same, others).tolist() == [0, 2, 3]
+    assert substring._starts(same[:0], others[:0]).tolist() == []
