@@ -19,7 +19,12 @@ ANCHOR = 24
 #: Ends a passage; no UTF-8 text holds this byte.
 END = 0xFF
 
-ANCHORS, PASSAGES = 0, 1
+#: Passages of one anchor from which on their strings are compared one by one, if their texts differ.
+CROWD = 4096
+#: Different texts, as told by one byte of each, that make an anchor with so many passages crowded.
+CROWD_TEXTS = 32
+
+ANCHORS, PASSAGES, STRINGS = 0, 1, 2
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 _CHUNK = 1 << 20
 _PLACE_BITS = np.uint64(31)
@@ -33,6 +38,7 @@ class Block(NamedTuple):
     starts: np.ndarray  # first string start of each passage
     counts: np.ndarray  # string starts in each passage
     anchors: np.ndarray  # hash of each passage's anchor
+    marks: np.ndarray  # one byte that depends on all of each passage's text
 
 
 def _anchor_hashes(text: np.ndarray) -> np.ndarray:
@@ -63,7 +69,7 @@ def _read(docs: pa.Table, length: int) -> Block:
     for end, text in zip(ends, texts):
         valid[max(end - len(text), end - length + 1) : end] = False
     array, reach = np.frombuffer(data, np.uint8), length - ANCHOR + 1
-    starts, counts, anchors = [], [], []
+    starts, counts, anchors, marks = [], [], [], []
     for at in range(0, len(data) - length + 1, _CHUNK):
         hashes = _anchor_hashes(array[at : at + _CHUNK + length - 1])
         least = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
@@ -80,8 +86,46 @@ def _read(docs: pa.Table, length: int) -> Block:
         starts.append(edges[used] + at)
         counts.append(np.diff(edges, append=len(place))[used])
         anchors.append(_spread(hashes[place[edges[used]]]))
+        total = np.append(np.uint64(0), np.cumsum(hashes))
+        marks.append((_spread(total[edges[used] + counts[-1] + reach - 1] - total[edges[used]]) >> np.uint64(56)).astype(np.uint8))
     joined = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
-    return Block(data, ends, joined(starts, np.int64), joined(counts, np.int64), joined(anchors, np.uint64))
+    return Block(data, ends, joined(starts, np.int64), joined(counts, np.int64), joined(anchors, np.uint64), joined(marks, np.uint8))
+
+
+def _string_hashes(data: bytes, places: np.ndarray, length: int) -> np.ndarray:
+    """Two independent 64-bit hashes of the strings of `length` bytes at ascending places, a column each.
+
+    Hashes of strings twice as long come from those of their halves, for all places of a chunk at once.
+    """
+    array, found = np.frombuffer(data, np.uint8), [np.zeros((2, 0), np.uint64)]
+    for at in range(0, len(data), _CHUNK):
+        here = places[slice(*np.searchsorted(places, (at, at + _CHUNK)))] - at
+        if not len(here):
+            continue
+        halves = []
+        for factor in (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)):
+            part, size, whole, done = (array[at : at + _CHUNK + length - 1] + np.uint64(1)) * factor, 1, None, 0
+            join = lambda left, right: (left ^ (left >> np.uint64(32))) * factor + right
+            while True:
+                if length & size:
+                    whole = part if whole is None else join(whole[: len(part) - done], part[done:])
+                    done += size
+                if done == length:
+                    break
+                part, size = join(part[:-size], part[size:]), 2 * size
+            halves.append(_spread(whole[here]))
+        found.append(np.array(halves))
+    return np.concatenate(found, axis=1)
+
+
+def _earliest(hashes: np.ndarray, ids: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Earliest of each set of equal strings in order of their hashes, the set of each string, and whether it comes later."""
+    order = np.lexsort((inside, ids, hashes[1], hashes[0]))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0)
+    first, group = order[new], np.empty(len(order), np.int64)
+    group[order] = np.cumsum(new) - 1
+    return first, group, (ids != ids[first][group]) | (inside != inside[first][group])
 
 
 def _first_copies(contents: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,7 +143,7 @@ def _runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blocks.BLOCK_BYTES, crowd: int = CROWD) -> DataFrame:
     """Drop every byte covered by a string of `length` bytes that also starts earlier in the corpus.
 
     Earlier means in a document of smaller doc_id, or at a smaller place in a document of the same
@@ -112,6 +156,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
     passage once however many copies it has.  Each shard orders its passages' suffixes by induced
     sorting; neighbours with a common prefix of `length` bytes are copies, and all but the earliest
     are reported back.
+
+    A line that very many documents hold between different texts gives its anchors ever more
+    passages.  From `crowd` passages on, the strings of such an anchor are dealt over all shards by
+    their own 128-bit hashes instead.  A block sends each of them once.
     """
     number, _ = blocks.layout(docs, block_bytes)
     documents = blocks.in_blocks(docs, number)
@@ -120,31 +168,52 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
         return np.append(np.searchsorted(hashes, np.array([(s << 64) // number for s in range(number)], np.uint64)), len(hashes))
 
     def ask_anchors(table: pa.Table, _: None) -> pa.Table:
-        found, counts = np.unique(_read(table, length).anchors, return_counts=True)
+        read = _read(table, length)
+        found, first, counts = np.unique(read.anchors, return_index=True, return_counts=True)
+        columns = found, np.minimum(counts, 255).astype(np.uint8), read.marks[first]
         edges, block = shard_edges(found), table["block"][0].as_py()
         return blocks.messages(
-            (block, int(s), ANCHORS, found[edges[s] : edges[s + 1]].tobytes() + (counts[edges[s] : edges[s + 1]] > 1).tobytes())
+            (block, int(s), ANCHORS, b"".join(column[edges[s] : edges[s + 1]].tobytes() for column in columns))
             for s in np.flatnonzero(np.diff(edges))
         )
 
     def count_anchors(table: pa.Table) -> pa.Table:
-        parts = [(np.frombuffer(d, np.uint64, len(d) // 9), np.frombuffer(d, bool, offset=len(d) // 9 * 8)) for d in table["data"].to_pylist()]
-        _, group = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-        often = np.bincount(group, weights=1.0 + np.concatenate([p[1] for p in parts])) > 1
-        answers = np.split(often[group], np.cumsum([len(p[0]) for p in parts])[:-1])
+        """For each anchor two bits: whether it is repeated, and whether it is crowded."""
+        sizes = [len(d) // 10 for d in table["data"].to_pylist()]
+        anchors = np.concatenate([np.frombuffer(d, np.uint64, n) for d, n in zip(table["data"].to_pylist(), sizes)])
+        counts, marks = np.concatenate([np.frombuffer(d, np.uint8, offset=8 * n).reshape(2, n) for d, n in zip(table["data"].to_pylist(), sizes)], axis=1)
+        _, group = np.unique(anchors, return_inverse=True)
+        total = np.bincount(group, weights=counts)
+        texts = np.bincount(np.unique(group * 256 + marks) // 256)
+        flags = np.array([total > 1, (total >= crowd) & (texts >= min(crowd, CROWD_TEXTS))])[:, group]
+        answers = np.split(flags, np.cumsum(sizes)[:-1], axis=1)
         return blocks.messages(
             (block, shard, ANCHORS, np.packbits(bits).tobytes())
             for block, shard, bits in zip(table["block"].to_pylist(), table["shard"].to_pylist(), answers)
         )
 
-    def suspects(table: pa.Table, answers: pa.Table) -> tuple:
-        """Passages whose anchor is repeated, in order of their anchors, and their first copies in the block."""
+    def judged(table: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray]:
+        """The block, and which of its passages have a repeated anchor that is not crowded, and which a crowded one."""
         block = _read(table, length)
         found, group = np.unique(block.anchors, return_inverse=True)
-        edges, often = shard_edges(found), np.zeros(len(found), bool)
+        edges, flags = shard_edges(found), np.zeros((2, len(found)), bool)
         for shard, data in blocks.received(answers, ANCHORS).items():
-            often[edges[shard] : edges[shard + 1]] = np.unpackbits(np.frombuffer(data, np.uint8), count=edges[shard + 1] - edges[shard])
-        chosen = np.flatnonzero(often[group])
+            size = edges[shard + 1] - edges[shard]
+            flags[:, edges[shard] : edges[shard + 1]] = np.unpackbits(np.frombuffer(data, np.uint8), count=2 * size).reshape(2, size)
+        often, crowded = flags[:, group]
+        return block, np.flatnonzero(often & ~crowded), np.flatnonzero(crowded)
+
+    def single_strings(table: pa.Table, block: Block, crowded: np.ndarray) -> tuple:
+        """Strings of crowded anchors: their places, the earliest of each in the block, and what identifies those."""
+        places = _runs(block.starts[crowded], block.counts[crowded])
+        row = np.searchsorted(block.ends, places, side="right")
+        ids, inside = table["doc_id"].fill_null(blocks.NO_ID).to_numpy()[row], places - np.append(0, block.ends)[row]
+        hashes = _string_hashes(block.data, places, length)
+        first, group, later = _earliest(hashes, ids, inside)
+        return places, group, later, shard_edges(hashes[0, first]), np.array([*hashes[:, first].view(np.int64), ids[first], inside[first]])
+
+    def suspects(table: pa.Table, block: Block, chosen: np.ndarray) -> tuple:
+        """Chosen passages, in order of their anchors, and their first copies in the block."""
         starts, counts, anchors = block.starts[chosen], block.counts[chosen], block.anchors[chosen]
         row = np.searchsorted(block.ends, starts, side="right")
         ids = table["doc_id"].fill_null(blocks.NO_ID).to_numpy()
@@ -156,19 +225,32 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
         place = np.empty(len(first), np.int64)
         place[by_anchor] = np.arange(len(first))
         first = first[by_anchor]
-        return block, starts, counts, place[group], later, first, shard_edges(anchors[first]), contents, ids[row], inside
+        return starts, counts, place[group], later, first, shard_edges(anchors[first]), contents, ids[row], inside
 
     def send_passages(table: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(table):
             return blocks.messages([])
-        block, starts, counts, _, _, first, edges, contents, ids, inside = suspects(table, answers)
+        block, chosen, crowded = judged(table, answers)
+        starts, counts, _, _, first, edges, contents, ids, inside = suspects(table, block, chosen)
+        *_, cuts, strings = single_strings(table, block, crowded)
 
         def packed(chosen: np.ndarray) -> bytes:
             text = b"".join(block.data[a : a + n + length - 1] + b"\xff" for a, n in zip(starts[chosen].tolist(), counts[chosen].tolist()))
             return b"".join((np.int64(len(chosen)).tobytes(), contents[chosen].tobytes(), ids[chosen].tobytes(), inside[chosen].tobytes(), counts[chosen].tobytes(), text))
 
         name = table["block"][0].as_py()
-        return blocks.messages((name, int(s), PASSAGES, packed(first[edges[s] : edges[s + 1]])) for s in np.flatnonzero(np.diff(edges)))
+        rows = [(name, int(s), PASSAGES, packed(first[edges[s] : edges[s + 1]])) for s in np.flatnonzero(np.diff(edges))]
+        rows += [(name, int(s), STRINGS, strings[:, cuts[s] : cuts[s + 1]].tobytes()) for s in np.flatnonzero(np.diff(cuts))]
+        return blocks.messages(rows)
+
+    def compare_strings(table: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(d, np.int64).reshape(4, -1) for d in table["data"].to_pylist()]
+        strings = np.concatenate(parts, axis=1)
+        later = np.split(_earliest(strings[:2], *strings[2:])[2], np.cumsum([p.shape[1] for p in parts])[:-1])
+        return blocks.messages(
+            (block, shard, STRINGS, np.packbits(bits).tobytes())
+            for block, shard, bits in zip(table["block"].to_pylist(), table["shard"].to_pylist(), later)
+        )
 
     def sort_passages(table: pa.Table) -> pa.Table:
         heads, texts = [], []
@@ -201,10 +283,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
             for block, shard, part in zip(table["block"].to_pylist(), table["shard"].to_pylist(), answers)
         )
 
+    def find_earlier(table: pa.Table) -> pa.Table:
+        steps, works = table["step"].to_numpy(), {PASSAGES: sort_passages, STRINGS: compare_strings}
+        return pa.concat_tables(work(table.filter(pa.array(steps == step))) for step, work in works.items() if step in steps)
+
     def keep(table: pa.Table, answers: pa.Table) -> pa.Table:
         removed, spans, digests, sizes = [], [], [], []
         if len(table):
-            block, starts, counts, place, later, first, edges, *_ = suspects(table, answers)
+            block, chosen, crowded = judged(table, answers)
+            starts, counts, place, later, first, edges, *_ = suspects(table, block, chosen)
             begins = np.cumsum(counts[first]) - counts[first]
             bits = np.zeros(counts[first].sum(), bool)
             for shard, data in blocks.received(answers, PASSAGES).items():
@@ -214,7 +301,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
             gone = np.repeat(later, counts)
             if len(first):
                 gone |= bits[_runs(begins[place], counts)]
-            covers = _runs(starts, counts)[gone]
+            places, group, later, cuts, strings = single_strings(table, block, crowded)
+            elsewhere = np.zeros(strings.shape[1], bool)
+            for shard, data in blocks.received(answers, STRINGS).items():
+                elsewhere[cuts[shard] : cuts[shard + 1]] = np.unpackbits(np.frombuffer(data, np.uint8), count=cuts[shard + 1] - cuts[shard])
+            covers = np.append(_runs(starts, counts)[gone], places[later | elsewhere[group]])
             marks = np.zeros(len(block.data) + 1, np.int32)
             marks[covers] += 1
             marks[covers + length] -= 1
@@ -232,5 +323,5 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
         })
 
     often = blocks.answer(blocks.ask(documents, None, ask_anchors, number), count_anchors, number)
-    earlier = blocks.answer(blocks.ask(documents, often, send_passages, number), sort_passages, number)
+    earlier = blocks.answer(blocks.ask(documents, often, send_passages, number), find_earlier, number)
     return blocks.conclude(documents, often.union(earlier), keep, RESULT)

@@ -56,6 +56,27 @@ def test_removal_matches_looking_up_every_string(spark, documents, length):
     assert sorted(map(tuple, got), key=key) == sorted(plain_removal(rows, length), key=key)
 
 
+@pytest.mark.parametrize("crowd", [2, 30])
+def test_common_line_between_different_texts(spark, documents, crowd):
+    rng = random.Random(crowd)
+    noise = lambda n: "".join(rng.choices("abcdefgh é日\n", k=n))
+    line, other = noise(300), noise(150)
+    rows = [(i, noise(rng.randrange(200)) + (line if i % 3 == 0 else "") + noise(rng.randrange(200)) + (other if i % 5 == 0 else ""), "en", "web") for i in range(300)]
+    rows += [(400, rows[0][1], "en", "web"), (400, rows[0][1], "en", "web"), (None, line * 3, "en", "web"), (401, "", "en", "web")]
+    got = byte_repeats.remove_repeats(documents(rows), crowd=crowd).collect()
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, got), key=key) == sorted(plain_removal(rows, 100), key=key)
+
+
+def test_string_hashes_depend_on_the_string_alone():
+    data = bytes(random.Random(4).choices(b"ab", k=400)) * 2
+    for length in (40, 100):
+        hashes = byte_repeats._string_hashes(data, np.arange(len(data) - length + 1), length)
+        strings = [data[i : i + length] for i in range(len(data) - length + 1)]
+        for half in hashes:
+            assert len(set(zip(half.tolist(), strings))) == len(set(half.tolist())) == len(set(strings))
+
+
 def test_repeated_rows_and_empty_table(spark, documents):
     rows = [(4, "same text " * 30, "en", "web")] * 2
     got = byte_repeats.remove_repeats(documents(rows)).collect()
