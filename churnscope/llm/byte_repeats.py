@@ -26,7 +26,7 @@ CROWD_TEXTS = 32
 
 ANCHORS, PASSAGES, STRINGS = 0, 1, 2
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
-_CHUNK = 1 << 20
+_CHUNK = 1 << 17
 _PLACE_BITS = np.uint64(31)
 
 
@@ -118,14 +118,17 @@ def _string_hashes(data: bytes, places: np.ndarray, length: int) -> np.ndarray:
     return np.concatenate(found, axis=1)
 
 
-def _earliest(hashes: np.ndarray, ids: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Earliest of each set of equal strings in order of their hashes, the set of each string, and whether it comes later."""
-    order = np.lexsort((inside, ids, hashes[1], hashes[0]))
+def _earliest(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """String of the smallest key of each set of equal ones, in order of their hashes, the set of each string, and whether it comes later."""
+    order = np.lexsort((keys, hashes[0]))
     new = np.ones(len(order), bool)
-    new[1:] = (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0)
+    new[1:] = hashes[0, order[1:]] != hashes[0, order[:-1]]
+    if (hashes[1, order[1:]] != hashes[1, order[:-1]])[~new[1:]].any():  # different strings that share the first half
+        order = np.lexsort((keys, hashes[1], hashes[0]))
+        new[1:] = (hashes[:, order[1:]] != hashes[:, order[:-1]]).any(0)
     first, group = order[new], np.empty(len(order), np.int64)
     group[order] = np.cumsum(new) - 1
-    return first, group, (ids != ids[first][group]) | (inside != inside[first][group])
+    return first, group, keys > keys[first][group]
 
 
 def _first_copies(contents: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -207,10 +210,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
         """Strings of crowded anchors: their places, the earliest of each in the block, and what identifies those."""
         places = _runs(block.starts[crowded], block.counts[crowded])
         row = np.searchsorted(block.ends, places, side="right")
-        ids, inside = table["doc_id"].fill_null(blocks.NO_ID).to_numpy()[row], places - np.append(0, block.ends)[row]
+        ids, inside = table["doc_id"].fill_null(blocks.NO_ID).to_numpy(), places - np.append(0, block.ends)[row]
         hashes = _string_hashes(block.data, places, length)
-        first, group, later = _earliest(hashes, ids, inside)
-        return places, group, later, shard_edges(hashes[0, first]), np.array([*hashes[:, first].view(np.int64), ids[first], inside[first]])
+        first, group, later = _earliest(hashes, (np.unique(ids, return_inverse=True)[1].astype(np.int64)[row] << 32) | inside)
+        return places, group, later, shard_edges(hashes[0, first]), np.array([*hashes[:, first].view(np.int64), ids[row[first]], inside[first]])
 
     def suspects(table: pa.Table, block: Block, chosen: np.ndarray) -> tuple:
         """Chosen passages, in order of their anchors, and their first copies in the block."""
@@ -246,7 +249,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, block_bytes: int = blo
     def compare_strings(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(d, np.int64).reshape(4, -1) for d in table["data"].to_pylist()]
         strings = np.concatenate(parts, axis=1)
-        later = np.split(_earliest(strings[:2], *strings[2:])[2], np.cumsum([p.shape[1] for p in parts])[:-1])
+        keys = (np.unique(strings[2], return_inverse=True)[1].astype(np.int64) << 32) | strings[3]
+        later = np.split(_earliest(strings[:2], keys)[2], np.cumsum([p.shape[1] for p in parts])[:-1])
         return blocks.messages(
             (block, shard, STRINGS, np.packbits(bits).tobytes())
             for block, shard, bits in zip(table["block"].to_pylist(), table["shard"].to_pylist(), later)

@@ -77,6 +77,12 @@ def test_string_hashes_depend_on_the_string_alone():
             assert len(set(zip(half.tolist(), strings))) == len(set(half.tolist())) == len(set(strings))
 
 
+def test_strings_with_half_a_hash_in_common_stay_apart():
+    hashes, keys = np.array([[7, 7, 7, 3], [2, 1, 2, 1]], np.uint64), np.array([4, 5, 6, 7])
+    first, group, later = byte_repeats._earliest(hashes, keys)
+    assert first.tolist() == [3, 1, 0] and group.tolist() == [2, 1, 2, 0] and later.tolist() == [False, False, True, False]
+
+
 def test_repeated_rows_and_empty_table(spark, documents):
     rows = [(4, "same text " * 30, "en", "web")] * 2
     got = byte_repeats.remove_repeats(documents(rows)).collect()
