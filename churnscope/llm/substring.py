@@ -123,7 +123,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = blo
         """The block's distinct windows that may be repeated, and for each the smallest doc_id here."""
         hashes, others, places, words = _windows(table, window)
         ids = np.repeat(table["doc_id"].fill_null(blocks.NO_ID).to_numpy(), [len(w) for w in words])[places]
-        order = np.lexsort((ids, others, hashes))
+        order = np.argsort(hashes)
         edges, flags = _by_shard(hashes[order], number), np.ones(len(hashes), bool)
         for row in SKETCH_ROWS:
             for shard, data in blocks.received(answers, row).items():
@@ -131,6 +131,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, block_bytes: int = blo
                 _, cell = np.unique(cells(hashes[order[part]], others[order[part]], shard, row), return_inverse=True)
                 flags[part] &= np.unpackbits(np.frombuffer(data, np.uint8))[cell].astype(bool)
         order = order[flags]
+        order = order[np.lexsort((ids[order], others[order], hashes[order]))]
         return hashes[order], others[order], ids[order], places[order], _starts(hashes[order], others[order]), words
 
     def smallest(table: pa.Table, answers: pa.Table) -> pa.Table:
