@@ -60,7 +60,8 @@ def _read(docs: pa.Table, length: int) -> Block:
     """Cut a block's texts into passages.
 
     The anchor of a string is the leftmost of its 24-byte parts with the smallest hash.  It depends
-    on the string alone, so equal strings have equal anchors wherever they stand.
+    on the string alone, so equal strings have equal anchors wherever they stand.  A text's passages
+    depend on that text alone: a block's texts may come in another order each time they are read.
     """
     texts = [t.as_py().encode() for t in docs.column("text")]
     data = b"".join(texts)
@@ -69,8 +70,8 @@ def _read(docs: pa.Table, length: int) -> Block:
     for end, text in zip(ends, texts):
         valid[max(end - len(text), end - length + 1) : end] = False
     array, reach = np.frombuffer(data, np.uint8), length - ANCHOR + 1
-    starts, counts, anchors, marks = [], [], [], []
-    for at in range(0, len(data) - length + 1, _CHUNK):
+    starts, counts, anchors, marks, at = [], [], [], [], 0
+    while at <= len(data) - length:
         hashes = _anchor_hashes(array[at : at + _CHUNK + length - 1])
         least = (hashes >> _PLACE_BITS << _PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
         span = 1
@@ -81,13 +82,16 @@ def _read(docs: pa.Table, length: int) -> Block:
             least = np.minimum(least[: len(least) - reach + span], least[reach - span :])
         place = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
         place[~valid[at : at + len(place)]] = -1
-        edges = np.flatnonzero(np.diff(place, prepend=-2))
+        edges, end = np.flatnonzero(np.diff(place, prepend=-2)), len(place)
+        if place[-1] >= 0 and at + end <= len(data) - length:
+            edges, end = edges[:-1], edges[-1]  # the last passage may go on: the next chunk reads it whole
         used = place[edges] >= 0
         starts.append(edges[used] + at)
-        counts.append(np.diff(edges, append=len(place))[used])
+        counts.append(np.diff(edges, append=end)[used])
         anchors.append(_spread(hashes[place[edges[used]]]))
         total = np.append(np.uint64(0), np.cumsum(hashes))
         marks.append((_spread(total[edges[used] + counts[-1] + reach - 1] - total[edges[used]]) >> np.uint64(56)).astype(np.uint8))
+        at += int(end)
     joined = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
     return Block(data, ends, joined(starts, np.int64), joined(counts, np.int64), joined(anchors, np.uint64), joined(marks, np.uint8))
 

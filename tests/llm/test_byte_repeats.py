@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from churnscope.llm import byte_repeats
@@ -68,6 +69,37 @@ def test_common_line_between_different_texts(spark, documents, crowd):
     assert sorted(map(tuple, got), key=key) == sorted(plain_removal(rows, 100), key=key)
 
 
+def test_passages_do_not_depend_on_the_order_of_texts():
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh é", k=rng.choice([20, 3_000, 40_000]))) for _ in range(60)]
+
+    def passages(texts):
+        block = byte_repeats._read(pa.table({"text": texts}), 100)
+        return sorted(block.data[a : a + n + 99] for a, n in zip(block.starts.tolist(), block.counts.tolist()))
+
+    assert passages(texts) == passages(texts[::-1]) == sorted(p for t in texts for p in passages([t]))
+
+
+def test_rows_that_come_in_another_order_each_time(spark, documents):
+    rng = random.Random(7)
+    noise = lambda n: "".join(rng.choices("abcdefgh é", k=n))
+    shared = [noise(3_000) for _ in range(40)]
+    rows = [(i, "".join(rng.choice(shared)[rng.randrange(900) :] + noise(50) for _ in range(40)), "en", "web") for i in range(300)]
+    docs = documents(rows).coalesce(1)
+
+    def shuffled(batches):
+        table = pa.Table.from_batches(batches)
+        yield from table.take(np.random.default_rng().permutation(len(table))).to_batches()
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = byte_repeats.remove_repeats(docs.mapInArrow(shuffled, docs.schema)).collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    plain = byte_repeats.remove_repeats(docs, crowd=2).collect()  # compares every string by itself
+    assert sorted(map(tuple, got)) == sorted(map(tuple, plain))
+
+
 def test_string_hashes_depend_on_the_string_alone():
     data = bytes(random.Random(4).choices(b"ab", k=400)) * 2
     for length in (40, 100):
