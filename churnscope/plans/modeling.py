@@ -19,6 +19,9 @@ from churnscope.plans.study import Study
 from churnscope.session import work_path
 from churnscope.sources import sinks
 
+#: Share of all activity rows from which on one member's rows are summed where they lie.
+LARGE_SHARE = 0.001
+
 
 @dataclass
 class Fitted:
@@ -263,35 +266,49 @@ def churn_risk_drivers(spark: SparkSession, folder: str, model_location: str | N
     )
 
 
-def point_in_time_training_set(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def training_rows(study: Study) -> DataFrame:
     """Training rows for the cutoffs January to July 2018, each from what was known at its cutoff.
 
     Features come from the 12 months before a cutoff, as loaded by the 10th of its month; the label is
     1 for members without flights in the six months from the cutoff on.  An activity row serves each
-    cutoff at most once, as a feature or a label row, and is summed before the shuffle.  The set is
-    written partitioned by cutoff.
+    cutoff at most once, as a feature or a label row.  The rows are brought together by member before
+    they are told to their cutoffs, so each travels once; only those of members with a large share of
+    all rows are summed first.
     """
-    study = Study(spark, folder)
     cutoff = F.col("cutoff")
     months = F.col("year") * 12 + F.col("month") - F.year(cutoff) * 12 - F.month(cutoff)  # from the cutoff on
     known = months.between(-12, -1) & (F.col("loaded_at") < F.date_add(cutoff, 9).cast("timestamp"))
     cutoffs = F.expr("explode(sequence(DATE'2018-01-01', DATE'2018-07-01', INTERVAL 1 MONTH))")
-    rows = (
-        study.valid.where("year BETWEEN 2017 AND 2018").withColumn("cutoff", cutoffs)
-        .withColumn("known", F.coalesce(known, F.lit(False))).where(F.col("known") | months.between(0, 5))
-    )
-    sums = rows.groupBy("member_id", "cutoff").agg(
-        F.count_if("known").alias("feature_rows"), F.sum(F.when(~F.col("known"), F.col("flights"))).alias("later_flights"),
-        *features.feature_aggregates(study.cfg, within=F.col("known")),
-    )
-    behaviour = features.finish_features(sums.where("feature_rows > 0"), study.cfg, keep=("cutoff", "later_flights"))
-    members = study.encodings.where("enroll_date IS NOT NULL").select("member_id", "enroll_date", "is_promo")
     inputs = [c for c in features.FEATURE_COLUMNS if c not in ("member_id", "dollar_redeemed")]
-    training = behaviour.join(members, "member_id").where(F.col("enroll_date") < cutoff).select(
-        "member_id", "cutoff", *inputs,
-        (F.datediff(cutoff, "enroll_date") / F.lit(study.cfg.days_per_month)).cast("int").alias("tenure_months"), "is_promo",
-        (F.coalesce("later_flights", F.lit(0)) == 0).cast("int").alias("label"),
-    )
+    members = study.encodings.where("enroll_date IS NOT NULL").select("member_id", "enroll_date", "is_promo")
+
+    def behaviour(activity: DataFrame) -> DataFrame:
+        rows = (
+            activity.withColumn("cutoff", cutoffs)
+            .withColumn("known", F.coalesce(known, F.lit(False))).where(F.col("known") | months.between(0, 5))
+        )
+        sums = rows.groupBy("member_id", "cutoff").agg(
+            F.count_if("known").alias("feature_rows"), F.sum(F.when(~F.col("known"), F.col("flights"))).alias("later_flights"),
+            *features.feature_aggregates(study.cfg, within=F.col("known")),
+        )
+        return features.finish_features(sums.where("feature_rows > 0"), study.cfg, keep=("cutoff", "later_flights"))
+
+    def labelled_rows(behaviour: DataFrame) -> DataFrame:
+        return behaviour.join(members, "member_id").where(F.col("enroll_date") < cutoff).select(
+            "member_id", "cutoff", *inputs,
+            (F.datediff(cutoff, "enroll_date") / F.lit(study.cfg.days_per_month)).cast("int").alias("tenure_months"), "is_promo",
+            (F.coalesce("later_flights", F.lit(0)) == 0).cast("int").alias("label"),
+        )
+
+    activity = study.valid.where("year BETWEEN 2017 AND 2018")
+    frequent = F.col("member_id").isin(activity.freqItems(["member_id"], LARGE_SHARE).first()[0] or [])
+    few = F.broadcast(behaviour(activity.where(frequent)))  # 1 / LARGE_SHARE members at most
+    return labelled_rows(behaviour(activity.where(~frequent).repartition("member_id"))).union(labelled_rows(few))
+
+
+def point_in_time_training_set(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """`training_rows` of a data folder, written partitioned by cutoff."""
+    training = training_rows(Study(spark, folder))
     location = out or work_path(spark, "training_set")
     sinks.write_table(training, location, partition_by=["cutoff"])
     return sinks.read_table(spark, location, training.schema).select(*training.columns)
