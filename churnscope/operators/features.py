@@ -7,11 +7,14 @@ task.  Seasonal and quarterly figures are conditional sums in the same pass, nev
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import StudyConfig
 from churnscope.functions import safe_ratio
+from churnscope.operators import skew
 
 FEATURE_COLUMNS = (
     "member_id", "total_flights", "avg_monthly_flights", "max_monthly_flights", "active_months",
@@ -192,21 +195,26 @@ def redemption_after_drop(valid: DataFrame, cfg: StudyConfig = StudyConfig()) ->
     how many they are, and how many of them redeemed points in the quarter after.  Quarters
     whose next quarter lies beyond the activity period have no answer yet and are left out.
     """
-    number = F.col("year") * 4 + F.floor((F.col("month") - 1) / 3)
-    quarters = valid.groupBy("member_id", number.cast("int").alias("q")).agg(
-        _sum0(F.col("flights"), 0).alias("flights"),
-        F.max(F.when(F.col("points_redeemed") > 0, 1).otherwise(0)).alias("redeemed"),
-    )
-    # each quarter is told to its neighbours, so that a quarter without rows counts as zero
-    told = quarters.select("member_id", F.explode(F.array(*[
-        F.struct((F.col("q") + ahead).alias("q"), *[
-            F.when(F.lit(ahead == k), F.col(c)).alias(name)
-            for k, c, name in ((1, "flights", "before"), (0, "flights", "now"), (-1, "redeemed", "next"))
-        ]) for ahead in (1, 0, -1)
-    ])).alias("e")).select("member_id", "e.*")
-    seen = told.groupBy("member_id", "q").agg(*[F.coalesce(F.max(c), F.lit(0)).alias(c) for c in ("before", "now", "next")])
     first, last = cfg.feature_year * 4, cfg.label_year * 4 + 3
-    dropped = seen.where(F.col("q").between(first + 1, last - 1) & (F.col("before") > 0) & (F.col("now") * 2 < F.col("before")))
+    number = (F.col("year") * 4 + F.floor((F.col("month") - 1) / 3)).cast("int")
+    rows = valid.select("member_id", number.alias("q"), "flights", (F.col("points_redeemed") > 0).alias("redeemed")).where(F.col("q").between(first, last))
+
+    def told(rows: DataFrame) -> DataFrame:
+        """Each member's quarters with those around them; a quarter without rows counts as zero."""
+        sums = rows.groupBy("member_id").agg(*[
+            c for q in range(first, last + 1)
+            for c in (_sum0(F.when(F.col("q") == q, F.col("flights")), 0).alias(f"flights_{q}"), F.count_if((F.col("q") == q) & F.col("redeemed")).alias(f"redeemed_{q}"))
+        ])
+        return sums.select(F.inline(F.array(*[
+            F.struct(F.lit(q).alias("q"), F.col(f"flights_{q - 1}").alias("before"), F.col(f"flights_{q}").alias("now"), (F.col(f"redeemed_{q + 1}") > 0).cast("int").alias("next"))
+            for q in range(first + 1, last)
+        ])))
+
+    # few rows a task, however large the table: a member's sums take more memory than its rows
+    frequent, others = skew.frequent_apart(rows, "member_id")
+    tasks = max(skew.LEAST_TASKS, math.ceil(rows.count() / skew.ROWS_PER_TASK))
+    seen = told(others.repartition(tasks, "member_id")).union(told(frequent))
+    dropped = seen.where((F.col("before") > 0) & (F.col("now") * 2 < F.col("before")))
     agg = dropped.groupBy("q").agg(F.count(F.lit(1)).alias("dropped_members"), F.sum("next").alias("redeemed_next_quarter"))
     return agg.select(
         F.floor(F.col("q") / 4).cast("int").alias("year"), (F.col("q") % 4 + 1).cast("int").alias("quarter"),

@@ -1,4 +1,4 @@
-"""Joins whose heavy keys spread over as many tasks as their rows need.
+"""Joins and sums whose heavy keys spread over as many tasks as their rows need.
 
 Keys are measured, not guessed: a key with more rows than one task should hold gets a number of
 shares by its size.  Its rows are dealt over the shares, and the row it joins to is copied to each.
@@ -13,8 +13,12 @@ from churnscope.functions import zero_if_null
 
 # Rows of one key that a single task may hold.
 ROWS_PER_TASK = 1_000_000
+# Tasks for a small table.
+LEAST_TASKS = 8
 # A key must also hold more than one row in so many, so there are never more heavy keys than that.
 MOST_HEAVY_KEYS = 10_000
+# Share of all rows from which on those of one key are summed where they lie.
+LARGE_SHARE = 0.001
 
 
 def heavy_keys(sizes: DataFrame, key: str, rows: str = "rows", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -24,6 +28,15 @@ def heavy_keys(sizes: DataFrame, key: str, rows: str = "rows", rows_per_task: in
     return sizes.where(F.col(rows) > share).select(key, F.ceil(F.col(rows) / share).cast("int").alias("shares"))
 
 
+def frequent_apart(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all keys with a share of LARGE_SHARE or more, and the other rows.
+
+    The first part holds 1 / LARGE_SHARE keys at most; rarer keys may be among them.
+    """
+    frequent = F.col(key).isin(rows.freqItems([key], LARGE_SHARE).first()[0] or [])
+    return rows.where(frequent), rows.where(~frequent)
+
+
 def join_spread(rows: DataFrame, one: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
     """Left join of many rows to a table with one row per key, with the `heavy` keys spread out.
 

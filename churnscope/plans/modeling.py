@@ -13,16 +13,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.config import StudyConfig
-from churnscope.operators import evaluation, features, model, segments
+from churnscope.operators import evaluation, features, model, segments, skew
 from churnscope.plans.segmentation import write_segments
 from churnscope.plans.study import Study
 from churnscope.session import work_path
 from churnscope.sources import sinks
 
-#: Share of all activity rows from which on one member's rows are summed where they lie.
-LARGE_SHARE = 0.001
-
-
 @dataclass
 class Fitted:
     """A study with its model matrix, split and fitted churn model."""
@@ -300,10 +296,8 @@ def training_rows(study: Study) -> DataFrame:
             (F.coalesce("later_flights", F.lit(0)) == 0).cast("int").alias("label"),
         )
 
-    activity = study.valid.where("year BETWEEN 2017 AND 2018")
-    frequent = F.col("member_id").isin(activity.freqItems(["member_id"], LARGE_SHARE).first()[0] or [])
-    few = F.broadcast(behaviour(activity.where(frequent)))  # 1 / LARGE_SHARE members at most
-    return labelled_rows(behaviour(activity.where(~frequent).repartition("member_id"))).union(labelled_rows(few))
+    frequent, others = skew.frequent_apart(study.valid.where("year BETWEEN 2017 AND 2018"), "member_id")
+    return labelled_rows(behaviour(others.repartition("member_id"))).union(labelled_rows(F.broadcast(behaviour(frequent))))
 
 
 def point_in_time_training_set(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Heavy keys spread by their measured size, with adaptive execution off."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,3 +44,25 @@ def test_a_heavy_member_spreads_and_no_row_is_lost(fixed_plans, sf0001):
     found = {tuple(r) for r in out.select("activity_date", "month_seq").where("member_id = 7").distinct().collect()}
     assert found == {(datetime.date(2017, 2 * k + 1, 1), k + 1) for k in range(5)}
     assert {r.province for r in out.where("member_id >= 50").select("province").distinct().collect()} == {None}
+
+
+def test_quarters_of_members_are_summed_by_few_rows_a_task(spark, monkeypatch):
+    from churnscope.operators import features
+
+    rows = [(m % 150 if m % 3 else 7, 2017 + m % 2, 1 + m % 11, m * m % 5, float(m % 4)) for m in range(3000)]
+    valid = spark.createDataFrame(rows, "member_id long, year int, month int, flights long, points_redeemed double")
+    found = []
+    for share, rows_per_task in ((0.001, 1_000_000), (0.3, 100)):
+        monkeypatch.setattr(skew, "LARGE_SHARE", share)
+        monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+        found.append(features.redemption_after_drop(valid))
+    flights, redeemed = {}, set()
+    for member, year, month, n, points in rows:
+        key = member, year * 4 + (month - 1) // 3
+        flights[key] = flights.get(key, 0) + n
+        redeemed |= {key} if points > 0 else set()
+    dropped = [(m, q) for m in range(150) for q in range(8069, 8075) if 2 * flights.get((m, q), 0) < flights.get((m, q - 1), 0)]
+    want = {(q // 4, q % 4 + 1): (sum(p == q for _, p in dropped), sum(p == q and (m, q + 1) in redeemed for m, p in dropped)) for _, q in dropped}
+    for df in found:
+        assert {(r.year, r.quarter): (r.dropped_members, r.redeemed_next_quarter) for r in df.collect()} == want
+    assert re.search(r"hashpartitioning\(member_id#\d+L, 30\)", found[1]._jdf.queryExecution().sparkPlan().toString())
