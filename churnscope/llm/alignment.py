@@ -2,7 +2,8 @@
 
 Both tokenizers always end a token between a word and the space before the next one, so a text falls
 into words that can be tokenized and aligned on their own.  A block of documents therefore works on
-each of its distinct words once, however often they occur.
+each of its distinct words once, however often they occur.  Counting the links and judging them are two
+passes over a block; the first hands its tokens on to the second.
 """
 
 from __future__ import annotations
@@ -43,6 +44,14 @@ def _byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(others)}
 
 
+class Encoded(NamedTuple):
+    """Texts as tokens of both sides."""
+
+    a: np.ndarray  # A ids of all texts in a row
+    b: np.ndarray
+    valid: np.ndarray  # whether both tokenizers give back the text; others have no ids
+
+
 class Aligned(NamedTuple):
     """Texts after alignment, as counts per text and flat arrays in the order of the texts."""
 
@@ -86,7 +95,7 @@ class Aligner:
         the single text that is at fault; that one has no ids.
         """
         joined = "".join(texts)
-        data, a = joined.encode(), self._a.encode(joined, add_special_tokens=False).ids
+        data, a = joined.encode(), self._a.encode_batch_fast([joined], add_special_tokens=False)[0].ids
         b = self._b.encode(joined[1:])
         if b"".join(map(self._a_bytes.__getitem__, a)) == data == b"".join(map(self._b_bytes.__getitem__, b)):
             yield len(texts), a, b
@@ -96,8 +105,8 @@ class Aligner:
             yield from self._pieces(texts[: len(texts) // 2])
             yield from self._pieces(texts[len(texts) // 2 :])
 
-    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A ids and B ids of all texts in a row, and whether each text has any."""
+    def encode(self, texts: list[str]) -> Encoded:
+        """The tokens of texts that begin with a space."""
         a, b, valid, start, size = [], [], np.ones(len(texts), bool), 0, 0
         for end, text in enumerate(texts, 1):
             size += len(text)
@@ -110,16 +119,16 @@ class Aligner:
                     start += number
                 size = 0
         nothing = [np.zeros(0, np.int64)]
-        return np.concatenate(a or nothing), np.concatenate(b or nothing), valid
+        return Encoded(np.concatenate(a or nothing), np.concatenate(b or nothing), valid)
 
-    def align(self, texts: list[str], spell: bool = False) -> Aligned:
-        """Align texts that begin with a space.
+    def align(self, texts: list[str], spell: bool = False, encoded: Encoded | None = None) -> Aligned:
+        """Align texts that begin with a space, whose tokens may be known already.
 
         The tokens of all texts lie on one axis of bytes.  Sorted by start, a group ends wherever a
         token starts at the furthest end reached so far; within a group, every A token is linked with
         the B tokens that overlap it.  Groups are spelled out only on demand.
         """
-        a, b, valid = self._encoded(texts)
+        a, b, valid = encoded or self.encode(texts)
         text_end = np.cumsum([len(t.encode()) if ok else 0 for t, ok in zip(texts, valid)], dtype=np.int64)
         a_end, b_end = np.cumsum(self._a_length[a]), np.cumsum(self._b_length[b])
         a_start, b_start = a_end - self._a_length[a], b_end - self._b_length[b]
@@ -197,14 +206,39 @@ def _sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values)))[np.concatenate(([0], ends))])
 
 
-def _aligned_block(aligner: Aligner, texts: list[str | None], spell: bool) -> _Block:
+def _distinct_words(aligner: Aligner, texts: list[str | None]) -> tuple[list[list[str]], list[np.ndarray]]:
+    """Batches of the distinct words of all texts, in order, and each text as places among them."""
     place: dict[str, int] = {}
     rows = [np.array([place.setdefault(w, len(place)) for w in aligner.words(t)], np.int32) for t in texts]
-    distinct = list(place)
-    parts = [aligner.align(distinct[k : k + BATCH_WORDS], spell) for k in range(0, len(distinct) or 1, BATCH_WORDS)]
+    distinct = sorted(place)  # the same in both passes, whatever the order of the documents
+    rank = np.zeros(len(distinct), np.int32)
+    rank[[place[w] for w in distinct]] = np.arange(len(distinct))
+    return [distinct[k : k + BATCH_WORDS] for k in range(0, len(distinct) or 1, BATCH_WORDS)], [rank[r] for r in rows]
+
+
+def _aligned_block(aligner: Aligner, texts: list[str | None], tokens: list[Encoded] | None = None) -> tuple[_Block, list[Encoded]]:
+    """A block and the tokens of its words by batch.  With `tokens` from an earlier pass, no word is
+    tokenized again and the groups are spelled out."""
+    batches, rows = _distinct_words(aligner, texts)
+    spell, tokens = tokens is not None, tokens or [aligner.encode(b) for b in batches]
+    parts = [aligner.align(b, spell, t) for b, t in zip(batches, tokens, strict=True)]
     words = Aligned(*map(np.concatenate, zip(*(p[:-1] for p in parts))), [g for p in parts for g in p.groups])
     flat, ends = np.concatenate([np.zeros(0, np.int32), *rows]), np.cumsum([len(r) for r in rows], dtype=np.int64)
-    return _Block(words, flat, ends, _sums(~words.valid[flat], ends) == 0)
+    return _Block(words, flat, ends, _sums(~words.valid[flat], ends) == 0), tokens
+
+
+#: Rows of the first pass: an id pair and its links in the block, or the tokens of the n-th batch of words.
+_COUNTED = "block int, pair long, n long, a binary, b binary, valid binary"
+
+
+def _packed(ids: np.ndarray) -> bytes:
+    """Ids in two bytes each, or in four if a vocabulary is larger; a first byte tells which."""
+    width = 2 if not len(ids) or ids.max() < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
 
 
 def link_statistics(docs: DataFrame, vocabularies: tuple[bytes, bytes], block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -217,25 +251,38 @@ def link_statistics(docs: DataFrame, vocabularies: tuple[bytes, bytes], block_by
     or not given back by both tokenizers count as having no tokens: zeros and an empty digest.
 
     Each block of documents counts its links by id pair; Spark adds the counts up and tells every
-    block the totals of the pairs it holds.  A block sends a pair once, however often it occurs.
+    block the totals of the pairs it holds.  A block sends a pair once, however often it occurs, and its
+    words' tokens to itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)  # vocabulary files, of fixed size
     number, _ = blocks.layout(docs, block_bytes)
     documents = blocks.in_blocks(docs, number)
 
     def count(table: pa.Table, _: None) -> pa.Table:
-        block = _aligned_block(_loaded(*shared.value), table["text"].to_pylist(), spell=False)
+        block, tokens = _aligned_block(_loaded(*shared.value), table["text"].to_pylist())
         kept = np.repeat(block.valid, np.diff(block.ends, prepend=0))
         times = np.bincount(block.flat[kept], minlength=len(block.words.valid))
         pairs, which = np.unique(block.words.links, return_inverse=True)
         n = np.zeros(len(pairs), np.int64)
         np.add.at(n, which, np.repeat(times, block.words.n_links))
+        rows, nothing = len(pairs) + len(tokens), [None] * len(pairs)
         return pa.table({
-            "block": pa.array(np.full(len(pairs), table["block"][0].as_py() if len(table) else 0, np.int32)), "pair": pairs, "n": n,
+            "block": pa.array(np.full(rows, table["block"][0].as_py() if len(table) else 0, np.int32)),
+            "pair": pa.concat_arrays([pa.array(pairs), pa.nulls(len(tokens), pa.int64())]),
+            "n": np.concatenate((n, np.arange(len(tokens)))),
+            "a": pa.array([*nothing, *(_packed(t.a) for t in tokens)], pa.binary()),
+            "b": pa.array([*nothing, *(_packed(t.b) for t in tokens)], pa.binary()),
+            "valid": pa.array([*nothing, *(t.valid.tobytes() for t in tokens)], pa.binary()),
         })
 
     def judge(table: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _aligned_block(_loaded(*shared.value), table["text"].to_pylist(), spell=True)
+        handed_on = answers.filter(answers["pair"].is_null()).sort_by("n")
+        answers = answers.filter(answers["pair"].is_valid())
+        tokens = [
+            Encoded(_unpacked(a), _unpacked(b), np.frombuffer(valid, bool))
+            for a, b, valid in zip(*(handed_on[c].to_pylist() for c in ("a", "b", "valid")))
+        ]
+        block, _ = _aligned_block(_loaded(*shared.value), table["text"].to_pylist(), tokens)
         words, order = block.words, np.argsort(answers["pair"].to_numpy())
         where = order[np.searchsorted(answers["pair"].to_numpy(), words.links, sorter=order)] if len(words.links) else np.zeros(0, np.int64)
         total, best = answers["total"].to_numpy()[where], answers["best"].to_numpy()[where].astype(np.int64)
@@ -253,9 +300,12 @@ def link_statistics(docs: DataFrame, vocabularies: tuple[bytes, bytes], block_by
         ]
         return pa.table(columns)
 
-    counts = blocks.conclude(documents, None, count, "block int, pair long, n long").checkpoint()
+    counted = blocks.conclude(documents, None, count, _COUNTED).checkpoint()
+    counts = counted.where("pair IS NOT NULL")
     totals = counts.groupBy("pair").agg(F.sum("n").alias("total"))
     # a B id meets each A id at most once here, so its group is no larger than a vocabulary
     of_b = Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF))
     totals = totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
-    return blocks.conclude(documents, counts.select("block", "pair").join(totals, "pair"), judge, RESULT)
+    answers = counts.select("block", "pair").join(totals, "pair")
+    tokens = counted.where("pair IS NULL")
+    return blocks.conclude(documents, answers.unionByName(tokens, allowMissingColumns=True), judge, RESULT)

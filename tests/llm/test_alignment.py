@@ -81,3 +81,21 @@ def test_long_texts_and_empty_tables(documents, vocabularies):
     assert by_id[1].n_a == 100_001 and by_id[1].n_best == by_id[1].n_links
     assert all(r.n_a > 0 and r.n_links >= max(r.n_a, r.n_b) for r in rows)
     assert alignment.link_statistics(documents([]), vocabularies).count() == 0
+
+
+def test_second_pass_takes_the_tokens_of_the_first():
+    class Once(alignment.Aligner):
+        encoded = 0
+
+        def encode(self, texts):
+            self.encoded += len(texts)
+            return super().encode(texts)
+
+    aligner = Once(*alignment.read_vocabularies())
+    texts = ["made up words, made up twice", None, "", "naïve   words\n", "up twice"]
+    first, tokens = alignment._aligned_block(aligner, texts)
+    words = aligner.encoded
+    moved = [alignment.Encoded(*(alignment._unpacked(alignment._packed(x)) for x in t[:2]), t.valid) for t in tokens]
+    second, _ = alignment._aligned_block(aligner, texts[::-1], moved)
+    assert aligner.encoded == words > 0
+    assert (second.words.links == first.words.links).all() and len(second.words.groups) == words
