@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # The sketch misses a rank by at most one row in so many, and by none if it has half as many.
 ACCURACY = 100_000
+# The same where it has no room for all values: one task merges the sketches of all others, so they stay small.
+MERGED_ACCURACY = 2_000
 # Most values of one stretch that are collected to the driver.
 MOST_COLLECTED = 20_000
 # Stretches into which a sketch cuts what is still too much to collect.
@@ -40,7 +42,7 @@ def _measures(k: int, b: _Bracket, most: int) -> list[Column]:
         F.count_if(v < b.low).alias(f"under{k}"), F.count_if(v <= b.low).alias(f"low{k}"),
         F.count_if(v < b.high).alias(f"high{k}"), F.count_if(v <= b.high).alias(f"upto{k}"),
         (F.collect_list(inside) if b.size <= most else
-         F.percentile_approx(inside, [i / CUTS for i in range(CUTS + 1)], ACCURACY)).alias(f"values{k}"),
+         F.percentile_approx(inside, [i / CUTS for i in range(CUTS + 1)], min(ACCURACY, MERGED_ACCURACY))).alias(f"values{k}"),
     ]
 
 
@@ -64,14 +66,15 @@ def exact_quantiles(df: DataFrame, wanted: Mapping[str, Sequence[float]], most:
     open_: dict[tuple[str, int], _Bracket] = {}
     if not ranks:
         return {c: [None] * len(probs) for c, probs in wanted.items()}
-    near = {c: 0 if 2 * count[c] < ACCURACY else 2 / ACCURACY for c in ranks}
+    accuracy = {c: ACCURACY if 2 * count[c] < ACCURACY else min(ACCURACY, MERGED_ACCURACY) for c in ranks}
+    near = {c: 0 if 2 * count[c] < ACCURACY else 2 / accuracy[c] for c in ranks}
     around = {c: [min(max((r + 0.5) / count[c] + d, 0.0), 1.0) for r in at for d in (-near[c], near[c])] for c, at in ranks.items()}
-    sketched = values.agg(*[F.percentile_approx(names[c], around[c], ACCURACY) for c in ranks]).first()
+    sketched = values.agg(*[F.percentile_approx(names[c], around[c], accuracy[c]) for c in ranks]).first()
     for (c, at), bounds in zip(ranks.items(), sketched):
         low, high = dict(zip(at, bounds[::2])), dict(zip(at, bounds[1::2]))
         for rank in at:
             if near[c]:  # neighbouring ranks share a bracket
-                bracket = _Bracket(names[c], low.get(rank - 1, low[rank]), high.get(rank + 1, high[rank]), 8 * count[c] / ACCURACY)
+                bracket = _Bracket(names[c], low.get(rank - 1, low[rank]), high.get(rank + 1, high[rank]), 8 * count[c] / accuracy[c])
                 open_[c, rank] = bracket
             else:
                 found[c, rank] = low[rank]

@@ -44,3 +44,11 @@ def test_group_medians(spark, groups):
     filled = cleaning.impute_group_median(spark.createDataFrame(rows, "k int, g string, v double"), "v", "g").where("k >= 10000 OR k < 0")
     wanted = {f"g{j}": float(np.median([v for _, g, v in rows if g == f"g{j}" and v is not None])) for j in range(1, groups)}
     assert {r.g: r.v for r in filled.collect()} == wanted | {"g0": None, None: None}
+
+
+def test_sketches_that_one_task_merges_stay_small(spark, monkeypatch):
+    asked = []
+    sketch = selection.F.percentile_approx
+    monkeypatch.setattr(selection.F, "percentile_approx", lambda c, p, accuracy: asked.append(accuracy) or sketch(c, p, accuracy))
+    found = selection.exact_quantiles(spark.range(120_000).selectExpr("double(id * 7919 % 120000) AS v"), {"v": [0.5, 0.25]}, most=100)
+    assert found == {"v": [59_999.5, 29_999.75]} and max(asked) <= 2_000
