@@ -103,12 +103,18 @@ class Study:
         sal = self.salary.select("member_id", "salary")
         return self.members.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
 
+    @cached_property
+    def stored_static(self) -> DataFrame:
+        """`member_static`, checkpointed, for studies over several rollups."""
+        return self.member_static.checkpoint(eager=True)
+
     def with_rollup(self, rollup: DataFrame) -> "Study":
         """The same study over another activity rollup, reusing the member-side tables."""
         other = Study(self.spark, self.tables.folder, self.cfg, self.tables.fmt, rollup=rollup, salary=self._with_salary)
-        shared = ("raw_members", "members", "encodings", "member_static", *(["salary"] if self._with_salary else []))
+        shared = ("raw_members", "members", "encodings", *(["salary"] if self._with_salary else []))
         for name in shared:
             other.__dict__[name] = getattr(self, name)
+        other.__dict__["member_static"] = self.stored_static
         return other
 
     @cached_property

@@ -38,3 +38,12 @@ def test_base_table_scans_activity_once(study):
     plan = _plan(study.base_plan)
     scans = [line for line in plan.split("\n") if "FileScan" in line and "flights" in line]
     assert len(scans) == 1, "\n".join(scans)
+
+
+def test_studies_over_several_rollups_share_stored_members(spark, sf0001):
+    from churnscope.plans.study import Study
+
+    study = Study(spark, sf0001)
+    first, second = study.with_rollup(study.rollup), study.with_rollup(study.rollup.limit(5))
+    assert first.member_static is second.member_static
+    assert "Join" not in first.member_static._jdf.queryExecution().toString()
