@@ -59,17 +59,19 @@ def impute_global_median(df: DataFrame, col: str = "salary") -> DataFrame:
     return df.withColumn(col, F.coalesce(F.col(col), F.lit(float(med))))
 
 
-def salary_cleaning(members: DataFrame, by: str = "province") -> DataFrame:
-    """member_id, salary_raw and the repaired salary of every clean member.
+def repair_salary(members: DataFrame, by: str = "province") -> DataFrame:
+    """The members with a repaired salary.
 
     Negative salaries become NULL, NULLs take their province's median, then what remains takes
     the median of all salaries after the province step.
     """
+    return impute_global_median(impute_group_median(null_negative(members), "salary", by), "salary")
+
+
+def salary_cleaning(members: DataFrame, by: str = "province") -> DataFrame:
+    """member_id, salary_raw and the repaired salary of every clean member."""
     base = members.select("member_id", by, F.col("salary").alias("salary_raw"), F.col("salary"))
-    step1 = null_negative(base)
-    step2 = impute_group_median(step1, "salary", by)
-    step3 = impute_global_median(step2, "salary")
-    return step3.select("member_id", "salary_raw", "salary")
+    return repair_salary(base, by).select("member_id", "salary_raw", "salary")
 
 
 def enroll_date() -> F.Column:
@@ -86,15 +88,19 @@ def tenure_months(date_col: F.Column, cfg: StudyConfig = StudyConfig()) -> F.Col
 
 def member_encodings(members: DataFrame, cfg: StudyConfig = StudyConfig()) -> DataFrame:
     """Card tier, education level, promotion flag, enrolment date and tenure of every member."""
+    return members.select("member_id", *encodings(cfg))
+
+
+def encodings(cfg: StudyConfig = StudyConfig()) -> list[F.Column]:
+    """The columns of `member_encodings` besides the id."""
     d = enroll_date()
-    return members.select(
-        "member_id",
+    return [
         code_of("loyalty_card", CARD_TIERS).alias("card_tier"),
         code_of("education", EDUCATION_LEVELS).alias("edu_level"),
         F.col("enrollment_type").eqNullSafe(F.lit(cfg.promo_type)).cast("int").alias("is_promo"),
         d.alias("enroll_date"),
         tenure_months(d, cfg).alias("tenure_months"),
-    )
+    ]
 
 
 def fit_categories(df: DataFrame, wanted=MODEL_DUMMIES) -> dict[str, list[str]]:

@@ -37,6 +37,20 @@ def frequent_apart(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     return rows.where(frequent), rows.where(~frequent)
 
 
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, those of each key brought to one task, unless a key has too many for that.
+
+    Sums by key are then formed in small parts.  Forming them before the shuffle takes longer and
+    sends more where the rows of a key are far apart, but a key with very many rows needs it.
+    """
+    # a few keys share a group, which is never smaller than any of them
+    groups = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(MOST_HEAVY_KEYS))).agg(F.count(F.lit(1)).alias("n"))
+    total, largest = groups.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    if largest > ROWS_PER_TASK:
+        return rows
+    return rows.repartition(max(LEAST_TASKS, -(-total // ROWS_PER_TASK)), key)
+
+
 def join_spread(rows: DataFrame, one: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
     """Left join of many rows to a table with one row per key, with the `heavy` keys spread out.
 

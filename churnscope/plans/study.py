@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.config import SEGMENT_TABLE_COLUMNS, StudyConfig
-from churnscope.operators import cleaning, features, labels, segments
+from churnscope.operators import cleaning, features, labels, segments, skew
 from churnscope.session import checkpoint_dir
 from churnscope.sources import ingest, sinks
 from churnscope.sources.tables import Tables
@@ -66,7 +66,7 @@ class Study:
     def rollup(self) -> DataFrame:
         if self._given_rollup is not None:
             return self._given_rollup
-        return features.member_activity_rollup(self.valid, self.cfg)
+        return features.member_activity_rollup(skew.gathered(self.valid, "member_id"), self.cfg)
 
     @cached_property
     def features(self) -> DataFrame:
@@ -96,12 +96,9 @@ class Study:
     @cached_property
     def member_static(self) -> DataFrame:
         """Clean members with repaired salary, codes and tenure: everything that does not depend
-        on activity.  Its inputs are checkpointed and its medians fitted, so reuse is cheap."""
-        enc = self.encodings.drop("enroll_date")
-        if not self._with_salary:
-            return self.members.drop("salary").join(enc, "member_id", "left")
-        sal = self.salary.select("member_id", "salary")
-        return self.members.drop("salary").join(sal, "member_id", "left").join(enc, "member_id", "left")
+        on activity.  All of it follows from a member's own row and the fitted medians."""
+        members = cleaning.repair_salary(self.members) if self._with_salary else self.members.drop("salary")
+        return members.select("*", *cleaning.encodings(self.cfg)).drop("enroll_date")
 
     @cached_property
     def stored_static(self) -> DataFrame:
@@ -111,8 +108,7 @@ class Study:
     def with_rollup(self, rollup: DataFrame) -> "Study":
         """The same study over another activity rollup, reusing the member-side tables."""
         other = Study(self.spark, self.tables.folder, self.cfg, self.tables.fmt, rollup=rollup, salary=self._with_salary)
-        shared = ("raw_members", "members", "encodings", *(["salary"] if self._with_salary else []))
-        for name in shared:
+        for name in ("raw_members", "members"):
             other.__dict__[name] = getattr(self, name)
         other.__dict__["member_static"] = self.stored_static
         return other
@@ -132,13 +128,16 @@ class Study:
 
     @cached_property
     def base_plan(self) -> DataFrame:
-        """Feature population with member attributes and both churn labels; ids absent from the
-        members keep NULLs.
+        return self.attributed(self.rollup)
+
+    def attributed(self, rollup: DataFrame, keep=()) -> DataFrame:
+        """Feature population of a rollup with member attributes and both churn labels; ids absent
+        from the members keep NULLs.
 
         Features and outcome-window flights come from the same rollup row, so the activity table
         is scanned and shuffled once; the labels of feature members follow from that row.
         """
-        rows = features.features_from_rollup(self.rollup, self.cfg, keep=("label_flights",))
+        rows = features.features_from_rollup(rollup, self.cfg, keep=("label_flights", *keep))
         known = self.member_static.withColumn("_known", F.lit(True))
         joined = rows.join(known, "member_id", "left")
         joined = joined.withColumn(

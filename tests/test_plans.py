@@ -47,3 +47,7 @@ def test_studies_over_several_rollups_share_stored_members(spark, sf0001):
     first, second = study.with_rollup(study.rollup), study.with_rollup(study.rollup.limit(5))
     assert first.member_static is second.member_static
     assert "Join" not in first.member_static._jdf.queryExecution().toString()
+
+
+def test_member_attributes_need_no_join(study):
+    assert "Join" not in _plan(study.member_static)

@@ -66,3 +66,11 @@ def test_quarters_of_members_are_summed_by_few_rows_a_task(spark, monkeypatch):
     for df in found:
         assert {(r.year, r.quarter): (r.dropped_members, r.redeemed_next_quarter) for r in df.collect()} == want
     assert re.search(r"hashpartitioning\(member_id#\d+L, 30\)", found[1]._jdf.queryExecution().sparkPlan().toString())
+
+
+def test_rows_are_gathered_unless_a_key_has_too_many(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    even, uneven = (spark.range(2000).selectExpr(f"{k} AS k", "id") for k in ("id % 50", "IF(id < 300, -1, id)"))
+    assert skew.gathered(even, "k").rdd.getNumPartitions() == 20
+    assert skew.gathered(even, "k").groupBy(F.spark_partition_id(), "k").count().count() == 50
+    assert skew.gathered(uneven, "k") is uneven
