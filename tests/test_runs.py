@@ -67,3 +67,11 @@ def test_drivers_are_inputs_that_lower_the_score_at_their_median(spark, sf0001,
     one = rows[0]
     changed = fitted.matrix.where(F.col("member_id") == one.member_id).withColumn(one.feature, F.lit(one.typical_value))
     assert abs(model.score(fitted.churn_model.pipeline, changed).first().churn_prob - one.typical_prob) < 1e-12
+
+
+def test_later_windows_are_summed_together(spark, sf0001, tmp_path, monkeypatch):
+    modeling.fit(spark, sf0001, SMALL).churn_model.save(str(tmp_path / "m"))
+    calls, rollup = [], modeling.features.member_activity_rollup
+    monkeypatch.setattr(modeling.features, "member_activity_rollup", lambda *a, **k: calls.append(k) or rollup(*a, **k))
+    assert modeling.churn_model_ageing(spark, sf0001, str(tmp_path / "m"), months=3).count() == 3
+    assert [k for k in calls if k] == [{"by": ("months_later",)}] == calls
