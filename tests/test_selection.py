@@ -52,3 +52,11 @@ def test_sketches_that_one_task_merges_stay_small(spark, monkeypatch):
     monkeypatch.setattr(selection.F, "percentile_approx", lambda c, p, accuracy: asked.append(accuracy) or sketch(c, p, accuracy))
     found = selection.exact_quantiles(spark.range(120_000).selectExpr("double(id * 7919 % 120000) AS v"), {"v": [0.5, 0.25]}, most=100)
     assert found == {"v": [59_999.5, 29_999.75]} and max(asked) <= 2_000
+
+
+def test_likely_values_are_checked_in_one_plain_pass(spark, monkeypatch):
+    table = spark.createDataFrame([(float(k % 5), float(k)) for k in range(1001)], "a double, b double")
+    assert selection.exact_quantiles(table, {"a": [0.5], "b": [0.5]}, likely={"a": 1.0, "b": 900.0}, most=10) == {"a": [2.0], "b": [500.0]}
+    monkeypatch.setattr(selection.F, "percentile_approx", None)
+    monkeypatch.setattr(selection.F, "collect_list", None)
+    assert selection.exact_quantiles(table, {"a": [0.5], "b": [0.5]}, likely={"a": 2.0, "b": 500.0}) == {"a": [2.0], "b": [500.0]}
