@@ -183,10 +183,9 @@ def training_run(spark: SparkSession, folder: str, out: str | None = None, cfg:
     return write_segments(seg, f"{out}/segments")
 
 
-def scoring_run(spark: SparkSession, folder: str, model_location: str, out: str) -> DataFrame:
-    """Score every member with a saved model, segment them and write the segment table."""
+def scoring_run(study: Study, model_location: str, out: str) -> DataFrame:
+    """Score every member of a study with a saved model, segment them and write the segment table."""
     cm = model.ChurnModel.load(model_location)
-    study = Study(spark, folder)
     seg = study.segment_table(cm.score_base(study.base))
     return write_segments(seg, out)
 
@@ -201,9 +200,12 @@ def churn_scoring_run(spark: SparkSession, folder: str, model_location: str | No
     the segment table.  Without a location a model is fitted and saved first."""
     base = work_path(spark, "scoring")
     if model_location is None:
-        model_location = f"{base}/model"
-        fit(spark, folder).churn_model.save(model_location)
-    return scoring_run(spark, folder, model_location, out or f"{base}/segments")
+        f, model_location = fit(spark, folder), f"{base}/model"
+        f.churn_model.save(model_location)
+        study = f.study  # its members and activity are stored already
+    else:
+        study = Study(spark, folder)
+    return scoring_run(study, model_location, out or f"{base}/segments")
 
 
 def _trained(spark: SparkSession, folder: str, model_location: str | None) -> tuple[Study, model.ChurnModel]:

@@ -75,3 +75,10 @@ def test_later_windows_are_summed_together(spark, sf0001, tmp_path, monkeypatch)
     monkeypatch.setattr(modeling.features, "member_activity_rollup", lambda *a, **k: calls.append(k) or rollup(*a, **k))
     assert modeling.churn_model_ageing(spark, sf0001, str(tmp_path / "m"), months=3).count() == 3
     assert [k for k in calls if k] == [{"by": ("months_later",)}] == calls
+
+
+def test_scoring_reads_the_tables_of_the_fit(spark, sf0001, monkeypatch):
+    made, study, fit = [], modeling.Study, modeling.fit
+    monkeypatch.setattr(modeling, "Study", lambda *a, **k: made.append(a) or study(*a, **k))
+    monkeypatch.setattr(modeling, "fit", lambda spark, folder: fit(spark, folder, SMALL))
+    assert modeling.churn_scoring_run(spark, sf0001).count() and len(made) == 1
